@@ -13,9 +13,12 @@ class MartKeyError(ValueError):
     """A mart refresh was rejected because its key is NULL or repeated."""
 
 
-def check_key(df: DataFrame, key: Sequence[str], name: str = "mart") -> None:
+def check_key(df: DataFrame, key: Sequence[str], name: str = "mart", allow_null: bool = False) -> None:
     """Raise ``MartKeyError`` if any key column is NULL or a key value repeats.
 
+    With ``allow_null`` a NULL key is accepted as one group of its own (it
+    must still not repeat).
+
     One aggregation; the per-key counts are reduced on the executors and only
     two numbers reach the driver.
     """
@@ -28,13 +31,19 @@ def check_key(df: DataFrame, key: Sequence[str], name: str = "mart") -> None:
         F.coalesce(F.max("_n"), F.lit(0)).alias("max_n"),
         F.coalesce(F.bool_or("_null"), F.lit(False)).alias("has_null"),
     ).first()
-    if row["has_null"]:
+    if row["has_null"] and not allow_null:
         raise MartKeyError(f"{name}: NULL in key {key}")
     if row["max_n"] > 1:
         raise MartKeyError(f"{name}: repeated key {key}")
 
 
-def refresh_mart(df: DataFrame, dest: str, key: Sequence[str] | None = None, name: str = "mart") -> DataFrame:
+def refresh_mart(
+    df: DataFrame,
+    dest: str,
+    key: Sequence[str] | None = None,
+    name: str = "mart",
+    allow_null_key: bool = False,
+) -> DataFrame:
     """Replace the mart at ``dest`` with ``df`` and return a reader of the stored rows.
 
     The key is checked before anything is written, so a bad refresh leaves the
@@ -45,7 +54,7 @@ def refresh_mart(df: DataFrame, dest: str, key: Sequence[str] | None = None, nam
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if key:
-            check_key(stored, key, name)
+            check_key(stored, key, name, allow_null_key)
         stored.write.mode("overwrite").parquet(dest)
     finally:
         stored.unpersist()
