@@ -76,6 +76,8 @@ def write_sorted_csv(df: DataFrame, dest: str, order: Sequence) -> int:
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .csv(dest)
     )
