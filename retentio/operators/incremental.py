@@ -4,8 +4,8 @@ Instead of recomputing all history each night, each batch of orders is
 merged into a stored customer table. The store is a folder with
 
 - ``customers/v=<n>``: version n of (cust_uid, last_date, frequency, monetary);
-- ``seen_orders/batch=<id>``: the (cust_uid, order_id) pairs first seen in a
-  batch, so an order repeated in a later batch is not counted again;
+- ``seen_orders/version=<n>``: the (cust_uid, order_id) pairs first seen by
+  merge n, so an order repeated in a later batch is not counted again;
 - ``ledger/``: one row per merged batch with the customer version it made.
 
 The ledger row is written last. A batch already in the ledger is skipped,
@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.functions.columns import MONEY
-from retentio.session import cut_lineage
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -43,24 +42,20 @@ class RfmStore:
     def ledger_path(self) -> str:
         return f"{self.path}/ledger"
 
-    def ledger(self) -> DataFrame | None:
+    def _ledger_rows(self) -> list[tuple[str, int]]:
+        """All (batch_id, version) rows: one per merged batch, a small table."""
         if not _exists(self.spark, self.ledger_path):
-            return None
-        return self.spark.read.parquet(self.ledger_path)
+            return []
+        return [(r[0], int(r[1])) for r in self.spark.read.parquet(self.ledger_path).collect()]
 
     def merged_batches(self) -> set[str]:
-        led = self.ledger()
-        return set() if led is None else {r[0] for r in led.select("batch_id").distinct().collect()}
+        return {b for b, _ in self._ledger_rows()}
 
     def current_version(self) -> int:
-        led = self.ledger()
-        if led is None:
-            return 0
-        v = led.agg(F.max("version")).first()[0]
-        return int(v or 0)
-
-    def customers(self) -> DataFrame | None:
-        v = self.current_version()
+        return max((v for _, v in self._ledger_rows()), default=0)
+
+    def customers(self, version: int | None = None) -> DataFrame | None:
+        v = self.current_version() if version is None else version
         if v == 0:
             return None
         return self.spark.read.parquet(f"{self.path}/customers/v={v}")
@@ -70,27 +65,35 @@ class RfmStore:
 
         ``orders`` holds raw order rows (cust_uid, order_id,
         order_purchase_timestamp, gmv). Returns the batch ids merged now.
+        Five Spark jobs per call, however many batches it merges.
         """
         spark = self.spark
+        ledger = self._ledger_rows()
+        done = {b for b, _ in ledger}
+        previous = max((v for _, v in ledger), default=0)
+        version = previous + 1
         ids = [str(r[0]) for r in orders.select(batch_col).distinct().collect()]
-        done = self.merged_batches()
         pending = sorted(b for b in ids if b not in done)
         if not pending:
             return []
-        rows = orders.filter(F.col(batch_col).cast("string").isin(pending)).withColumn(
-            "_batch", F.col(batch_col).cast("string")
-        )
-        # Orders first seen in these batches: not in any other stored batch,
-        # and counted once even if they repeat across the pending batches.
-        pairs = rows.select("cust_uid", "order_id", "_batch").filter(F.col("order_id").isNotNull())
-        first = pairs.groupBy("cust_uid", "order_id").agg(F.min("_batch").alias("batch"))
+        rows = orders.filter(F.col(batch_col).cast("string").isin(pending))
+
+        # Orders first seen now: absent from every earlier merge, counted once
+        # even if they repeat across the pending batches. A rerun of a merge
+        # that stopped half way replaces its own partition.
         seen_path = f"{self.path}/seen_orders"
-        if _exists(spark, seen_path):
-            seen = spark.read.parquet(seen_path).filter(~F.col("batch").isin(pending))
+        first = rows.select("cust_uid", "order_id").filter(F.col("order_id").isNotNull()).distinct()
+        if previous > 0 and _exists(spark, seen_path):
+            seen = spark.read.parquet(seen_path).filter(F.col("version") < version)
             cond = [first["cust_uid"].eqNullSafe(seen["cust_uid"]), first["order_id"] == seen["order_id"]]
             first = first.join(seen, cond, "left_anti")
-        first = cut_lineage(first)
-        new_orders = first.groupBy("cust_uid").agg(F.count(F.lit(1)).alias("_new"))
+        first.write.mode("overwrite").parquet(f"{seen_path}/version={version}")
+
+        new_orders = (
+            spark.read.parquet(f"{seen_path}/version={version}")
+            .groupBy("cust_uid")
+            .agg(F.count(F.lit(1)).alias("_new"))
+        )
         batch_agg = rows.groupBy("cust_uid").agg(
             F.max(F.to_date("order_purchase_timestamp")).alias("_last"),
             F.coalesce(F.sum("gmv"), F.lit(0)).alias("_gmv"),
@@ -98,7 +101,7 @@ class RfmStore:
         delta = batch_agg.join(new_orders, batch_agg["cust_uid"].eqNullSafe(new_orders["cust_uid"]), "left").select(
             batch_agg["cust_uid"], "_last", "_gmv", F.coalesce("_new", F.lit(0)).alias("_new")
         )
-        old = self.customers()
+        old = self.customers(previous)
         if old is None:
             merged = delta.select(
                 "cust_uid",
@@ -118,18 +121,10 @@ class RfmStore:
                 .cast(MONEY)
                 .alias("monetary"),
             )
-        version = self.current_version() + 1
         merged.write.mode("overwrite").parquet(f"{self.path}/customers/v={version}")
-        (
-            first.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(seen_path)
-        )
-        ledger_rows = [(b, version) for b in pending]
-        spark.createDataFrame(ledger_rows, "batch_id string, version int").write.mode("append").parquet(
-            self.ledger_path
-        )
+        spark.createDataFrame([(b, version) for b in pending], "batch_id string, version int").write.mode(
+            "append"
+        ).parquet(self.ledger_path)
         return pending
 
     def rfm(self, ref_date=None) -> DataFrame:

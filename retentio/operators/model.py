@@ -10,6 +10,7 @@ import math
 from dataclasses import dataclass, field
 from decimal import ROUND_CEILING, Decimal
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -125,6 +126,7 @@ def fit_churn_model(
     C: float = 1.0,
     max_iter: int = 1000,
     tol: float = 1e-7,
+    rows_per_task: int = 200_000,
 ) -> ChurnModel:
     """Class-balanced L2 logistic regression on standardized features.
 
@@ -137,7 +139,13 @@ def fit_churn_model(
     z = scaler.transform(train)
     weighted = class_weights(z.select(label, *cols), label)
     n = weighted.count()
-    assembled = VectorAssembler(inputCols=list(cols), outputCol="features").transform(weighted)
+    # Every optimizer iteration is one pass over the training set: size the
+    # partitions by rows so small sets do not pay for many near-empty tasks.
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(parallelism, math.ceil(n / rows_per_task)))
+    assembled = VectorAssembler(inputCols=list(cols), outputCol="features").transform(
+        weighted.repartition(parts)
+    )
     lr = LogisticRegression(
         featuresCol="features",
         labelCol=label,
@@ -150,7 +158,13 @@ def fit_churn_model(
         tol=tol,
         family="binomial",
     )
-    model = lr.fit(assembled)
+    # The optimizer passes over the set once per iteration: keep it in
+    # executor memory (spilling to disk) for the duration of the fit.
+    assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = lr.fit(assembled)
+    finally:
+        assembled.unpersist()
     return ChurnModel(scaler, model, list(cols))
 
 

@@ -23,9 +23,9 @@ the stratified split need) come from a distributed global sort instead; see
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,18 +56,28 @@ def quantile_splits(df: DataFrame, values: dict[str, Column], buckets: int) -> d
     return out
 
 
+def _bucket_expr(value: Column, splits: list[float]) -> Column:
+    """Bucket index of ``value`` under strictly increasing ``splits`` (binary search).
+
+    A balanced CASE tree: depth log2(buckets), evaluated JVM-side with
+    codegen. NULL goes to the last bucket.
+    """
+    inner = splits[1:-1]
+    x = value.cast("double")
+
+    def tree(lo: int, hi: int) -> Column:
+        # Buckets lo..hi; bucket i covers [inner[i-1], inner[i]).
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(x < F.lit(inner[mid - 1]), tree(lo, mid - 1)).otherwise(tree(mid, hi))
+
+    return F.when(value.isNull(), F.lit(len(inner) + 1)).otherwise(tree(0, len(inner)))
+
+
 def _bucketize(df: DataFrame, value: str, out: str, splits: list[float]) -> DataFrame:
     """Adds ``out``: the bucket of numeric column ``value`` under ``splits``; NULL goes last."""
-    if len(splits) < 3:
-        return df.withColumn(out, F.when(F.col(value).isNull(), F.lit(1.0)).otherwise(F.lit(0.0)))
-    tmp = df.withColumn("__bucket_in", F.coalesce(F.col(value).cast("double"), F.lit(0.0)))
-    bucketed = Bucketizer(
-        splits=splits, inputCol="__bucket_in", outputCol=out, handleInvalid="keep"
-    ).transform(tmp)
-    last = float(len(splits))
-    return bucketed.withColumn(
-        out, F.when(F.col(value).isNull(), F.lit(last)).otherwise(F.col(out))
-    ).drop("__bucket_in")
+    return df.select("*", _bucket_expr(F.col(value), splits).alias(out))
 
 
 def value_stats(
@@ -136,6 +146,17 @@ def value_stats(
     return out.withColumn("_lt", F.col("_le") - F.col("_c"))
 
 
+def _isolating_splits(splits: list[float]) -> list[float]:
+    """Add the next double above every inner cut so each cut value is a bucket of its own.
+
+    A value holding more than 1/buckets of the rows always appears among the
+    quantile cuts, so after this it sits alone in a bucket and needs no sort.
+    """
+    inner = [c for c in splits if abs(c) != float("inf")]
+    extra = {math.nextafter(c, float("inf")) for c in inner}
+    return [float("-inf")] + sorted(set(inner) | extra) + [float("inf")]
+
+
 def attach_ranks(
     df: DataFrame,
     value: str | Column,
@@ -146,38 +167,75 @@ def attach_ranks(
     buckets: int | None = None,
     splits: list[float] | None = None,
     prefix: str = "",
+    salt_tasks: int = 64,
 ) -> DataFrame:
-    """Adds ``{prefix}le``, ``{prefix}lt`` and ``{prefix}n`` (see ``value_stats``) to every row.
+    """Adds ``{prefix}le``, ``{prefix}lt`` and ``{prefix}n`` to every row.
 
-    With ``weights`` it also adds ``{prefix}wle_<name>`` and ``{prefix}wn_<name>``.
-    The stats join back on the sort value; a value shared by many rows is a
-    skewed join key, which adaptive execution splits (the stats side holds one
-    row per value).
+    ``le`` counts the rows of the same ``partition_by`` group whose sort value
+    is as good or better (ties included), ``lt`` those strictly better, ``n``
+    the rows of the group. With ``weights`` it also adds ``{prefix}wle_<name>``
+    and ``{prefix}wn_<name>``, the same sums of each weight.
+
+    Rows are bucketed by value; bucket totals (one small table) become
+    broadcast offsets, and a RANGE window inside each bucket counts the rows
+    up to the current value. Every quantile cut value is a bucket of its own,
+    so a huge tie group (one-time buyers) is never sorted: its count is the
+    bucket offset plus the bucket total, and its rows are spread over
+    ``salt_tasks`` window tasks.
     """
+    weights = weights or {}
     pb = list(partition_by)
     v = value if isinstance(value, Column) else F.col(value)
     s = -v if descending else v
-    stats = value_stats(
-        df,
-        value,
-        descending=descending,
-        partition_by=pb,
-        weights=weights,
-        buckets=buckets,
-        splits=splits,
+    if splits is None:
+        nb = buckets if buckets is not None else _default_buckets(df)
+        splits = quantile_splits(df, {"_s": s}, nb)["_s"]
+    splits = _isolating_splits(splits)
+    rows = df.select(
+        "*",
+        s.alias("__s"),
+        _bucket_expr(s, splits).alias("__b"),
+        *[w.alias(f"__w_{k}") for k, w in weights.items()],
     )
-    keep = [
-        F.col("_le").alias(f"{prefix}le"),
-        F.col("_lt").alias(f"{prefix}lt"),
-        F.col("_n").alias(f"{prefix}n"),
-    ]
-    for k in weights or {}:
-        keep.append(F.col(f"_wle_{k}").alias(f"{prefix}wle_{k}"))
-        keep.append(F.col(f"_wn_{k}").alias(f"{prefix}wn_{k}"))
-    stats = stats.select(*pb, F.col("_s").alias("__s"), *keep)
-    cond = [df[c].eqNullSafe(stats[c]) for c in pb] + [s.eqNullSafe(stats["__s"])]
-    joined = df.join(stats, on=cond, how="inner")
-    return joined.drop(*[stats[c] for c in pb]).drop("__s")
+    totals = rows.groupBy(*pb, "__b").agg(
+        F.count(F.lit(1)).alias("__bc"),
+        (F.min("__s").eqNullSafe(F.max("__s"))).alias("__one"),
+        *[F.sum(f"__w_{k}").alias(f"__bw_{k}") for k in weights],
+    )
+    ordered = Window.partitionBy(*pb).orderBy("__b")
+    whole = Window.partitionBy(*pb)
+    # At most (groups x 2 x buckets) rows: the broadcast is bounded by the settings.
+    offs = totals.select(
+        *[F.col(c).alias(f"__pb_{c}") for c in pb],
+        F.col("__b").alias("__ob"),
+        "__bc",
+        "__one",
+        (F.sum("__bc").over(ordered) - F.col("__bc")).alias("__off"),
+        F.sum("__bc").over(whole).alias("__n"),
+        *[F.col(f"__bw_{k}") for k in weights],
+        *[(F.sum(f"__bw_{k}").over(ordered) - F.col(f"__bw_{k}")).alias(f"__woff_{k}") for k in weights],
+        *[F.sum(f"__bw_{k}").over(whole).alias(f"__wn_{k}") for k in weights],
+    )
+    cond = [F.col(c).eqNullSafe(F.col(f"__pb_{c}")) for c in pb] + [F.col("__b") == F.col("__ob")]
+    placed = rows.join(F.broadcast(offs), on=cond, how="inner")
+    one = F.col("__one")
+    salt = F.when(one, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_tasks))).otherwise(F.lit(0))
+    placed = placed.select("*", salt.alias("__salt"))
+    within = (
+        Window.partitionBy(*pb, "__b", "__salt")
+        .orderBy(F.col("__s").asc_nulls_last())
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    peers = Window.partitionBy(*pb, "__b", "__salt", "__s")
+    le = F.when(one, F.col("__off") + F.col("__bc")).otherwise(F.col("__off") + F.count(F.lit(1)).over(within))
+    ties = F.when(one, F.col("__bc")).otherwise(F.count(F.lit(1)).over(peers))
+    extra = [le.alias(f"{prefix}le"), (le - ties).alias(f"{prefix}lt"), F.col("__n").alias(f"{prefix}n")]
+    for k in weights:
+        wle = F.when(one, F.col(f"__woff_{k}") + F.col(f"__bw_{k}")).otherwise(
+            F.col(f"__woff_{k}") + F.sum(f"__w_{k}").over(within)
+        )
+        extra += [wle.alias(f"{prefix}wle_{k}"), F.col(f"__wn_{k}").alias(f"{prefix}wn_{k}")]
+    return placed.select(*[F.col(c) for c in df.columns], *extra)
 
 
 def attach_ranks_many(
