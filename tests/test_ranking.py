@@ -15,7 +15,7 @@ def table(spark):
     return spark.createDataFrame(rows, "key string, v int, w double")
 
 
-def _reference(df, descending):
+def _window_counts(df, descending):
     order = F.col("v").desc_nulls_last() if descending else F.col("v").asc_nulls_last()
     frame = Window.orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return {
@@ -30,7 +30,7 @@ def _reference(df, descending):
 def test_attach_ranks_matches_window(table, buckets, descending, parts):
     df = table.repartition(parts)
     got = attach_ranks(df, "v", descending=descending, weights={"w": F.col("w")}, buckets=buckets, salt_tasks=5)
-    ref = _reference(table.filter(F.col("v").isNotNull()), descending)
+    ref = _window_counts(table.filter(F.col("v").isNotNull()), descending)
     rows = {r["key"]: r for r in got.collect()}
     n = table.count()
     for k, (le, wle) in ref.items():
