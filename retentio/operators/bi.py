@@ -107,24 +107,32 @@ def line_order_pairs(items: DataFrame, orders: DataFrame) -> DataFrame:
     return items.join(o, on="order_id", how="inner")
 
 
-def seller_dominant_state(pairs: DataFrame) -> DataFrame:
-    """Per non-NULL seller, the customer state with the most pairs.
+def seller_state_counts(pairs: DataFrame) -> DataFrame:
+    """Pairs and line value per (seller, customer state): one pass over the joined lines.
 
-    Ties go to the smallest state in binary order with NULL last; a winning
-    NULL state is written ``UNK``. Counts are pre-aggregated per (seller,
-    state) with map-side combining, so a seller holding a tenth of all lines
-    is one small group per state; the window then ranks at most one row per
-    state for each seller.
+    Map-side partial aggregation keeps a seller holding a tenth of all lines
+    from landing in one task; the result has at most sellers x states rows.
     """
-    counts = (
-        pairs.filter(F.col("seller_id").isNotNull())
-        .groupBy("seller_id", "cust_state")
-        .agg(F.count(F.lit(1)).alias("pairs"))
+    piece = F.coalesce("price", F.lit(0)) + F.coalesce("freight_value", F.lit(0))
+    return pairs.groupBy("seller_id", "cust_state").agg(
+        F.count(F.lit(1)).alias("pairs"), F.sum(piece).alias("value")
     )
+
+
+def dominant_state(state_counts: DataFrame) -> DataFrame:
+    """Per non-NULL seller, the state with the most pairs (ties: smallest state, NULL last).
+
+    A winning NULL state is written ``UNK``. The window ranks at most one row
+    per state for each seller.
+    """
     w = Window.partitionBy("seller_id").orderBy(
         F.col("pairs").desc(), F.col("cust_state").asc_nulls_last()
     )
-    top = counts.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
+    top = (
+        state_counts.filter(F.col("seller_id").isNotNull())
+        .withColumn("_rn", F.row_number().over(w))
+        .filter("_rn = 1")
+    )
     return top.select(
         "seller_id",
         F.coalesce("cust_state", F.lit(UNKNOWN_STATE)).alias("state"),
@@ -132,30 +140,32 @@ def seller_dominant_state(pairs: DataFrame) -> DataFrame:
     )
 
 
+def seller_dominant_state(pairs: DataFrame) -> DataFrame:
+    """For each non-NULL seller, the customer state that received most of its order lines."""
+    return dominant_state(seller_state_counts(pairs))
+
+
 def seller_pareto(items: DataFrame, orders: DataFrame, buckets: int | None = None) -> DataFrame:
     """Seller GMV, rank by GMV (ties share, gaps follow), cumulative share and state.
 
     ``cumulative_share`` is the GMV of all sellers with at least this GMV,
     ties included, over the total; NULL when the total is 0. Lines with a
-    NULL seller form one row with state ``UNK``.
+    NULL seller form one row with state ``UNK``. Lines are joined to orders
+    once; GMV and dominant state both come from the (seller, state) table.
     """
-    pairs = line_order_pairs(items, orders)
-    piece = F.coalesce("price", F.lit(0)) + F.coalesce("freight_value", F.lit(0))
-    sellers = cut_lineage(pairs.groupBy("seller_id").agg(F.sum(piece).cast(MONEY).alias("gmv")))
+    counts = cut_lineage(seller_state_counts(line_order_pairs(items, orders)))
+    sellers = counts.groupBy("seller_id").agg(F.sum("value").cast(MONEY).alias("gmv"))
     ranked = attach_ranks(
         sellers, "gmv", descending=True, weights={"g": F.col("gmv")}, buckets=buckets, prefix="_"
     )
-    states = seller_dominant_state(pairs)
+    states = dominant_state(counts)
     out = ranked.join(states.select("seller_id", "state"), on="seller_id", how="left")
     return out.select(
         "seller_id",
         F.coalesce("state", F.lit(UNKNOWN_STATE)).alias("state"),
         "gmv",
         (F.col("_lt") + 1).cast("int").alias("rank"),
-        F.when(F.col("_wn_g") == 0, F.lit(None))
-        .otherwise(decimal_ratio(F.col("_wle_g"), F.col("_wn_g")))
-        .cast(RATE)
-        .alias("cumulative_share"),
+        decimal_ratio(F.col("_wle_g"), F.col("_wn_g")).alias("cumulative_share"),
     )
 
 

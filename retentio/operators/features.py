@@ -216,7 +216,7 @@ def churn_snapshot(
     )
     base = cut_lineage(base)
     ranked = attach_ranks_many(
-        base, [("__r_", "recency_days", False), ("__m_", "monetary", True)], buckets=buckets
+        base, [("__r_", "recency_days", False), ("__m_", "monetary", True)], key="cust_uid", buckets=buckets
     )
     return ranked.select(
         "cust_uid",

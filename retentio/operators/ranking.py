@@ -26,15 +26,21 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentio.session import cut_lineage
 
 
+MAX_BUCKETS = 4096
+CASE_TREE_MAX_SPLITS = 256
+
+
 def _default_buckets(df: DataFrame) -> int:
+    """About four buckets per shuffle partition, between 16 and ``MAX_BUCKETS``."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(16, 4 * parts)
+    return min(MAX_BUCKETS, max(16, 4 * parts))
 
 
 def quantile_splits(df: DataFrame, values: dict[str, Column], buckets: int) -> dict[str, list[float]]:
@@ -76,8 +82,21 @@ def _bucket_expr(value: Column, splits: list[float]) -> Column:
 
 
 def _bucketize(df: DataFrame, value: str, out: str, splits: list[float]) -> DataFrame:
-    """Adds ``out``: the bucket of numeric column ``value`` under ``splits``; NULL goes last."""
-    return df.select("*", _bucket_expr(F.col(value), splits).alias(out))
+    """Adds ``out``: the bucket of numeric column ``value`` under ``splits``; NULL goes last.
+
+    Up to ``CASE_TREE_MAX_SPLITS`` splits a CASE tree keeps the stage in
+    generated code; beyond that MLlib's Bucketizer does a JVM binary search,
+    which keeps the expression small however many buckets there are.
+    """
+    if len(splits) <= CASE_TREE_MAX_SPLITS:
+        return df.select("*", _bucket_expr(F.col(value), splits).alias(out))
+    tmp = df.select("*", F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("__bin"))
+    binned = Bucketizer(splits=splits, inputCol="__bin", outputCol="__bout", handleInvalid="keep").transform(tmp)
+    last = len(splits) - 1
+    return binned.select(
+        *[F.col(c) for c in df.columns],
+        F.when(F.col(value).isNull(), F.lit(last)).otherwise(F.col("__bout").cast("int")).alias(out),
+    )
 
 
 def value_stats(
@@ -191,11 +210,11 @@ def attach_ranks(
         nb = buckets if buckets is not None else _default_buckets(df)
         splits = quantile_splits(df, {"_s": s}, nb)["_s"]
     splits = _isolating_splits(splits)
-    rows = df.select(
-        "*",
-        s.alias("__s"),
-        _bucket_expr(s, splits).alias("__b"),
-        *[w.alias(f"__w_{k}") for k, w in weights.items()],
+    rows = _bucketize(
+        df.select("*", s.alias("__s"), *[w.alias(f"__w_{k}") for k, w in weights.items()]),
+        "__s",
+        "__b",
+        splits,
     )
     totals = rows.groupBy(*pb, "__b").agg(
         F.count(F.lit(1)).alias("__bc"),
@@ -238,16 +257,35 @@ def attach_ranks(
     return placed.select(*[F.col(c) for c in df.columns], *extra)
 
 
+def _common_type(types) -> str:
+    """A type that holds every measure without merging distinct values."""
+    from pyspark.sql import types as T
+
+    if any(isinstance(t, (T.DoubleType, T.FloatType)) for t in types):
+        return "double"
+    decimals = [t for t in types if isinstance(t, T.DecimalType)]
+    if decimals:
+        scale = max(t.scale for t in decimals)
+        return f"decimal(38,{scale})"
+    return "bigint"
+
+
 def attach_ranks_many(
     df: DataFrame,
     specs: Sequence[tuple[str, str | Column, bool]],
     *,
+    key: str | None = None,
     buckets: int | None = None,
+    salt_tasks: int = 64,
 ) -> DataFrame:
     """``attach_ranks`` for several measures at once: ``(prefix, value, descending)``.
 
-    The bucket boundaries of all measures come from a single pass over ``df``
-    (row-weighted quantiles), so ``df`` should be materialised first.
+    The bucket boundaries of all measures come from a single pass over ``df``,
+    so ``df`` should be materialised first. With a unique ``key`` the measures
+    are unpivoted into (key, measure, value) rows and ranked together: one
+    bucket-total table, one broadcast, one windowed shuffle of narrow rows,
+    then one pivot back, however many measures there are. Without a key each
+    measure is ranked in turn.
     """
     nb = buckets if buckets is not None else _default_buckets(df)
     exprs = {}
@@ -255,12 +293,64 @@ def attach_ranks_many(
         v = value if isinstance(value, Column) else F.col(value)
         exprs[prefix] = -v if descending else v
     cuts = quantile_splits(df, exprs, nb)
-    out = df
-    for prefix, value, descending in specs:
-        out = attach_ranks(
-            out, value, descending=descending, splits=cuts[prefix], prefix=prefix
+    if key is None:
+        out = df
+        for prefix, value, descending in specs:
+            out = attach_ranks(out, value, descending=descending, splits=cuts[prefix], prefix=prefix)
+        return out
+
+    prefixes = [p for p, _, _ in specs]
+    common = _common_type([f.dataType for f in df.select(*[exprs[p] for p in prefixes]).schema.fields])
+    cells = []
+    for i, p in enumerate(prefixes):
+        splits = _isolating_splits(cuts[p])
+        if len(splits) > CASE_TREE_MAX_SPLITS:
+            return attach_ranks_many(df, specs, key=None, buckets=buckets)
+        cells.append(
+            F.struct(
+                F.lit(i).alias("m"),
+                exprs[p].cast(common).alias("s"),
+                _bucket_expr(exprs[p], splits).alias("b"),
+            )
         )
-    return out
+    long = df.select(F.col(key).alias("__k"), F.explode(F.array(*cells)).alias("__c")).select(
+        "__k", "__c.m", "__c.s", "__c.b"
+    )
+    totals = long.groupBy("m", "b").agg(
+        F.count(F.lit(1)).alias("bc"), F.min("s").eqNullSafe(F.max("s")).alias("one")
+    )
+    ordered = Window.partitionBy("m").orderBy("b")
+    # At most measures x 2 x buckets rows.
+    offs = totals.select(
+        F.col("m").alias("om"),
+        F.col("b").alias("ob"),
+        "bc",
+        "one",
+        (F.sum("bc").over(ordered) - F.col("bc")).alias("off"),
+        F.sum("bc").over(Window.partitionBy("m")).alias("n"),
+    )
+    placed = long.join(F.broadcast(offs), (F.col("m") == F.col("om")) & (F.col("b") == F.col("ob")))
+    one = F.col("one")
+    placed = placed.select(
+        "*", F.when(one, F.pmod(F.xxhash64("__k"), F.lit(salt_tasks))).otherwise(F.lit(0)).alias("salt")
+    )
+    within = (
+        Window.partitionBy("m", "b", "salt")
+        .orderBy(F.col("s").asc_nulls_last())
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    peers = Window.partitionBy("m", "b", "salt", "s")
+    le = F.when(one, F.col("off") + F.col("bc")).otherwise(F.col("off") + F.count(F.lit(1)).over(within))
+    ties = F.when(one, F.col("bc")).otherwise(F.count(F.lit(1)).over(peers))
+    ranked = placed.select("__k", "m", le.alias("le"), (le - ties).alias("lt"), "n")
+    wide = ranked.groupBy("__k").agg(
+        *[
+            F.max(F.when(F.col("m") == i, F.col(c))).alias(f"{p}{c}")
+            for i, p in enumerate(prefixes)
+            for c in ("le", "lt", "n")
+        ]
+    )
+    return df.join(wide, df[key].eqNullSafe(wide["__k"]), "inner").drop("__k")
 
 
 def attach_positions(

@@ -90,7 +90,7 @@ _MEASURES = (("r", "recency_days", False), ("f", "frequency", True), ("m", "mone
 
 def _score_by_distribution(rfm_df: DataFrame, formula, measures=_MEASURES, buckets=None) -> DataFrame:
     specs = [(f"__{score}_", measure, descending) for score, measure, descending in measures]
-    out = attach_ranks_many(rfm_df, specs, buckets=buckets)
+    out = attach_ranks_many(rfm_df, specs, key="cust_uid", buckets=buckets)
     for score, _, _ in measures:
         out = out.withColumn(score, formula(F.col(f"__{score}_le"), F.col(f"__{score}_n")))
         out = out.drop(f"__{score}_le", f"__{score}_lt", f"__{score}_n")

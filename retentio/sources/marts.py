@@ -81,4 +81,5 @@ def write_sorted_csv(df: DataFrame, dest: str, order: Sequence) -> int:
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .csv(dest)
     )
-    return df.count()
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).option("header", True).option("multiLine", True).csv(dest).count()

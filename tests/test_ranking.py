@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from retentio.operators.ranking import attach_positions, attach_ranks, value_stats
+from retentio.operators.ranking import attach_positions, attach_ranks, attach_ranks_many, value_stats
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +71,18 @@ def test_positions_within_groups(table):
     got = attach_positions(df, [F.col("key").asc()], partition_by=["g"], prefix="p_")
     ref = df.select("key", (F.row_number().over(Window.partitionBy("g").orderBy("key")) - 1).alias("pos"))
     assert {r["key"]: r["p_pos"] for r in got.collect()} == {r["key"]: r["pos"] for r in ref.collect()}
+
+
+@pytest.mark.parametrize("buckets", [2, 16])
+def test_many_measures_match_single(table, buckets):
+    df = table.withColumn("d", F.col("w") / 3)
+    specs = [("a_", "v", False), ("b_", "w", True), ("c_", "d", True)]
+    many = {r["key"]: r for r in attach_ranks_many(df, specs, key="key", buckets=buckets).collect()}
+    for prefix, col, desc in specs:
+        one = {r["key"]: r for r in attach_ranks(df, col, descending=desc, buckets=buckets, prefix=prefix).collect()}
+        for k, r in one.items():
+            assert (many[k][f"{prefix}le"], many[k][f"{prefix}lt"], many[k][f"{prefix}n"]) == (
+                r[f"{prefix}le"],
+                r[f"{prefix}lt"],
+                r[f"{prefix}n"],
+            )
