@@ -20,7 +20,7 @@ from retentio.functions.columns import (
     ratio_rounded,
 )
 from retentio.operators.ranking import attach_ranks_many
-from retentio.operators.rfm import _parse_date, reference_date_column, score_rfm
+from retentio.operators.rfm import _parse_date, add_scores, reference_date_column
 from retentio.session import cut_lineage
 
 TRAILING_DAYS = (30, 60, 90)
@@ -126,10 +126,7 @@ def churn_features(orders: DataFrame, ref_date=None, method: str = "clamped") ->
     """The churn_features mart: RFM, scores and behaviour over all history."""
     ref = reference_date_column(orders, ref_date)
     base = cut_lineage(_finish(_per_customer(orders, ref), ref))
-    scores = score_rfm(base.select("cust_uid", "recency_days", "frequency", "monetary"), method)
-    return base.join(scores.select("cust_uid", "r", "f", "m"), "cust_uid").select(
-        "cust_uid", *FEATURES
-    )
+    return add_scores(base, method).select("cust_uid", *FEATURES)
 
 
 def snapshot_cutoff(orders: DataFrame, horizon_days: int = 90, snapshot_date=None) -> Column:

@@ -107,6 +107,20 @@ def _score_by_ntile(rfm_df: DataFrame, measures=_MEASURES) -> DataFrame:
     return out
 
 
+def add_scores(table: DataFrame, method: str = "clamped", buckets: int | None = None) -> DataFrame:
+    """Adds r, f and m to a materialised table holding cust_uid and the three measures.
+
+    All other columns are kept. See ``score_rfm`` for the methods.
+    """
+    if method == "ntile":
+        return _score_by_ntile(table)
+    if method == "width_bucket":
+        return _score_by_distribution(table, width_bucket_score, buckets=buckets)
+    if method == "clamped":
+        return _score_by_distribution(table, clamped_score, buckets=buckets)
+    raise ValueError(f"unknown scoring method {method!r}; use one of {METHODS}")
+
+
 def score_rfm(rfm_df: DataFrame, method: str = "clamped", buckets: int | None = None) -> DataFrame:
     """Adds r, f, m and rfm_sum to the rfm mart.
 
@@ -115,16 +129,11 @@ def score_rfm(rfm_df: DataFrame, method: str = "clamped", buckets: int | None =
     - ``width_bucket``: 5 - floor(5k / n) with k the customers at least as
       good, ties included; 5 is best and the worst tie group scores 0.
     - ``clamped`` (default): 5 - min(floor(5k / n), 4), scores 1 to 5.
+
+    The customer table is checkpointed first: every method reads it more
+    than once.
     """
-    rfm_df = cut_lineage(rfm_df)
-    if method == "ntile":
-        scored = _score_by_ntile(rfm_df)
-    elif method == "width_bucket":
-        scored = _score_by_distribution(rfm_df, width_bucket_score, buckets=buckets)
-    elif method == "clamped":
-        scored = _score_by_distribution(rfm_df, clamped_score, buckets=buckets)
-    else:
-        raise ValueError(f"unknown scoring method {method!r}; use one of {METHODS}")
+    scored = add_scores(cut_lineage(rfm_df), method, buckets)
     return scored.select(
         *RFM_COLUMNS, "r", "f", "m", (F.col("r") + F.col("f") + F.col("m")).alias("rfm_sum")
     )
