@@ -7,6 +7,8 @@ costs one shuffle of the orders plus the scoring.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from retentio.functions.columns import (
     ratio_rounded,
 )
 from retentio.operators.ranking import attach_ranks_many
-from retentio.operators.rfm import _parse_date, add_scores, reference_date_column
+from retentio.operators.rfm import _parse_date, add_scores, latest_purchase_date, reference_date_column
 from retentio.session import cut_lineage
 
 TRAILING_DAYS = (30, 60, 90)
@@ -130,11 +132,12 @@ def churn_features(orders: DataFrame, ref_date=None, method: str = "clamped") ->
 
 
 def snapshot_cutoff(orders: DataFrame, horizon_days: int = 90, snapshot_date=None) -> Column:
-    """t0: the given date, else the latest purchase date minus the horizon."""
+    """t0 as a literal: the given date, else the latest purchase date minus the horizon."""
     pinned = _parse_date(snapshot_date)
-    if pinned is not None:
-        return F.lit(pinned)
-    return orders.agg(F.date_sub(F.max(_d()), horizon_days)).scalar()
+    if pinned is None:
+        latest = latest_purchase_date(orders)
+        pinned = None if latest is None else latest - dt.timedelta(days=horizon_days)
+    return F.lit(pinned).cast("date")
 
 
 def split_at_snapshot(orders: DataFrame, horizon_days: int = 90, snapshot_date=None) -> DataFrame:

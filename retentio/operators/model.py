@@ -73,30 +73,35 @@ def stratified_split(
 
 @dataclass
 class Scaler:
-    """Training means and population standard deviations, one row."""
+    """Training means and population standard deviations of the feature columns."""
 
     cols: list[str]
-    stats: DataFrame
+    means: dict[str, float]
+    sds: dict[str, float]
 
     def transform(self, df: DataFrame) -> DataFrame:
         """z = (x - mean) / sd; a column with sd 0 is only centred."""
-        joined = df.crossJoin(F.broadcast(self.stats))
         z = []
         for c in self.cols:
-            centred = F.col(c) - F.col(f"__mu_{c}")
-            sd = F.col(f"__sd_{c}")
-            z.append(F.when(sd > 0, centred / sd).otherwise(centred).alias(c))
+            centred = F.col(c) - F.lit(self.means[c])
+            sd = self.sds[c]
+            z.append((centred / F.lit(sd) if sd and sd > 0 else centred).alias(c))
         others = [c for c in df.columns if c not in self.cols]
-        return joined.select(*others, *z)
+        return df.select(*others, *z)
+
+
+def _training_stats(train: DataFrame, cols, label: str | None):
+    """Means, population deviations and class counts in one aggregate (one small row)."""
+    aggs = [F.avg(c).alias(f"mu_{c}") for c in cols] + [F.stddev_pop(c).alias(f"sd_{c}") for c in cols]
+    if label is not None:
+        aggs += [F.count_if(F.col(label) == k).alias(f"n_{k}") for k in (0, 1)]
+    return train.agg(*aggs).first().asDict()
 
 
 def fit_scaler(train: DataFrame, cols=FEATURES) -> Scaler:
     """Means and population deviations of ``cols`` over ``train`` (one aggregate)."""
-    stats = train.agg(
-        *[F.avg(c).alias(f"__mu_{c}") for c in cols],
-        *[F.stddev_pop(c).alias(f"__sd_{c}") for c in cols],
-    )
-    return Scaler(list(cols), stats)
+    row = _training_stats(train, cols, None)
+    return Scaler(list(cols), {c: row[f"mu_{c}"] or 0.0 for c in cols}, {c: row[f"sd_{c}"] or 0.0 for c in cols})
 
 
 @dataclass
@@ -135,10 +140,16 @@ def fit_churn_model(
     with balanced weights the weights sum to n, so regParam = 1 / (C n).
     ``standardization`` is off because the inputs are already z-scores.
     """
-    scaler = fit_scaler(train, cols)
-    z = scaler.transform(train)
-    weighted = class_weights(z.select(label, *cols), label)
-    n = weighted.count()
+    row = _training_stats(train, cols, label)
+    scaler = Scaler(
+        list(cols), {c: row[f"mu_{c}"] or 0.0 for c in cols}, {c: row[f"sd_{c}"] or 0.0 for c in cols}
+    )
+    n0, n1 = row["n_0"], row["n_1"]
+    n = n0 + n1
+    weight = F.when(F.col(label) == 1, F.lit(n / (2 * n1) if n1 else 0.0)).otherwise(
+        F.lit(n / (2 * n0) if n0 else 0.0)
+    )
+    weighted = scaler.transform(train.select(label, *cols)).select(label, *cols, weight.alias("weight"))
     # Every optimizer iteration is one pass over the training set: size the
     # partitions by rows so small sets do not pay for many near-empty tasks.
     parallelism = train.sparkSession.sparkContext.defaultParallelism

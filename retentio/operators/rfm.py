@@ -38,16 +38,21 @@ def _parse_date(ref_date) -> dt.date | None:
     return dt.date.fromisoformat(text[:10]) if text else None
 
 
+def latest_purchase_date(orders: DataFrame, ts: str = "order_ts") -> dt.date | None:
+    """The date of the latest purchase: a one-column aggregate, one value to the driver."""
+    return orders.agg(F.max(F.to_date(ts))).first()[0]
+
+
 def reference_date_column(orders: DataFrame, ref_date=None, ts: str = "order_ts") -> Column:
-    """The supplied date as a literal, or the latest purchase date as a scalar subquery.
+    """The supplied date, or else the latest purchase date, as a literal.
 
-    A literal lets Catalyst fold it and push it into scans; the subquery is
-    evaluated once before the main plan.
+    Resolving the date first keeps the main plan free of subqueries, so
+    Catalyst folds it and can push date filters into the scan.
     """
     pinned = _parse_date(ref_date)
-    if pinned is not None:
-        return F.lit(pinned)
-    return orders.agg(F.max(F.to_date(ts))).scalar()
+    if pinned is None:
+        pinned = latest_purchase_date(orders, ts)
+    return F.lit(pinned).cast("date")
 
 
 def reference_date(orders: DataFrame, ref_date=None, ts: str = "order_ts") -> DataFrame:
