@@ -64,7 +64,7 @@ def stage_products(raw: DataFrame) -> DataFrame:
         "product_id",
         "product_category_name",
         *[
-            F.col(c).cast(MONEY).alias(c)
+            as_number(raw, c).alias(c)
             for c in (
                 "product_weight_g",
                 "product_length_cm",
@@ -73,7 +73,7 @@ def stage_products(raw: DataFrame) -> DataFrame:
                 "product_volume_cm3",
             )
         ],
-        F.when(F.col("is_heavy_bulky").cast("boolean"), F.lit(1))
+        F.when(F.nullif(F.trim(F.col("is_heavy_bulky").cast("string")), F.lit("")).cast("boolean"), F.lit(1))
         .otherwise(F.lit(0))
         .alias("heavy_bulky_flag"),
     )

@@ -265,20 +265,43 @@ def churn_features(
     return refresh_mart(mart, f"{home}/churn_features", ["cust_uid"], "churn_features")
 
 
-CHURN_FEATURES_SQL = f"""WITH {STAGED_ORDERS_CTE},
+def _churn_features_sql(r: str, f: str, m: str) -> str:
+    return f"""WITH {STAGED_ORDERS_CTE},
 base AS ({_features_sql("staged", "(SELECT max(d) FROM staged)")}),
-scored AS (
-  SELECT *,
-    CAST(5 - least(({_k("recency_days", "ASC")} * 5) // {_N}, 4) AS INTEGER) AS r,
-    CAST(5 - least(({_k("frequency", "DESC")} * 5) // {_N}, 4) AS INTEGER) AS f,
-    CAST(5 - least(({_k("monetary", "DESC")} * 5) // {_N}, 4) AS INTEGER) AS m
-  FROM base)
+scored AS (SELECT *, CAST({r} AS INTEGER) AS r, CAST({f} AS INTEGER) AS f, CAST({m} AS INTEGER) AS m
+           FROM base)
 SELECT cust_uid, recency_days, frequency, monetary, r, f, m, orders_30d, orders_60d, orders_90d,
        avg_order_value, avg_delivery_days, avg_review_score, pay_share_card, pay_share_boleto,
        pay_share_voucher, heavy_bulky_share, ontime_rate
 FROM scored"""
 
 
+_MEASURE_ORDER = (("recency_days", "ASC"), ("frequency", "DESC"), ("monetary", "DESC"))
+CHURN_FEATURES_SQL = _churn_features_sql(
+    *[f"5 - least(({_k(c, d)} * 5) // {_N}, 4)" for c, d in _MEASURE_ORDER]
+)
+CHURN_FEATURES_WIDTH_BUCKET_SQL = _churn_features_sql(
+    *[f"5 - (({_k(c, d)} * 5) // {_N})" for c, d in _MEASURE_ORDER]
+)
+CHURN_FEATURES_NTILE_SQL = _churn_features_sql(
+    *[f"ntile(5) OVER (ORDER BY {c} {d}, cust_uid)" for c, d in _MEASURE_ORDER]
+)
+
+
+def churn_features_width_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """churn_features with tie-robust width-bucket scores (5 best, worst tie group 0).
+
+    The mart holds these scores when the width-bucket scoring refreshed
+    rfm_scored last; kept as its own job so both versions can be compared.
+    """
+    return feat.churn_features(staged_orders(spark, tables_dir), method="width_bucket")
+
+
+def churn_features_ntile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """churn_features with equal-sized quintile scores (1 best, ties broken by customer id)."""
+    return feat.churn_features(staged_orders(spark, tables_dir), method="ntile")
+
+
 def snapshot_split(spark: SparkSession, tables_dir: str, snapshot_date=None) -> DataFrame:
     """Orders split at the churn cut-off into history and the 90-day outcome window."""
     return feat.split_at_snapshot(staged_orders(spark, tables_dir), snapshot_date=snapshot_date)

@@ -88,3 +88,14 @@ def train_snapshot_churn(spark: SparkSession, tables_dir: str, warehouse: str |
 def train_snapshot_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out predictions of the snapshot model, riskiest first (stored as a table)."""
     return train_snapshot_churn(spark, tables_dir).predictions
+
+
+def snapshot_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out evaluation of the snapshot model: AUC and class counts, plus the report.
+
+    One row per report line (0, 1, accuracy, macro avg, weighted avg) with the
+    hold-out ROC AUC and class sizes repeated on every row, so that a
+    dashboard reads the whole evaluation from one table.
+    """
+    result = train_snapshot_churn(spark, tables_dir)
+    return result.report.crossJoin(F.broadcast(result.auc))
