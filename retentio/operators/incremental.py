@@ -17,8 +17,6 @@ first-seen counts, so merging them together equals merging them one by one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,8 +138,3 @@ class RfmStore:
             F.col("monetary").cast(MONEY).alias("monetary"),
         )
 
-
-def merge_in_order(store: RfmStore, orders: DataFrame, batch_col: str, groups: Sequence[Sequence[str]]) -> None:
-    """Merge the given groups of batch ids one group at a time, in order."""
-    for g in groups:
-        store.merge(orders.filter(F.col(batch_col).cast("string").isin(list(g))), batch_col)

@@ -116,14 +116,6 @@ class ChurnModel:
         return spark.createDataFrame(rows, "term string, coef double")
 
 
-def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
-    """Adds ``weight`` = n / (2 n_class), the balanced class weight."""
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("__nc"))
-    total = df.agg(F.count(F.lit(1))).scalar()
-    w = counts.select(label, (total / (F.lit(2) * F.col("__nc"))).alias("weight"))
-    return df.join(F.broadcast(w), on=label, how="inner")
-
-
 def fit_churn_model(
     train: DataFrame,
     label: str = "label",
