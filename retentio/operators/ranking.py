@@ -301,21 +301,31 @@ def attach_ranks_many(
 
     prefixes = [p for p, _, _ in specs]
     common = _common_type([f.dataType for f in df.select(*[exprs[p] for p in prefixes]).schema.fields])
-    cells = []
-    for i, p in enumerate(prefixes):
-        splits = _isolating_splits(cuts[p])
-        if len(splits) > CASE_TREE_MAX_SPLITS:
-            return attach_ranks_many(df, specs, key=None, buckets=buckets)
-        cells.append(
-            F.struct(
-                F.lit(i).alias("m"),
-                exprs[p].cast(common).alias("s"),
-                _bucket_expr(exprs[p], splits).alias("b"),
-            )
-        )
-    long = df.select(F.col(key).alias("__k"), F.explode(F.array(*cells)).alias("__c")).select(
-        "__k", "__c.m", "__c.s", "__c.b"
+    all_splits = [_isolating_splits(cuts[p]) for p in prefixes]
+    values = df.select(
+        F.col(key).alias("__k"), *[exprs[p].cast(common).alias(f"__s{i}") for i, p in enumerate(prefixes)]
     )
+    if max(len(sp) for sp in all_splits) <= CASE_TREE_MAX_SPLITS:
+        buckets_of = [_bucket_expr(F.col(f"__s{i}"), sp) for i, sp in enumerate(all_splits)]
+    else:
+        # Many buckets: one multi-column Bucketizer (JVM binary search) for all measures.
+        filled = values.select(
+            "*", *[F.coalesce(F.col(f"__s{i}").cast("double"), F.lit(0.0)).alias(f"__d{i}") for i in range(len(prefixes))]
+        )
+        values = Bucketizer(
+            splitsArray=all_splits,
+            inputCols=[f"__d{i}" for i in range(len(prefixes))],
+            outputCols=[f"__o{i}" for i in range(len(prefixes))],
+            handleInvalid="keep",
+        ).transform(filled)
+        buckets_of = [
+            F.when(F.col(f"__s{i}").isNull(), F.lit(len(sp) - 1)).otherwise(F.col(f"__o{i}").cast("int"))
+            for i, sp in enumerate(all_splits)
+        ]
+    cells = [
+        F.struct(F.lit(i).alias("m"), F.col(f"__s{i}").alias("s"), b.alias("b")) for i, b in enumerate(buckets_of)
+    ]
+    long = values.select("__k", F.explode(F.array(*cells)).alias("__c")).select("__k", "__c.m", "__c.s", "__c.b")
     totals = long.groupBy("m", "b").agg(
         F.count(F.lit(1)).alias("bc"), F.min("s").eqNullSafe(F.max("s")).alias("one")
     )

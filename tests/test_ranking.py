@@ -86,3 +86,10 @@ def test_many_measures_match_single(table, buckets):
                 r[f"{prefix}lt"],
                 r[f"{prefix}n"],
             )
+
+
+def test_many_measures_with_many_buckets(table):
+    specs = [("a_", "v", False), ("b_", "w", True)]
+    many = {r["key"]: r for r in attach_ranks_many(table, specs, key="key", buckets=600).collect()}
+    few = {r["key"]: r for r in attach_ranks_many(table, specs, key="key", buckets=4).collect()}
+    assert many == few
