@@ -93,3 +93,22 @@ def test_many_measures_with_many_buckets(table):
     many = {r["key"]: r for r in attach_ranks_many(table, specs, key="key", buckets=600).collect()}
     few = {r["key"]: r for r in attach_ranks_many(table, specs, key="key", buckets=4).collect()}
     assert many == few
+
+
+@pytest.mark.parametrize("n", [7, 203, 1000])
+def test_ntile_scores_match_window_ntile(spark, n):
+    from decimal import Decimal
+
+    from retentio.operators.rfm import add_scores
+
+    # Made-up customers: most share recency and frequency, so ties straddle tile boundaries.
+    rows = [(f"c{(i * 7919) % 100000:05d}", i % 3, 1 if i % 5 else 2 + i % 4, Decimal(i % 11)) for i in range(n)]
+    df = spark.createDataFrame(rows, "cust_uid string, recency_days int, frequency int, monetary decimal(18,6)")
+    got = {r["cust_uid"]: (r["r"], r["f"], r["m"]) for r in add_scores(df, "ntile", buckets=3).collect()}
+    ref = df.select(
+        "cust_uid",
+        F.ntile(5).over(Window.orderBy(F.col("recency_days").asc(), "cust_uid")).alias("r"),
+        F.ntile(5).over(Window.orderBy(F.col("frequency").desc(), "cust_uid")).alias("f"),
+        F.ntile(5).over(Window.orderBy(F.col("monetary").desc(), "cust_uid")).alias("m"),
+    )
+    assert got == {r["cust_uid"]: (r["r"], r["f"], r["m"]) for r in ref.collect()}
