@@ -3,22 +3,26 @@
 A window with ``orderBy`` but no ``partitionBy`` moves every row into a single
 task. That is fine for a few thousand rows and fatal for a customer table, so
 the scoring operators (RFM quintiles and buckets, seller Pareto, stratified
-split, ROC AUC, offer targeting) use this prefix-sum scheme instead:
-
-1. Aggregate to one row per distinct sort value with its row count (and any
-   weight sums). Ties collapse here, so a value shared by a third of all rows
-   is a single row.
-2. Place each distinct value in an order-preserving bucket whose boundaries are
-   approximate quantiles of the distinct values. Boundaries only balance the
-   work; results are exact whatever they are.
-3. Sum the counts per bucket (a table of at most ``buckets`` rows per
-   partition group), turn them into exclusive offsets and broadcast them.
-4. A running sum inside each bucket plus the bucket offset gives, for every
-   distinct value, the number of rows at least as good, ties included.
-
-Row positions (a strict order with a tie-break column, as NTILE, top-k and
-the stratified split need) come from a distributed global sort instead; see
-``attach_positions``.
+split, ROC AUC, offer targeting) use a prefix-sum scheme instead:
+
+1. Place every value in an order-preserving bucket whose boundaries are
+   approximate quantiles (one small list on the driver). Boundaries only
+   balance the work; results are exact whatever they are. Each quantile cut
+   value gets a bucket of its own, so a value shared by a third of all rows
+   is alone in its bucket.
+2. Sum the rows (and any weights) per bucket: a table of at most a few
+   thousand rows. Turn it into exclusive offsets and broadcast it.
+3. Inside each bucket a RANGE window counts the rows up to the current
+   value; plus the bucket offset this is the number of rows at least as
+   good, ties included. Single-value buckets need no window at all: their
+   count is the offset plus the bucket total, and their rows are salted
+   over many tasks.
+
+``attach_ranks`` and ``attach_ranks_many`` apply this to rows;
+``value_stats`` applies it to one row per distinct value, for consumers that
+aggregate per value (ROC AUC). Row positions (a strict order with a
+tie-break, as NTILE, top-k and the stratified split need) come from a
+distributed global sort instead; see ``attach_positions``.
 """
 
 from __future__ import annotations
