@@ -302,6 +302,7 @@ class TrainingResult:
     auc: DataFrame
     report: DataFrame
     confusion: DataFrame
+    table: DataFrame | None = None
 
 
 def train_churn(
@@ -326,4 +327,5 @@ def train_churn(
         auc=roc_auc(preds),
         report=classification_report(preds),
         confusion=confusion_matrix(preds),
+        table=table,
     )

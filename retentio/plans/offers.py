@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.operators import offers as P
-from retentio.plans.customers import churn_snapshot_frame
 from retentio.plans.model import train_snapshot_churn
 from retentio.session import warehouse_dir
 from retentio.sources.marts import write_sorted_csv
@@ -45,5 +44,5 @@ def retention_offer_plan(spark: SparkSession, tables_dir: str, warehouse: str |
     """
     home = warehouse or warehouse_dir(spark, tables_dir)
     result = train_snapshot_churn(spark, tables_dir, warehouse=home)
-    snapshot = churn_snapshot_frame(spark, tables_dir)
-    return rank_and_save_policies(result.predictions, snapshot, f"{home}/offer_policies", show=5)
+    # The trainer's materialised snapshot carries the order values.
+    return rank_and_save_policies(result.predictions, result.table, f"{home}/offer_policies", show=5)
