@@ -199,12 +199,15 @@ def roc_auc(predictions: DataFrame, score: str = "churn_prob", label: str = "chu
     per_value = stats.select(
         (F.col("_w_p") * (F.col("_wle_n") - F.col("_w_n"))).cast("double").alias("_below"),
         (F.col("_w_p") * F.col("_w_n")).cast("double").alias("_tied"),
+        "_wn_p",
+        "_wn_n",
     )
-    totals = predictions.agg(
-        F.count_if(F.col(label) == 1).alias("n_pos"), F.count_if(F.col(label) == 0).alias("n_neg")
+    # Class totals ride along on every value row: one aggregate, no join.
+    both = per_value.agg(
+        (F.sum("_below") + F.lit(0.5) * F.sum("_tied")).alias("_wins"),
+        F.coalesce(F.max("_wn_p"), F.lit(0)).cast("bigint").alias("n_pos"),
+        F.coalesce(F.max("_wn_n"), F.lit(0)).cast("bigint").alias("n_neg"),
     )
-    wins = per_value.agg((F.sum("_below") + F.lit(0.5) * F.sum("_tied")).alias("_wins"))
-    both = totals.crossJoin(wins)
     auc = F.when(
         (F.col("n_pos") > 0) & (F.col("n_neg") > 0),
         F.col("_wins") / (F.col("n_pos").cast("double") * F.col("n_neg")),

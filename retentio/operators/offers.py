@@ -90,27 +90,36 @@ def assign_bands(customers: DataFrame, targets: Sequence[float] = TARGETS) -> Da
     return ranked.withColumn("band", band).filter(F.col("band").isNotNull())
 
 
-def _fractions(spark, targets: Sequence[float]) -> DataFrame:
-    return spark.createDataFrame(
-        [(i, float(f)) for i, f in enumerate(sorted(targets))], "band_max int, target_pct double"
+def _cohorts_of_band(targets: Sequence[float]) -> Column:
+    """For a row's ``band``, the (band_max, target_pct) of every cohort holding it.
+
+    Cohorts are nested: band b belongs to the cohorts of fractions b, b+1, ...
+    An in-row array, exploded: no join.
+    """
+    fr = sorted(targets)
+    return F.filter(
+        F.array(*[F.struct(F.lit(i).alias("band_max"), F.lit(float(f)).alias("target_pct")) for i, f in enumerate(fr)]),
+        lambda c: c["band_max"] >= F.col("band"),
     )
 
 
 def _fallback_flags(banded: DataFrame, targets: Sequence[float]) -> DataFrame:
-    """Per fraction: whether every order value in its cohort is 0 (tiny table)."""
+    """Per fraction: whether every order value in its cohort is 0 (one row per fraction)."""
     per_band = banded.groupBy("band").agg(F.bool_or(F.col("aov") != 0).alias("_nonzero"))
-    fr = _fractions(banded.sparkSession, targets)
-    joined = fr.join(F.broadcast(per_band), F.col("band") <= F.col("band_max"), "left")
-    return joined.groupBy("band_max", "target_pct").agg(
-        (~F.coalesce(F.bool_or("_nonzero"), F.lit(False))).alias("fallback")
-    )
+    spread = per_band.select(F.explode(_cohorts_of_band(targets)).alias("c"), "_nonzero").select("c.*", "_nonzero")
+    flags = spread.groupBy("band_max", "target_pct").agg(F.bool_or("_nonzero").alias("_any"))
+    return flags.select("band_max", "target_pct", (~F.col("_any")).alias("fallback"))
 
 
 def target_top_fraction(customers: DataFrame, targets: Sequence[float] = TARGETS) -> DataFrame:
     """One row per (fraction, customer in its cohort) with order value after the fallback and p0."""
     banded = cut_lineage(assign_bands(customers, targets))
-    flags = _fallback_flags(banded, targets)
-    rows = banded.join(F.broadcast(flags), F.col("band") <= F.col("band_max"), "inner")
+    flags = _fallback_flags(banded, targets).select("band_max", "fallback")
+    rows = banded.select("cust_uid", "aov", "p0", F.explode(_cohorts_of_band(targets)).alias("c")).select(
+        "cust_uid", "aov", "p0", "c.*"
+    )
+    # At most one row per fraction on the broadcast side.
+    rows = rows.join(F.broadcast(flags), "band_max", "inner")
     return rows.select(
         "target_pct",
         "cust_uid",
@@ -119,10 +128,10 @@ def target_top_fraction(customers: DataFrame, targets: Sequence[float] = TARGETS
     )
 
 
-def _discounts(spark, discounts: Sequence[float]) -> DataFrame:
-    return spark.createDataFrame(
-        [(i, float(d)) for i, d in enumerate(discounts)], "d_idx int, discount double"
-    )
+def _with_discounts(df: DataFrame, discounts: Sequence[float]) -> DataFrame:
+    """Each row once per discount (index ``d_idx``), expanded in place."""
+    grid = F.array(*[F.struct(F.lit(i).alias("d_idx"), F.lit(float(d)).alias("discount")) for i, d in enumerate(discounts)])
+    return df.select("*", F.explode(grid).alias("__d")).select(*df.columns, "__d.d_idx", "__d.discount")
 
 
 def _treated(p0: Column, d: Column, beta: float) -> Column:
@@ -130,10 +139,11 @@ def _treated(p0: Column, d: Column, beta: float) -> Column:
 
 
 def _cumulate_bands(per_band: DataFrame, keys: Sequence[str], sums: Sequence[str], targets) -> DataFrame:
-    """Cohort totals: sums over bands <= each fraction's band (tables of a few rows)."""
-    fr = _fractions(per_band.sparkSession, targets)
-    j = per_band.join(F.broadcast(fr), F.col("band") <= F.col("band_max"), "inner")
-    return j.groupBy("band_max", "target_pct", *keys).agg(*[F.sum(s).alias(s) for s in sums])
+    """Cohort totals: each band's sums added to every cohort holding the band."""
+    spread = per_band.select(F.explode(_cohorts_of_band(targets)).alias("c"), *keys, *sums).select(
+        "c.*", *keys, *sums
+    )
+    return spread.groupBy("band_max", "target_pct", *keys).agg(*[F.sum(s).alias(s) for s in sums])
 
 
 def expected_offer_profit(
@@ -153,12 +163,10 @@ def expected_offer_profit(
 
 
 def _expected_from_bands(banded, targets, discounts, margin, beta) -> DataFrame:
-    spark = banded.sparkSession
-    disc = _discounts(spark, discounts)
-    p0, a, d = F.col("p0"), F.col("aov"), F.col("discount")
+    p0, d = F.col("p0"), F.col("discount")
     p1 = _treated(p0, d, beta)
     gain = p1 * (F.lit(margin) - d) - p0 * F.lit(margin)
-    rows = banded.crossJoin(F.broadcast(disc)).select(
+    rows = _with_discounts(banded.select("band", "aov", "p0"), discounts).select(
         "band", "d_idx", "discount", "aov", "p0", p1.alias("p1"), gain.alias("g")
     )
     sums = ["cnt", "s_aov", "s_p0", "s_p1", "s_lift", "s_ag", "s_g", "s_cost_a", "s_cost_1"]
@@ -223,9 +231,8 @@ def offer_profit_interval(
 
 
 def _interval_from_bands(banded, targets, discounts, margin, beta, n_mc, seed) -> DataFrame:
-    spark = banded.sparkSession
-    disc = _discounts(spark, discounts)
-    reps = banded.crossJoin(F.broadcast(disc)).withColumn("rep", F.explode(F.sequence(F.lit(1), F.lit(n_mc))))
+    reps = _with_discounts(banded.select("band", "cust_uid", "aov", "p0"), discounts)
+    reps = reps.select("*", F.explode(F.sequence(F.lit(1), F.lit(n_mc))).alias("rep"))
     p0, d = F.col("p0"), F.col("discount")
     p1 = _treated(p0, d, beta)
     key = [F.lit(seed), F.col("d_idx"), F.col("rep")]

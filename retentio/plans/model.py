@@ -98,4 +98,10 @@ def snapshot_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame
     dashboard reads the whole evaluation from one table.
     """
     result = train_snapshot_churn(spark, tables_dir)
-    return result.report.crossJoin(F.broadcast(result.auc))
+    auc = result.auc.first()
+    return result.report.select(
+        "*",
+        F.lit(auc["auc"]).cast("double").alias("auc"),
+        F.lit(auc["n_pos"]).cast("bigint").alias("n_pos"),
+        F.lit(auc["n_neg"]).cast("bigint").alias("n_neg"),
+    )
