@@ -31,13 +31,13 @@ def rolling_clv_90d(spark: SparkSession, tables_dir: str) -> DataFrame:
 ROLLING_CLV_90D_SQL = f"""WITH cd AS (
   SELECT cust_uid, CAST(order_purchase_timestamp AS DATE) AS as_of_date,
          coalesce(sum(gmv), 0) AS v
-  FROM features_orders GROUP BY 1, 2)
-SELECT a.cust_uid, a.as_of_date,
-       {round6(micros("sum(b.v)"), "90 * 1000000")} AS clv_90d
-FROM cd a JOIN cd b
-  ON a.cust_uid IS NOT DISTINCT FROM b.cust_uid
- AND b.as_of_date > a.as_of_date - INTERVAL 90 DAY AND b.as_of_date <= a.as_of_date
-GROUP BY a.cust_uid, a.as_of_date"""
+  FROM features_orders GROUP BY 1, 2),
+w AS (
+  SELECT cust_uid, as_of_date,
+         sum(v) OVER (PARTITION BY cust_uid ORDER BY as_of_date
+                      RANGE BETWEEN INTERVAL 89 DAY PRECEDING AND CURRENT ROW) AS total
+  FROM cd)
+SELECT cust_uid, as_of_date, {round6(micros("total"), "90 * 1000000")} AS clv_90d FROM w"""
 
 
 def refresh_revenue_and_clv(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -120,13 +120,13 @@ s AS (SELECT state, count(*) AS ns FROM p GROUP BY 1),
 j AS (SELECT coalesce(c.state, s.state) AS state, coalesce(nc, 0) AS nc, coalesce(g, 0) AS g,
              coalesce(ns, 0) AS ns
       FROM c FULL OUTER JOIN s ON c.state IS NOT DISTINCT FROM s.state),
-t AS (SELECT sum(nc) AS tc, sum(g) AS tg, sum(ns) AS ts FROM j)
+t AS (SELECT *, sum(nc) OVER () AS tc, sum(g) OVER () AS tg, sum(ns) OVER () AS ts FROM j)
 SELECT state,
        {round6("nc", "tc", "DECIMAL(10,6)")} AS cust_share,
        {round6("ns", "ts", "DECIMAL(10,6)")} AS seller_share,
        {round6(micros("g"), micros("tg"), "DECIMAL(10,6)")} AS gmv_share,
        {round6("nc * ts - ns * tc", "tc * ts", "DECIMAL(10,6)")} AS desert_index
-FROM j, t"""
+FROM t"""
 
 
 def review_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -345,7 +345,8 @@ def churn_snapshot(
 
 CHURN_SNAPSHOT_SQL = f"""WITH {STAGED_ORDERS_CTE},
 t AS (SELECT CAST(max(d) - INTERVAL 90 DAY AS DATE) AS t0 FROM staged),
-scoped AS (SELECT staged.*, d <= t.t0 AS is_hist FROM staged, t WHERE d <= t.t0 + INTERVAL 90 DAY),
+scoped AS (SELECT *, d <= (SELECT t0 FROM t) AS is_hist FROM staged
+           WHERE d <= (SELECT t0 FROM t) + INTERVAL 90 DAY),
 base AS ({_features_sql("scoped", "(SELECT t0 FROM t)", "is_hist")}),
 snap AS (SELECT * FROM base WHERE hist_rows > 0),
 scored AS (
