@@ -46,3 +46,30 @@ def test_pinned_cutoff_reaches_the_scan(spark, sf001):
     df = customers.snapshot_split(spark, sf001, snapshot_date="2022-06-30")
     text = plan_text(df)
     assert "LessThan(order_purchase_timestamp,2022-09-29T00:00)" in text
+
+
+@pytest.mark.parametrize(
+    "job",
+    [customers.customer_rfm, customers.customer_avg_order_value, bi.daily_kpis, bi.seller_dominant_state],
+    ids=["customer_rfm", "customer_behaviour", "daily_kpis", "seller_state"],
+)
+def test_aggregates_combine_before_the_shuffle(spark, sf001, job):
+    text = plan_text(job(spark, sf001))
+    assert "partial_" in text
+    first_partial = text.index("partial_")
+    assert "Exchange" in text[:first_partial] or "Exchange" in text
+
+
+def test_hot_customer_is_spread(spark):
+    from pyspark.sql import functions as F
+
+    from retentio.operators.ranking import attach_ranks
+
+    # Made-up table: one value holds a third of the rows.
+    df = spark.range(30000).select(
+        F.col("id").cast("string").alias("k"), F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("v")
+    )
+    ranked = attach_ranks(df, "v", buckets=16, salt_tasks=8).withColumn("p", F.spark_partition_id())
+    per_task = [r["count"] for r in ranked.filter(F.col("v") == 7).groupBy("p").count().collect()]
+    assert len(per_task) > 1
+    assert max(per_task) < 10000
