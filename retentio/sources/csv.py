@@ -17,14 +17,35 @@ def normalise_name(name: str) -> str:
     return re.sub(r"[^a-z0-9_]", "_", name.strip().lower())
 
 
-def csv_reader(spark: SparkSession, schema: T.StructType | None = None, failfast: bool = True):
+def spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field in the CSV files at ``path`` holds a line break.
+
+    Doubled quotes come in pairs, so a line with an odd number of quote
+    characters opens or closes a field that continues on another line. One
+    splittable pass over the text, stopping at the first such line.
+    """
+    from pyspark.sql import functions as F
+
+    lines = spark.read.text(path)
+    quotes = F.length("value") - F.length(F.regexp_replace("value", '"', ""))
+    return lines.filter(F.pmod(quotes, F.lit(2)) == 1).limit(1).count() > 0
+
+
+def csv_reader(
+    spark: SparkSession, schema: T.StructType | None = None, failfast: bool = True, multiline: bool = True
+):
+    """A CSV reader with the project's quoting and NULL conventions.
+
+    ``multiline`` parsing makes each file a single task; use it only when a
+    field spans lines (see ``spans_lines``).
+    """
     reader = (
         spark.read.option("header", True)
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", UNUSED_NULL_MARKER)
-        .option("multiLine", True)
+        .option("multiLine", multiline)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .option("mode", "FAILFAST" if failfast else "PERMISSIVE")
     )
@@ -37,13 +58,16 @@ def header_names(spark: SparkSession, path: str) -> list[str]:
     return list(first.columns)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, multiline: bool | None = None
+) -> DataFrame:
     """Typed UTF-8 CSV scan: header skipped, columns taken by position from ``schema``.
 
     Column names come from the header, normalised by ``normalise_name``.
     An unquoted empty field is NULL, a quoted empty string stays empty, and a
     value that does not parse as its column type fails the read. Without a
-    schema every column is read as text.
+    schema every column is read as text. Files are split across tasks unless
+    a quoted field spans lines (checked first when ``multiline`` is None).
     """
     names = [normalise_name(n) for n in header_names(spark, path)]
     if schema is None:
@@ -52,4 +76,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
         if len(schema.fields) != len(names):
             raise ValueError(f"{path}: header has {len(names)} columns, schema {len(schema.fields)}")
         fields = [T.StructField(n, f.dataType) for n, f in zip(names, schema.fields)]
-    return csv_reader(spark, T.StructType(fields)).csv(path)
+    if multiline is None:
+        multiline = spans_lines(spark, path)
+    return csv_reader(spark, T.StructType(fields), multiline=multiline).csv(path)

@@ -122,3 +122,18 @@ def test_sorted_csv_reads_back_in_order(spark, scratch):
                 lines = fh.read().splitlines()
             back += [int(line.split(",")[0]) for line in lines[1:]]
     assert back == list(range(500))
+
+
+def test_line_breaks_inside_quotes(spark, scratch):
+    # Made-up review rows: one message holds a CR LF inside quotes.
+    path = os.path.join(scratch, "rev", "r.csv")
+    _write(path, 'id,msg\n1,"first line\r\nsecond ""line"""\n2,plain\n')
+    from retentio.sources.csv import spans_lines
+
+    assert spans_lines(spark, path)
+    rows = sorted(tuple(r) for r in read_csv(spark, path).collect())
+    assert rows == [("1", 'first line\r\nsecond "line"'), ("2", "plain")]
+    flat = os.path.join(scratch, "flat", "f.csv")
+    _write(flat, 'id,msg\n1,"say ""hi"""\n2,\n')
+    assert not spans_lines(spark, flat)
+    assert sorted(tuple(r) for r in read_csv(spark, flat).collect()) == [("1", 'say "hi"'), ("2", None)]
