@@ -78,6 +78,7 @@ def parse_timestamp(v: Column) -> Column:
 
 
 def _profile(c: str) -> list[Column]:
+    """Cheap per-column flags: counts, boolean words, numbers, date hints."""
     v = F.trim(F.col(c).cast("string"))
     blank = v.isNull() | (v == "")
     present = ~blank
@@ -90,12 +91,15 @@ def _profile(c: str) -> list[Column]:
         F.coalesce(F.bool_and(F.when(present, v.rlike(NUMBER_PATTERN))), F.lit(True)).alias(f"{c}__num"),
         F.coalesce(F.bool_or(F.when(present, v.rlike(r"[.eE]"))), F.lit(False)).alias(f"{c}__frac"),
         F.coalesce(F.bool_or(F.when(present, v.rlike(DATE_HINT_PATTERN))), F.lit(False)).alias(f"{c}__hint"),
-        F.coalesce(F.bool_and(F.when(present, parse_timestamp(v).isNotNull())), F.lit(True)).alias(
-            f"{c}__date"
-        ),
     ]
 
 
+def _all_dates(c: str) -> Column:
+    v = F.trim(F.col(c).cast("string"))
+    present = ~(v.isNull() | (v == ""))
+    return F.coalesce(F.bool_and(F.when(present, parse_timestamp(v).isNotNull())), F.lit(True)).alias(c)
+
+
 def decide(name: str, p: dict, overrides: dict[str, str] = OVERRIDES) -> str:
     """Apply the first-match rules to one column's profile flags."""
     if p["present"] == 0:
@@ -113,14 +117,23 @@ def decide(name: str, p: dict, overrides: dict[str, str] = OVERRIDES) -> str:
 
 
 def column_types(df: DataFrame, overrides: dict[str, str] = OVERRIDES, sample_rows: int | None = None) -> dict[str, str]:
-    """Inferred type per column of ``df`` (all rows, or the first ``sample_rows``)."""
+    """Inferred type per column of ``df`` (all rows, or the first ``sample_rows``).
+
+    Two aggregates: cheap flags for every column, then date parsing only for
+    the columns that the earlier rules leave open and that show a date hint.
+    """
     src = df.limit(sample_rows) if sample_rows else df
     row = src.agg(*[e for c in df.columns for e in _profile(c)]).first().asDict()
-    out = {}
-    for c in df.columns:
-        flags = {k: row[f"{c}__{k}"] for k in ("present", "blank", "bool", "num", "frac", "hint", "date")}
-        out[c] = decide(c, flags, overrides)
-    return out
+    flags = {
+        c: {k: row[f"{c}__{k}"] for k in ("present", "blank", "bool", "num", "frac", "hint")} for c in df.columns
+    }
+    candidates = [
+        c
+        for c, p in flags.items()
+        if p["present"] and c.strip().lower() not in overrides and not p["bool"] and not p["num"] and p["hint"]
+    ]
+    dates = src.agg(*[_all_dates(c) for c in candidates]).first().asDict() if candidates else {}
+    return {c: decide(c, {**flags[c], "date": dates.get(c, False)}, overrides) for c in df.columns}
 
 
 def infer_column_types(df: DataFrame, overrides: dict[str, str] = OVERRIDES, sample_rows: int | None = None) -> DataFrame:
