@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retentio.operators import staging as st
+from retentio.sources import inference
 from retentio.session import warehouse_dir
 from retentio.sources.tables import read_table
 
@@ -112,3 +113,50 @@ UNION ALL SELECT 'order_items', count(*) FROM order_items_clean
 UNION ALL SELECT 'products', count(*) FROM products_clean
 UNION ALL SELECT 'reviews', count(*) FROM order_reviews_dedup
 UNION ALL SELECT 'payments', count(*) FROM payments_order_agg"""
+
+
+def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Storage type of every column of the all-text product export, by the profiling rules."""
+    return inference.infer_column_types(read_table(spark, tables_dir, "products_raw"))
+
+
+# DuckDB layouts equivalent to the profiler's timestamp layouts.
+_DUCK_TIMESTAMP_FORMATS = (
+    "['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d', "
+    "'%Y/%m/%d %H:%M:%S', '%Y/%m/%d', '%m/%d/%Y %H:%M:%S', '%m/%d/%Y', '%d/%m/%Y']"
+)
+
+
+def _type_rule_sql(table: str, column: str) -> str:
+    v = f"trim({column})"
+    present = f"nullif({v}, '') IS NOT NULL"
+    override = inference.OVERRIDES.get(column.strip().lower())
+    words = ", ".join(f"'{w}'" for w in inference.BOOLEAN_WORDS)
+    rules = [f"WHEN count(*) FILTER (WHERE {present}) = 0 THEN 'text'"]
+    if override:
+        rules.append(f"WHEN true THEN '{override}'")
+    rules += [
+        f"WHEN coalesce(bool_and(lower({v}) IN ({words})) FILTER (WHERE {present}), true) THEN 'boolean'",
+        f"WHEN coalesce(bool_and(regexp_full_match({v}, '{inference.NUMBER_PATTERN[1:-1]}')) FILTER (WHERE {present}), true) "
+        f"THEN CASE WHEN coalesce(bool_or(regexp_matches({v}, '[.eE]')) FILTER (WHERE {present}), false) "
+        f"OR count(*) FILTER (WHERE NOT ({present})) > 0 THEN 'decimal(18,6)' ELSE 'bigint' END",
+        f"WHEN coalesce(bool_or(regexp_matches({v}, '[-/:T]')) FILTER (WHERE {present}), false) "
+        f"AND coalesce(bool_and(try_strptime({v}, {_DUCK_TIMESTAMP_FORMATS}) IS NOT NULL) FILTER (WHERE {present}), true) "
+        "THEN 'timestamp'",
+    ]
+    return f"SELECT '{column}' AS column_name, CASE {' '.join(rules)} ELSE 'text' END AS inferred_type FROM {table}"
+
+
+# Columns of the all-text product export, in file order.
+PRODUCTS_RAW_COLUMNS = (
+    "product_id",
+    "product_category_name",
+    "product_photos_qty",
+    "product_weight_g",
+    "product_length_cm",
+    "product_height_cm",
+    "product_width_cm",
+    "is_heavy_bulky",
+)
+
+INFER_COLUMN_TYPES_SQL = "\nUNION ALL\n".join(_type_rule_sql("products_raw", c) for c in PRODUCTS_RAW_COLUMNS)

@@ -21,6 +21,7 @@ CASES = [
     (S.flag_heavy_bulky, S.FLAG_HEAVY_BULKY_SQL),
     (S.stage_reviews, S.STAGE_REVIEWS_SQL),
     (S.stage_payments, S.STAGE_PAYMENTS_SQL),
+    (S.infer_column_types, S.INFER_COLUMN_TYPES_SQL),
     (Q.reconcile_order_totals, Q.RECONCILE_ORDER_TOTALS_SQL),
     (Q.orphan_order_lines, Q.ORPHAN_ORDER_LINES_SQL),
     (Q.heavy_bulky_flag_audit, Q.HEAVY_BULKY_FLAG_AUDIT_SQL),
