@@ -62,3 +62,42 @@ def export_bi_tables(
     """Export daily KPIs, seller Pareto, geography, review distribution and customer profile."""
     target = dest or f"{warehouse_dir(spark, tables_dir)}/exports/bi"
     return export_tables(spark, bi_tables(spark, tables_dir, predictions), target)
+
+
+def _count_sql(parts: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS rows" for name, sql in parts.items()
+    )
+
+
+def _export_model_sql() -> str:
+    from retentio.plans import bi as B
+    from retentio.plans import customers as C
+
+    return _count_sql(
+        {
+            "rfm_scored": C.RFM_SCORES_CLAMPED_SQL,
+            "churn_features": C.CHURN_FEATURES_SQL,
+            "churn_snapshot": C.CHURN_SNAPSHOT_SQL,
+            "clv_proxy": B.ROLLING_CLV_90D_SQL,
+        }
+    )
+
+
+EXPORT_MODEL_TABLES_SQL = _export_model_sql()
+
+
+def bi_export_counts_sql() -> str:
+    """Rows of each BI export (the customer profile holds every scored customer)."""
+    from retentio.plans import bi as B
+    from retentio.plans import customers as C
+
+    return _count_sql(
+        {
+            "bi_orders_daily": B.DAILY_KPIS_SQL,
+            "seller_pareto": B.SELLER_PARETO_SQL,
+            "geo_state": B.GEO_STATE_SHARES_SQL,
+            "law3_scores": B.REVIEW_DISTRIBUTION_SQL,
+            "customer_profile": C.RFM_SCORES_CLAMPED_SQL,
+        }
+    )

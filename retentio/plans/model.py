@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retentio.operators import features as feat
 from retentio.operators import model as M
-from retentio.plans.customers import churn_snapshot_frame, staged_orders
+from retentio.plans.customers import CHURN_SNAPSHOT_SQL, churn_snapshot_frame, staged_orders
 from retentio.session import cut_lineage, warehouse_dir
 
 
@@ -20,6 +20,24 @@ def prepare_model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.prepare_features(churn_snapshot_frame(spark, tables_dir), "churn_90d")
 
 
+def _clean(c: str) -> str:
+    x = f"CAST({c} AS DOUBLE)"
+    return f"CASE WHEN {x} IS NULL OR isnan({x}) OR isinf({x}) THEN 0.0 ELSE {x} END"
+
+
+PREPARE_MODEL_FEATURES_SQL = f"""WITH snap AS ({CHURN_SNAPSHOT_SQL})
+SELECT cust_uid, {", ".join(f"{_clean(c)} AS {c}" for c in feat.FEATURES)}, churn_90d AS label
+FROM snap"""
+
+STANDARDIZE_FEATURES_SQL = f"""WITH m AS ({PREPARE_MODEL_FEATURES_SQL})
+SELECT cust_uid, {", ".join(
+    f"CASE WHEN stddev_pop({c}) OVER () > 0 THEN ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () "
+    f"ELSE {c} - avg({c}) OVER () END AS {c}"
+    for c in feat.FEATURES
+)}
+FROM m"""
+
+
 def stratified_split(spark: SparkSession, tables_dir: str, test_size: float = 0.3, seed: int = 42) -> DataFrame:
     """Seeded 70/30 split of the snapshot keeping class proportions."""
     snap = cut_lineage(churn_snapshot_frame(spark, tables_dir).select("cust_uid", "churn_90d"))

@@ -62,3 +62,20 @@ def test_recency_model_holds_out_thirty_percent(spark, sf01):
     assert preds.count() == -(-3 * n // 10)
     assert preds.filter(F.col("churn_pred_0_1") != (F.col("churn_prob") >= 0.5).cast("int")).count() == 0
     assert M.roc_auc(preds).first()["auc"] > 0.9
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [(PM.prepare_model_features, PM.PREPARE_MODEL_FEATURES_SQL), (PM.standardize_features, PM.STANDARDIZE_FEATURES_SQL)],
+    ids=["prepare", "standardize"],
+)
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_model_inputs_match_sql(spark, request, folder, job, sql):
+    tables = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, tables), duck(tables), sql, tol=1e-9)
+
+
+def test_export_counts_match_sql(spark, sf001, scratch):
+    from retentio.plans import exports
+
+    assert_same_rows(exports.export_model_tables(spark, sf001, dest=scratch), duck(sf001), exports.EXPORT_MODEL_TABLES_SQL)
