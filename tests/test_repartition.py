@@ -10,7 +10,7 @@ from retentio.sources.tables import read_order_items, read_orders
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
 @pytest.mark.parametrize("parts", [1, 13])
