@@ -6,12 +6,17 @@ the marks quality and toxic; ``benchmark`` holds item_id and text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .chat_trees import format_trees, read_loss_texts, read_turns
+from .credentials import KINDS, find_credentials
+from .decontaminate import find_passages
 from .mixing import mix_sources
 from .quality_list import learn_rules, text_counts, too_short_or_repetitive, verdict
+from .repeated_passages import remove_repeats
 from .ring_shards import ring_shards
+from .toxicity import toxicity, train
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,3 +60,85 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         failed.alias("base_failed"),
         (~failed & verdict(rules, F.col("counts"))).alias("kept"),
     )
+
+
+def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets in each document: counts by kind and spans as kind:start:end."""
+    found = find_credentials(_read(spark, tables_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        names = F.array(*[F.lit(k) for k in KINDS])
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in KINDS[:3]],
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def format_conversations(conversations: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text) and read them back.
+
+    A conversation is a tree without forks: each turn replies to the one before.
+    Rows of equal turn follow by role and text; a null turn comes last.
+    """
+    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    messages = conversations.select(
+        F.col("conv_id").alias("tree_id"),
+        F.row_number().over(order).alias("node_id"),
+        "role",
+        "text",
+        F.lit(0.0).alias("score"),
+    ).withColumn("parent_id", F.col("node_id") - 1)
+    read = format_trees(messages).select(
+        F.col("tree_id").alias("conv_id"),
+        "formatted",
+        read_turns(F.col("formatted")).alias("turns"),
+        F.array_join(read_loss_texts(F.col("formatted"), F.col("loss_spans")), "").alias("learnt"),
+    )
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(lines, 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for each document; a quarter of the ids never takes part in training."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = train(docs, _read(spark, tables_dir, "labels").where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), toxicity(model, F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int")
+    )
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stand in ten-word runs of benchmark items."""
+    found = find_passages(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+    places = F.transform("passages", lambda p: F.sequence(p["start"], p["start"] + p["size"] - 1))
+    items = F.array_distinct(F.flatten(F.transform("passages", lambda p: p["items"])))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(F.array_distinct(F.flatten(places))).cast("long").alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort(F.transform(items, lambda i: i.cast("string"))), ","), 256).alias("items_sha256"),
+        (F.size("passages") > 0).alias("contaminated"),
+    )
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages that earlier ones hold."""
+    left = remove_repeats(_read(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return left.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -23,13 +23,17 @@ SLICE_BYTES = 4 << 20
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+#: ASCII other than letters and digits: splits words from their punctuation.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 
 class Words(NamedTuple):
-    """``data``: UTF-8 bytes of all rows; ``starts`` and ``ends``: byte range of
-    each word; ``first``: index of each row's first word, and the word count;
-    ``offsets``: byte range of each row."""
+    """``data``: UTF-8 bytes of all rows; ``inside``: which of them belong to
+    words; ``starts`` and ``ends``: byte range of each word; ``first``: index of
+    each row's first word, and the word count; ``offsets``: byte range of each row."""
 
     data: np.ndarray
+    inside: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
@@ -56,12 +60,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0] : at[-1]], at - at[0]
 
 
-def tokenize(texts: pa.Array, lower: bool = False) -> Words:
-    """Split every text; ``lower`` turns A-Z into a-z first."""
+def tokenize(texts: pa.Array, lower: bool = False, between: np.ndarray = SPACE) -> Words:
+    """Split every text at the bytes that ``between`` marks; ``lower`` turns A-Z into a-z first."""
     data, offsets = text_bytes(texts)
     if lower:
         data = data + ((data >= 65) & (data <= 90)) * np.uint8(32)
-    inside = ~SPACE[data]
+    inside = ~between[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
@@ -71,7 +75,7 @@ def tokenize(texts: pa.Array, lower: bool = False) -> Words:
     begins[heads] = inside[heads]
     stops[tails] = inside[tails]
     starts = np.flatnonzero(begins)
-    return Words(data, starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, offsets), offsets)
+    return Words(data, inside, starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, offsets), offsets)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -102,7 +106,7 @@ def hash_runs(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def hash_words(words: Words) -> np.ndarray:
     """A 64-bit hash of each word."""
-    return hash_runs(words.data[~SPACE[words.data]], words.ends - words.starts)
+    return hash_runs(words.data[words.inside], words.ends - words.starts)
 
 
 def sums(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
