@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage, scratch_dir
+from .archives import convert_archives, read_archives
 from .chat_trees import format_trees, read_loss_texts, read_turns
 from .credentials import KINDS, find_credentials
 from .decontaminate import find_passages
 from .mixing import mix_sources
+from .near_duplicates import near_duplicates
 from .quality_list import learn_rules, text_counts, too_short_or_repetitive, verdict
 from .repeated_passages import remove_repeats
 from .ring_shards import ring_shards
@@ -142,3 +145,33 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     left = remove_repeats(_read(spark, tables_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return left.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates of each document, by pairs of words."""
+    return near_duplicates(_read(spark, tables_dir, "documents"), size=2)
+
+
+def convert_page_archives(spark: SparkSession, arc_dir: str) -> DataFrame:
+    """Convert ARC files of pages to WARC and read them back: what became of each page.
+
+    The HTTP header X-Page-Id names the page.
+    """
+    warc_dir = f"{scratch_dir(spark, 'archives')}/warc"
+    convert_archives(spark, arc_dir, warc_dir, first_by="X-Page-Id")
+    pages = cut_lineage(
+        read_archives(spark, warc_dir, payloads=False).select(
+            F.col("http_headers")["x-page-id"].try_cast("long").alias("page_id"),
+            "payload_bytes",
+            "payload_digest",
+            "record_type",
+            "record_id",
+            F.col("refers_to").alias("first_id"),
+        )
+    )
+    firsts = pages.where("record_type = 'response'").select(
+        F.col("record_id").alias("id"), F.col("page_id").alias("refers_to")
+    )
+    return pages.join(firsts, F.col("first_id") == F.col("id"), "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id"
+    )

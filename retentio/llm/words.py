@@ -140,12 +140,12 @@ def rolling_hash(hashes: np.ndarray, length: int) -> np.ndarray:
     return total
 
 
-def cuts(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most ``limit`` bytes of text, or one row."""
-    sizes = pc.fill_null(pc.binary_length(texts), 0)
-    ends = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))
+def cuts(*texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of at most ``limit`` bytes of text in all columns, or one row."""
+    sizes = sum(pc.fill_null(pc.binary_length(t), 0).to_numpy(zero_copy_only=False).astype(np.int64) for t in texts)
+    ends = np.cumsum(sizes)
     at = 0
-    while at < len(texts):
+    while at < len(ends):
         before = ends[at - 1] if at else 0
         to = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield at, to
@@ -159,12 +159,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch.slice(low, high - low)
 
 
-def in_slices(function: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
-    """Apply a function of texts to one slice of bounded text after another."""
+def in_slices(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """Apply a function of text columns to one slice of bounded text after another."""
 
-    def run(texts: pa.Array) -> pa.Array:
-        parts = [function(texts.slice(low, high - low)) for low, high in cuts(texts)]
-        return pa.concat_arrays(parts) if parts else function(texts)
+    def run(*texts: pa.Array) -> pa.Array:
+        parts = [function(*[t.slice(low, high - low) for t in texts]) for low, high in cuts(*texts)]
+        return pa.concat_arrays(parts) if parts else function(*texts)
 
     return run
 
