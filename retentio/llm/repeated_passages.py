@@ -95,7 +95,7 @@ def _anchors(length: int, inner: int):
     return run
 
 
-def _repeats(length: int):
+def _repeats(length: int, inner: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = tokenize(batch["text"])
@@ -114,17 +114,28 @@ def _repeats(length: int):
             doc = batch["doc"].to_numpy(zero_copy_only=False)[rows]
             tag = batch["tag"].to_numpy(zero_copy_only=False)[rows]
             start = starts - words.first[rows]
-            key = rolling_hash(hash_words(words), length)[starts].view(np.int64)
+            hashes = hash_words(words)
+            key = rolling_hash(hashes, length)[starts].view(np.int64)
             # In order of document and start, the first of equal windows in this slice stays open.
             by_place = np.lexsort((start, doc))
-            key, doc, tag, start = key[by_place], doc[by_place], tag[by_place], start[by_place]
-            order, firsts = _groups(key)
+            order, firsts = _groups(key[by_place])
+            order = by_place[order]
             head = np.repeat(order[firsts], np.diff(np.append(firsts, len(order))))
             known = np.empty(len(key), bool)
             known[order] = (doc[order] != doc[head]) | (start[order] != start[head])
-            key = np.where(known, _spread(doc, tag, start), key)
+
+            # Neighbours with the same anchor travel as one row; known repeats need no hashes.
+            anchor = _sliding_min(mix(rolling_hash(hashes, inner)), length - inner + 1)[starts].view(np.int64)
+            cut = (np.diff(starts) > 1) | (np.diff(rows) > 0) | (anchor[1:] != anchor[:-1]) | (known[1:] != known[:-1])
+            at = np.flatnonzero(np.concatenate([[True], cut]))
+            doc, tag, start = doc[at], tag[at], start[at]
+            runs = pa.ListArray.from_arrays(
+                pa.array(np.append(at, len(key)).astype(np.int32)), pa.array(np.where(known, 0, key))
+            )
+            route = np.where(known[at], _spread(doc, tag, start), anchor[at])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (key, doc, start << 32 | tag, known)], ["key", "doc", "place", "known"]
+                [pa.array(route), pa.array(doc), pa.array(start << 32 | tag), runs, pa.array(known[at])],
+                ["key", "doc", "place", "windows", "known"],
             )
 
     return run
@@ -199,19 +210,22 @@ def remove_repeats(docs: DataFrame, length: int = 20, inner: int = 8) -> DataFra
         .groupBy("doc", tag.alias("tag"))
         .agg(F.collect_list(F.struct(start.cast("int").alias("start"), "size")).alias("stretches"))
     )
-    first = Window.partitionBy("key").orderBy("doc", start)
+    first = Window.partitionBy("key", "window").orderBy("doc", "start")
     marks = (
         keyed.join(stretches, ["doc", "tag"])
-        .select("doc", "tag", "text", "stretches")
-        .mapInArrow(_repeats(length), "key long, doc long, place long, known boolean")
+        .select("doc_id", "doc", "tag", "text", "stretches")
+        .mapInArrow(_repeats(length, inner), "key long, doc long, place long, windows array<long>, known boolean")
+        .repartition("key")
+        .select("key", "doc", "place", "known", F.posexplode("windows").alias("next", "window"))
+        .withColumn("start", start.cast("int") + F.col("next"))
         .withColumn("turn", F.rank().over(first))
         .where("known OR turn > 1")
         .groupBy("doc", tag.alias("tag"))
-        .agg(F.collect_set(start.cast("int")).alias("starts"))
+        .agg(F.collect_set("start").alias("starts"))
     )
     return (
         keyed.join(marks, ["doc", "tag"], "left")
-        .select("doc_id", "text", "starts")
+        .select("doc_id", "doc", "tag", "text", "starts")
         .mapInArrow(
             _remove(length), "doc_id long, n_words long, removed array<struct<start:int,end:int>>, kept_text string"
         )
