@@ -144,8 +144,7 @@ def fit_churn_model(
     weighted = scaler.transform(train.select(label, *cols)).select(label, *cols, weight.alias("weight"))
     # Every optimizer iteration is one pass over the training set: size the
     # partitions by rows so small sets do not pay for many near-empty tasks.
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(parallelism, math.ceil(n / rows_per_task)))
+    parts = max(1, math.ceil(n / rows_per_task))
     assembled = VectorAssembler(inputCols=list(cols), outputCol="features").transform(
         weighted.repartition(parts)
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -38,7 +39,9 @@ def warehouse_dir(spark: SparkSession, tables_dir: str) -> str:
     Marts live under the shared folder, one sub-folder per input folder, so
     that jobs over different inputs never overwrite each other's marts.
     """
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    # A URI means the same from any working directory; a plain path is made absolute.
+    place = tables_dir if urlsplit(tables_dir).scheme else os.path.abspath(tables_dir)
+    tag = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/retentio-warehouse/{tag}"
 
 

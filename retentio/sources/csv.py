@@ -14,7 +14,7 @@ UNUSED_NULL_MARKER = "\u0001\u0002NULL\u0002\u0001"
 
 def normalise_name(name: str) -> str:
     """Lower-case, with every character outside a-z, 0-9 and _ replaced by _."""
-    return re.sub(r"[^a-z0-9_]", "_", name.strip().lower())
+    return re.sub(r"[^a-z0-9_]", "_", name.lower())
 
 
 def spans_lines(spark: SparkSession, path: str) -> bool:

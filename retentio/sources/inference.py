@@ -46,17 +46,11 @@ BOOLEAN_WORDS = ("true", "false", "t", "f", "yes", "no", "y", "n", "0", "1")
 
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_HINT_PATTERN = r"[-/:T]"
-# Date and timestamp layouts tried in turn.
-TIMESTAMP_FORMATS = (
-    "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
-    "yyyy-MM-dd",
-    "yyyy/MM/dd HH:mm:ss",
-    "yyyy/MM/dd",
-    "MM/dd/yyyy HH:mm:ss",
-    "MM/dd/yyyy",
-    "dd/MM/yyyy",
-)
+# Date and timestamp layouts, and how to write each in ISO order.
+TIME = r"(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?))?$"
+YEAR_FIRST = (r"^([0-9]{4})[-/]([0-9]{2})[-/]([0-9]{2})" + TIME, "$1-$2-$3 $4")
+MONTH_FIRST = (r"^([0-9]{2})/([0-9]{2})/([0-9]{4})" + TIME, "$3-$1-$2 $4")
+DAY_FIRST = (MONTH_FIRST[0], "$3-$2-$1 $4")
 
 TYPE_TO_SPARK = {
     "text": "string",
@@ -67,14 +61,18 @@ TYPE_TO_SPARK = {
 }
 
 
-def parse_timestamp(v: Column) -> Column:
-    """Wall-clock time of the first layout of ``TIMESTAMP_FORMATS`` that parses ``v``.
+def parse_timestamp(v: Column, day_first: bool = False) -> Column:
+    """Wall-clock time of a date or timestamp; NULL if no layout fits.
 
-    Parsed in the session time zone and turned back into a zone-less
-    timestamp with the same wall-clock reading; NULL if no layout parses.
+    ``day_first`` says how to read dates such as 01/02/2018. No time zone takes
+    part, so hours that a clock change skips stay as they are.
     """
-    parsed = F.coalesce(*[F.try_to_timestamp(v, F.lit(f)) for f in TIMESTAMP_FORMATS])
-    return F.to_timestamp_ntz(F.date_format(parsed, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    return F.coalesce(
+        *[
+            F.when(v.rlike(pattern), F.regexp_replace(v, pattern, iso).try_cast("timestamp_ntz"))
+            for pattern, iso in (YEAR_FIRST, DAY_FIRST if day_first else MONTH_FIRST)
+        ]
+    )
 
 
 def _profile(c: str) -> list[Column]:
@@ -94,19 +92,24 @@ def _profile(c: str) -> list[Column]:
     ]
 
 
-def _all_dates(c: str) -> Column:
+def _all_parse(c: str, day_first: bool) -> Column:
     v = F.trim(F.col(c).cast("string"))
     present = ~(v.isNull() | (v == ""))
-    return F.coalesce(F.bool_and(F.when(present, parse_timestamp(v).isNotNull())), F.lit(True)).alias(c)
+    return F.coalesce(F.bool_and(F.when(present, parse_timestamp(v, day_first).isNotNull())), F.lit(True))
+
+
+def _override(name: str, overrides: dict[str, str]) -> str | None:
+    """The fixed type of a column; blanks around a header name may have become underscores."""
+    key = name.strip().lower()
+    return overrides.get(key, overrides.get(key.strip("_")))
 
 
 def decide(name: str, p: dict, overrides: dict[str, str] = OVERRIDES) -> str:
     """Apply the first-match rules to one column's profile flags."""
     if p["present"] == 0:
         return "text"
-    key = name.strip().lower()
-    if key in overrides:
-        return overrides[key]
+    if fixed := _override(name, overrides):
+        return fixed
     if p["bool"]:
         return "boolean"
     if p["num"]:
@@ -116,34 +119,38 @@ def decide(name: str, p: dict, overrides: dict[str, str] = OVERRIDES) -> str:
     return "text"
 
 
-def column_types(df: DataFrame, overrides: dict[str, str] = OVERRIDES, sample_rows: int | None = None) -> dict[str, str]:
-    """Inferred type per column of ``df`` (all rows, or the first ``sample_rows``).
+def column_types(df: DataFrame, overrides: dict[str, str] = OVERRIDES) -> dict[str, str]:
+    """Inferred type per column of ``df``, from all rows.
 
     Two aggregates: cheap flags for every column, then date parsing only for
     the columns that the earlier rules leave open and that show a date hint.
     """
-    src = df.limit(sample_rows) if sample_rows else df
-    row = src.agg(*[e for c in df.columns for e in _profile(c)]).first().asDict()
+    row = df.agg(*[e for c in df.columns for e in _profile(c)]).first().asDict()
     flags = {
         c: {k: row[f"{c}__{k}"] for k in ("present", "blank", "bool", "num", "frac", "hint")} for c in df.columns
     }
     candidates = [
         c
         for c, p in flags.items()
-        if p["present"] and c.strip().lower() not in overrides and not p["bool"] and not p["num"] and p["hint"]
+        if p["present"] and not _override(c, overrides) and not p["bool"] and not p["num"] and p["hint"]
     ]
-    dates = src.agg(*[_all_dates(c) for c in candidates]).first().asDict() if candidates else {}
+    dates = df.agg(*[(_all_parse(c, False) | _all_parse(c, True)).alias(c) for c in candidates]).first().asDict() if candidates else {}
     return {c: decide(c, {**flags[c], "date": dates.get(c, False)}, overrides) for c in df.columns}
 
 
-def infer_column_types(df: DataFrame, overrides: dict[str, str] = OVERRIDES, sample_rows: int | None = None) -> DataFrame:
+def infer_column_types(df: DataFrame, overrides: dict[str, str] = OVERRIDES) -> DataFrame:
     """One row per column: ``column_name`` and ``inferred_type``."""
-    types = column_types(df, overrides, sample_rows)
+    types = column_types(df, overrides)
     return df.sparkSession.createDataFrame(list(types.items()), "column_name string, inferred_type string")
 
 
 def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast text columns to their inferred types; a value that does not parse fails the job."""
+    """Cast text columns to their inferred types; a value that does not parse fails the job.
+
+    Each column has one date layout: month first if all its values fit that, else day first.
+    """
+    stamps = [c for c in df.columns if types.get(c) == "timestamp"]
+    month_first = df.agg(*[_all_parse(c, False).alias(c) for c in stamps]).first().asDict() if stamps else {}
     cols = []
     for c in df.columns:
         t = types.get(c, "text")
@@ -151,7 +158,7 @@ def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
         if t == "text":
             cols.append(F.col(c).cast("string").alias(c))
         elif t == "timestamp":
-            parsed = parse_timestamp(v)
+            parsed = parse_timestamp(v, day_first=not month_first[c])
             bad = v.isNotNull() & parsed.isNull()
             cols.append(
                 F.when(bad, F.raise_error(F.concat(F.lit(f"unparsable timestamp in {c}: "), v)))

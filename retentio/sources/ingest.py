@@ -39,12 +39,9 @@ def list_files(spark: SparkSession, folder: str) -> list[str] | None:
 
 def table_has_rows(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return False
-    try:
-        return not spark.read.parquet(path).isEmpty()
-    except Exception:
+    if not fs.exists(p) or all(s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p)):
         return False
+    return not spark.read.parquet(path).isEmpty()
 
 
 def table_name_of(file_name: str) -> str:
@@ -52,15 +49,14 @@ def table_name_of(file_name: str) -> str:
     return normalise_name(stem)
 
 
-def ingest_directory(
-    spark: SparkSession, src: str, dest: str, datasets: Sequence[str] = DATASETS, sample_rows: int | None = None
-) -> DataFrame:
+def ingest_directory(spark: SparkSession, src: str, dest: str, datasets: Sequence[str] = DATASETS) -> DataFrame:
     """Load allow-listed CSVs of ``src`` into Parquet tables under ``dest``; report per file.
 
     Status per file: ``loaded`` (target absent or empty), ``skipped`` (target
     already has rows, so a rerun after a stop resumes), ``missing``
     (allow-listed, not present) or ``ignored`` (a CSV not on the list).
-    Columns are typed by the profiling rules. Fails before writing anything if
+    Columns are typed by the profiling rules. A target that can't be read fails
+    the job rather than being replaced. Fails before writing anything if
     the folder is absent or holds no allow-listed file.
     """
     files = list_files(spark, src)
@@ -82,7 +78,7 @@ def ingest_directory(
             report.append((listed, table, "skipped", 0))
             continue
         raw = read_csv(spark, f"{src.rstrip('/')}/{found}")
-        typed = apply_types(raw, column_types(raw, sample_rows=sample_rows))
+        typed = apply_types(raw, column_types(raw))
         typed.write.mode("overwrite").parquet(target)
         report.append((listed, table, "loaded", spark.read.parquet(target).count()))
     for f in sorted(files):

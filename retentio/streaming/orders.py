@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from retentio.functions.columns import MONEY, ontime_flag
 from retentio.operators.bi import daily_kpi_columns, rolling_value
@@ -38,8 +39,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _run(writer, available_now: bool, timeout_s: int | None):
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
-    if available_now:
-        query.awaitTermination(timeout_s)
+    if available_now and query.awaitTermination(timeout_s) is False:
+        query.stop()
+        raise TimeoutError(f"the stream did not finish within {timeout_s} seconds; a rerun resumes it")
     return query
 
 
@@ -51,7 +53,7 @@ def run_daily_revenue(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     timeout_s: int | None = None,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Keep the daily revenue table (rows and GMV per purchase date) current as files arrive.
 
     The aggregate has one row per calendar day, so each micro-batch rewrites
@@ -66,8 +68,8 @@ def run_daily_revenue(
         batch.write.mode("overwrite").parquet(dest)
 
     writer = daily.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
-    _run(writer, available_now, timeout_s)
-    return spark.read.parquet(dest)
+    query = _run(writer, available_now, timeout_s)
+    return spark.read.parquet(dest) if available_now else query
 
 
 def run_daily_kpis(
@@ -78,7 +80,7 @@ def run_daily_kpis(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     timeout_s: int | None = None,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Keep the daily BI KPI table current as files arrive (same columns as the batch job)."""
     orders = order_stream(spark, source_dir, max_files_per_trigger)
     flagged = orders.withColumn(
@@ -97,13 +99,16 @@ def run_daily_kpis(
         batch.select("d", *daily_kpi_columns()).write.mode("overwrite").parquet(dest)
 
     writer = partial.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
-    _run(writer, available_now, timeout_s)
-    return spark.read.parquet(dest)
+    query = _run(writer, available_now, timeout_s)
+    return spark.read.parquet(dest) if available_now else query
 
 
 def _row_key(df: DataFrame):
-    """A 256-bit digest of all order columns: equal rows, NULLs included, share it."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in ORDER_COLUMNS])), 256)
+    """A 256-bit digest of all order columns: equal rows, NULLs included, share it.
+
+    Values enter as text, which keeps microseconds; JSON drops only NULLs.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in ORDER_COLUMNS])), 256)
 
 
 def run_order_ingest_dedup(
@@ -114,7 +119,7 @@ def run_order_ingest_dedup(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     timeout_s: int | None = None,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Append each new distinct order row to a raw table partitioned by purchase date.
 
     A batch drops its own repeats and anti-joins the stored rows of the same
@@ -141,8 +146,8 @@ def run_order_ingest_dedup(
         fresh.write.mode("append").partitionBy("order_date").parquet(dest)
 
     writer = orders.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    _run(writer, available_now, timeout_s)
-    return spark.read.parquet(dest).select(*ORDER_COLUMNS)
+    query = _run(writer, available_now, timeout_s)
+    return spark.read.parquet(dest).select(*ORDER_COLUMNS) if available_now else query
 
 
 def run_rolling_clv(
@@ -155,7 +160,7 @@ def run_rolling_clv(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     timeout_s: int | None = None,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Keep the rolling customer value proxy current as files arrive.
 
     The stream maintains per-(customer, day) GMV sums and emits the changed
@@ -201,5 +206,5 @@ def run_rolling_clv(
         )
 
     writer = day_values.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
-    _run(writer, available_now, timeout_s)
-    return spark.read.parquet(clv_path).select("cust_uid", "as_of_date", "clv_90d")
+    query = _run(writer, available_now, timeout_s)
+    return spark.read.parquet(clv_path).select("cust_uid", "as_of_date", "clv_90d") if available_now else query

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retentio.sources.csv import normalise_name, read_csv
-from retentio.sources.inference import column_types
+from retentio.sources.inference import apply_types, column_types
 from retentio.sources.ingest import IngestError, ingest_directory
 from retentio.sources.marts import MartKeyError, refresh_mart, write_sorted_csv
 
@@ -55,7 +55,7 @@ def test_products_raw_profile(spark, sf01):
 
 def test_normalise_name():
     assert normalise_name("ORDER-ID") == "order_id"
-    assert normalise_name(" Gmv (R$) ") == "gmv__r__"
+    assert normalise_name(" Gmv (R$) ") == "_gmv__r___"
 
 
 def _write(path, text):
@@ -137,3 +137,27 @@ def test_line_breaks_inside_quotes(spark, scratch):
     _write(flat, 'id,msg\n1,"say ""hi"""\n2,\n')
     assert not spans_lines(spark, flat)
     assert sorted(tuple(r) for r in read_csv(spark, flat).collect()) == [("1", 'say "hi"'), ("2", None)]
+
+
+def test_one_date_layout_per_column_without_time_zone(spark):
+    rows = [("13/02/2018", "02/13/2018", "2017-10-15 00:00:00"), ("01/02/2018", "02/01/2018", "2017-10-15T00:00:00.000543")]
+    df = spark.createDataFrame(rows, "day string, month string, iso string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        got = apply_types(df, column_types(df)).selectExpr(*[f"CAST({c} AS STRING) AS {c}" for c in df.columns]).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [tuple(r) for r in got] == [
+        ("2018-02-13 00:00:00", "2018-02-13 00:00:00", "2017-10-15 00:00:00"),
+        ("2018-02-01 00:00:00", "2018-02-01 00:00:00", "2017-10-15 00:00:00.000543"),
+    ]
+
+
+def test_a_damaged_target_fails_instead_of_being_replaced(spark, scratch):
+    _write(f"{scratch}/in/a.csv", "x\n1\n")
+    _write(f"{scratch}/out/a/part-0.parquet", "damaged on purpose for this test")
+    with pytest.raises(Exception):
+        ingest_directory(spark, f"{scratch}/in", f"{scratch}/out", datasets=["a.csv"])
+    with open(f"{scratch}/out/a/part-0.parquet") as file:
+        assert file.read().startswith("damaged")

@@ -5,6 +5,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from retentio.operators import bi
 from retentio.operators.staging import stage_orders
@@ -64,3 +65,13 @@ def test_stream_equals_batch(spark, scratch, feed, job, batch):
     assert _rows(result, want.columns) == _rows(want, want.columns)
     again = job(spark, src, ck, out)
     assert _rows(again, want.columns) == _rows(want, want.columns)
+
+
+def test_rows_that_differ_in_microseconds_are_both_kept(spark, sf001, scratch):
+    one = spark.read.parquet(f"{sf001}/features_orders.parquet").where("order_purchase_timestamp IS NOT NULL").limit(1)
+    at = one.first()["order_purchase_timestamp"].replace(microsecond=0)
+    for micros in (1, 544):
+        stamp = F.lit(at.replace(microsecond=micros).isoformat(sep=" ")).cast("timestamp_ntz")
+        one.withColumn("order_purchase_timestamp", stamp).write.mode("append").parquet(f"{scratch}/in")
+        got = S.run_order_ingest_dedup(spark, f"{scratch}/in", f"{scratch}/ck", f"{scratch}/out")
+    assert got.count() == 2
