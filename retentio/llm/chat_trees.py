@@ -86,16 +86,16 @@ def reply_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     )
     if branches is not None:
         ranked = ranked.where(F.col("branch") <= branches)
-    found = ranked.select("tree_id", "branch", F.lit(0).alias("above"), "node_id")
+    found = cut_lineage(ranked.select("tree_id", "branch", F.lit(0).alias("above"), "node_id"))
     for k, level in enumerate(levels):
         jumps = level.where(F.col("up").isNotNull()).select(
             F.col("tree_id").alias("t"), F.col("node_id").alias("n"), "up"
         )
-        found = found.unionByName(
-            found.join(jumps, same_tree & (F.col("node_id") == F.col("n"))).select(
-                "tree_id", "branch", (F.col("above") + (1 << k)).alias("above"), F.col("up").alias("node_id")
-            )
+        higher = found.join(jumps, same_tree & (F.col("node_id") == F.col("n"))).select(
+            "tree_id", "branch", (F.col("above") + (1 << k)).alias("above"), F.col("up").alias("node_id")
         )
+        # Each level uses the last one twice, so the plan would double without a cut.
+        found = cut_lineage(found.unionByName(higher))
     last = F.max("above").over(Window.partitionBy("tree_id", "branch"))
     return found.select("tree_id", "branch", (last - F.col("above")).alias("place"), "node_id")
 
