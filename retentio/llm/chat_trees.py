@@ -73,9 +73,11 @@ def reply_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         above = links.select(
             F.col("tree_id").alias("t"), F.col("node_id").alias("n"), F.col("up").alias("far"), F.col("total").alias("more")
         )
-        links = links.join(above, same_tree & (F.col("up") == F.col("n")), "left").select(
-            "tree_id", "node_id", F.col("far").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total")
-        )
+        # Messages that have reached their root rest; only the others go on.
+        going = links.where(F.col("up").isNotNull()).join(above, same_tree & (F.col("up") == F.col("n")))
+        links = going.select(
+            "tree_id", "node_id", F.col("far").alias("up"), (F.col("total") + F.col("more")).alias("total")
+        ).unionByName(links.where(F.col("up").isNull()))
 
     parents = nodes.select(F.col("tree_id").alias("t"), F.col("parent_id").alias("n")).distinct()
     leaves = links.where(F.col("up").isNull()).join(
