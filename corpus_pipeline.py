@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retentio.llm.columns import set_aside
 from retentio.llm.decontaminate import find_passages
 from retentio.llm.mixing import draw_mix, mix_sources
 from retentio.llm.near_duplicates import near_duplicates
@@ -21,22 +22,26 @@ from retentio.session import scratch_dir
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fixed limits or the learned rules reject."""
     rules = learn_rules(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    counts = F.col("text_counts")
-    judged = docs.withColumn("text_counts", text_counts("text"))
-    return judged.where(~too_short_or_repetitive(counts) & verdict(rules, counts)).select(docs.columns)
+    aside, back = set_aside(docs)
+    counts = F.col("counts")
+    judged = docs.select(*aside, text_counts("text").alias("counts"))
+    return judged.where(~too_short_or_repetitive(counts) & verdict(rules, counts)).select(*back)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document of smallest id of each group of near duplicates."""
-    gone = near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
+    gone = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    gone = find_passages(docs, benchmark).where(F.size("passages") > 0).select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
+    found = find_passages(docs, benchmark).where(F.size("passages") > 0)
+    gone = found.select(F.col("doc_id").alias("gone_id"), F.xxhash64("text").alias("gone_hash")).distinct()
+    aside, back = set_aside(docs)
+    same = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("hash") == F.col("gone_hash"))
+    return docs.select(*aside, "doc_id", F.xxhash64("text").alias("hash")).join(gone, same, "left_anti").select(*back)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
+from .columns import set_aside
 from .words import word_count
 
 
@@ -216,17 +217,19 @@ def draw_mix(docs: DataFrame, mixed: DataFrame, seed: int = 0) -> DataFrame:
     plan = mixed.where(F.size("shards") > 0).select(
         F.col("doc_id").alias("mix_id"), F.col("doc_hash").alias("mix_hash"), F.col("shards").alias("mix_shards")
     )
-    own = [c for c in docs.columns if c not in ("mix_id", "mix_hash", "mix_shards", "mix_shard", "mix_pass")]
+    aside, back = set_aside(docs, ("mix_shard",))
     drawn = (
-        docs.select(*own, F.xxhash64(F.lit(seed), "doc_id", "text").alias("mix_key"))
+        docs.select(*aside, "doc_id", F.xxhash64(F.lit(seed), "doc_id", "text").alias("mix_key"))
         .join(
             plan.dropDuplicates(["mix_id", "mix_hash"]),
             F.col("doc_id").eqNullSafe(F.col("mix_id")) & (F.col("mix_key") == F.col("mix_hash")),
         )
-        .select(*own, "mix_hash", F.posexplode("mix_shards").alias("mix_pass", "mix_shard"))
+        .drop("doc_id", "mix_id", "mix_key")
+        .select("*", F.posexplode("mix_shards").alias("mix_pass", "mix_shard"))
+        .drop("mix_shards")
     )
     return (
         drawn.repartition("mix_shard")
         .sortWithinPartitions("mix_shard", F.xxhash64("mix_hash", "mix_pass"))
-        .select(*own, "mix_shard")
+        .select(*back, "mix_shard")
     )

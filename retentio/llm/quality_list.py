@@ -203,7 +203,7 @@ def learn_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", samp
         .limit(sample_rows)
     )
     # The sample has at most sample_rows rows of two numbers.
-    counted = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("of_doc")).select(
+    counted = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("of_doc")).select(
         "of_doc", "mark", text_counts("text").alias("counts")
     )
     rows = counted.select("of_doc", "mark", *[c.alias(k) for k, c in features(F.col("counts")).items()])

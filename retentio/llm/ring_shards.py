@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import bisect
 
-import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .columns import set_aside
+
 CELLS = 1 << 14
 
 
@@ -62,9 +63,9 @@ def ring_shards(docs: DataFrame, shards: int = 8, slack: float = 0.002, virtual_
     Null texts have size 1. Rows alike in doc_id and text lie side by side in
     one shard. Input columns of the new names are replaced.
     """
-    kept = [c for c in docs.columns if c not in ("size", "shard", "slot")]
+    aside, back = set_aside(docs, ("size", "shard", "slot"))
     placed = docs.select(
-        *kept,
+        *aside,
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
         F.xxhash64("doc_id", "text").alias("ring_place"),
     ).withColumn("ring_cell", F.pmod("ring_place", F.lit(CELLS)).cast("int"))
@@ -74,23 +75,19 @@ def ring_shards(docs: DataFrame, shards: int = 8, slack: float = 0.002, virtual_
         for r in placed.groupBy("ring_cell").agg(F.sum("size").alias("load"), F.count("*").alias("n")).collect()
     }
     owner = assign_cells({cell: load for cell, (load, _) in totals.items()}, shards, slack, virtual_nodes)
-    used, firsts = [0] * shards, {}
-    for cell in sorted(owner):
-        firsts[cell] = used[owner[cell]]
-        used[owner[cell]] += totals[cell][1]
-    cells = sorted(owner)
-    table = docs.sparkSession.createDataFrame(
-        pa.table(
-            {
-                "of_cell": pa.array(cells, pa.int32()),
-                "shard": pa.array([owner[c] for c in cells], pa.int32()),
-                "first_slot": pa.array([firsts[c] for c in cells], pa.int64()),
-            }
-        )
-    )
-    # At most CELLS rows, whatever the size of the input.
-    found = placed.join(F.broadcast(table), F.col("ring_cell") == F.col("of_cell"))
+    # One number for each cell, whatever the size of the input; cells without rows stay 0.
+    used, shard_of, first_slot = [0] * shards, [0] * CELLS, [0] * CELLS
+    for cell, shard in sorted(owner.items()):
+        shard_of[cell], first_slot[cell] = shard, used[shard]
+        used[shard] += totals[cell][1]
+
+    def of_cell(numbers: list[int], kind: str) -> Column:
+        return F.get(F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>"), F.col("ring_cell"))
+
     order = Window.partitionBy("ring_cell").orderBy("ring_place")
-    return found.withColumn("slot", F.col("first_slot") + F.row_number().over(order) - 1).select(
-        *kept, "size", "shard", "slot"
+    return placed.select(
+        *back,
+        "size",
+        of_cell(shard_of, "int").alias("shard"),
+        (of_cell(first_slot, "long") + F.row_number().over(order) - 1).alias("slot"),
     )

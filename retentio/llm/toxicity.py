@@ -127,7 +127,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows:
     listed = F.arrow_udf(in_slices(terms_of), T.ArrayType(T.IntegerType()))
     # The sample has at most sample_rows rows of two numbers.
     got = (
-        docs.join(F.broadcast(sample), F.col("doc_id") == F.col("of_doc"))
+        docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("of_doc"))
         .select("of_doc", "mark", listed("text").alias("terms"))
         .toArrow()
         .sort_by([("of_doc", "ascending"), ("mark", "ascending")])
