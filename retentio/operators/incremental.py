@@ -1,18 +1,19 @@
-"""Incremental RFM: merge batches of orders into stored per-customer aggregates.
-
-Instead of recomputing all history each night, each batch of orders is
-merged into a stored customer table. The store is a folder with
-
-- ``customers/v=<n>``: version n of (cust_uid, last_date, frequency, monetary);
-- ``seen_orders/version=<n>``: the (cust_uid, order_id) pairs first seen by
-  merge n, so an order repeated in a later batch is not counted again;
-- ``ledger/``: one row per merged batch with the customer version it made.
-
-The ledger row is written last. A batch already in the ledger is skipped,
-so replaying it changes nothing; a merge that stopped before its ledger row
-is simply redone, overwriting its own partial output. Several pending
-batches can be merged in one job: the aggregates are sums, maxima and
-first-seen counts, so merging them together equals merging them one by one.
+"""Incremental RFM: merge daily batches of orders into stored customer aggregates.
+
+A merge writes what its batches change and no more. The store is a folder with
+
+- ``deltas/version=<n>``: for each batch of merge n and each of its customers, the
+  latest purchase date, the GMV and the number of orders not seen before;
+- ``seen_orders/version=<n>``: the (cust_uid, order_id) pairs first seen by merge n,
+  so an order repeated in a later batch is not counted again;
+- ``ledger/``: one row per merged batch with its merge;
+- ``customers/v=<n>`` and ``compactions/``: now and then, all deltas up to merge n
+  summed up. The customer table is the last such sum plus the deltas since.
+
+The ledger rows are written last. A batch already in the ledger is skipped, so
+replaying it changes nothing; a merge that stopped before its ledger rows is simply
+redone, overwriting its own partial output. One merge may take many pending batches:
+each gets its own deltas and ledger row, and an order counts for its first batch.
 """
 
 from __future__ import annotations
@@ -32,98 +33,98 @@ def _exists(spark: SparkSession, path: str) -> bool:
 class RfmStore:
     """A stored per-customer RFM aggregate that batches of orders are merged into."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 30):
         self.spark = spark
+        self.compact_every = compact_every
         self.path = path.rstrip("/")
 
     @property
     def ledger_path(self) -> str:
         return f"{self.path}/ledger"
 
-    def _ledger_rows(self) -> list[tuple[str, int]]:
-        """All (batch_id, version) rows: one per merged batch, a small table."""
+    def _ledger(self) -> DataFrame:
+        """One row per merged batch: batch_id and version."""
         if not _exists(self.spark, self.ledger_path):
-            return []
-        return [(r[0], int(r[1])) for r in self.spark.read.parquet(self.ledger_path).collect()]
+            return self.spark.createDataFrame([], "batch_id string, version int")
+        return self.spark.read.parquet(self.ledger_path)
 
     def merged_batches(self) -> set[str]:
-        return {b for b, _ in self._ledger_rows()}
+        return {r[0] for r in self._ledger().collect()}
 
     def current_version(self) -> int:
-        return max((v for _, v in self._ledger_rows()), default=0)
+        return self._ledger().agg(F.max("version")).first()[0] or 0
 
-    def customers(self, version: int | None = None) -> DataFrame | None:
-        v = self.current_version() if version is None else version
-        if v == 0:
+    def _compacted_version(self) -> int:
+        path = f"{self.path}/compactions"
+        return self.spark.read.parquet(path).agg(F.max("version")).first()[0] if _exists(self.spark, path) else 0
+
+    def customers(self) -> DataFrame | None:
+        """cust_uid, last_date, frequency and monetary after all merges; None before the first."""
+        version, base = self.current_version(), self._compacted_version()
+        if version == 0:
             return None
-        return self.spark.read.parquet(f"{self.path}/customers/v={v}")
+        changes = self.spark.read.parquet(f"{self.path}/deltas").where(F.col("version").between(base + 1, version))
+        rows = changes.select("cust_uid", "last_date", "frequency", "monetary")
+        if base:
+            rows = rows.unionByName(self.spark.read.parquet(f"{self.path}/customers/v={base}"))
+        return rows.groupBy("cust_uid").agg(
+            F.max("last_date").alias("last_date"),
+            F.sum("frequency").alias("frequency"),
+            F.sum("monetary").cast(MONEY).alias("monetary"),
+        )
+
+    def compact(self) -> None:
+        """Sum up all deltas, so that reading the customers stays fast."""
+        version = self.current_version()
+        if version > self._compacted_version():
+            self.customers().write.mode("overwrite").parquet(f"{self.path}/customers/v={version}")
+            done = self.spark.range(1).select(F.lit(version).alias("version"))
+            done.write.mode("append").parquet(f"{self.path}/compactions")
 
     def merge(self, orders: DataFrame, batch_col: str) -> list[str]:
         """Merge every batch of ``orders`` (one ``batch_col`` value each) not merged yet.
 
         ``orders`` holds raw order rows (cust_uid, order_id,
-        order_purchase_timestamp, gmv). Returns the batch ids merged now.
-        Five Spark jobs per call, however many batches it merges.
+        order_purchase_timestamp, gmv); rows without a batch are left out.
+        Returns the batch ids merged now, in order. Every ``compact_every``
+        merges the deltas are summed up.
         """
         spark = self.spark
-        ledger = self._ledger_rows()
-        done = {b for b, _ in ledger}
-        previous = max((v for _, v in ledger), default=0)
-        version = previous + 1
-        ids = [str(r[0]) for r in orders.select(batch_col).distinct().collect()]
-        pending = sorted(b for b in ids if b not in done)
-        if not pending:
-            return []
-        rows = orders.filter(F.col(batch_col).cast("string").isin(pending))
-
-        # Orders first seen now: absent from every earlier merge, counted once
-        # even if they repeat across the pending batches. A rerun of a merge
-        # that stopped half way replaces its own partition.
+        version = self.current_version() + 1
+        named = orders.withColumn("batch_id", F.col(batch_col).cast("string")).where(F.col("batch_id").isNotNull())
+        rows = named.join(self._ledger().select("batch_id"), "batch_id", "left_anti")
+
+        # Each order counts once, for the first pending batch that holds it.
         seen_path = f"{self.path}/seen_orders"
-        first = rows.select("cust_uid", "order_id").filter(F.col("order_id").isNotNull()).distinct()
-        if previous > 0 and _exists(spark, seen_path):
-            seen = spark.read.parquet(seen_path).filter(F.col("version") < version)
+        first = (
+            rows.where(F.col("order_id").isNotNull()).groupBy("cust_uid", "order_id").agg(F.min("batch_id").alias("batch_id"))
+        )
+        if version > 1:
+            seen = spark.read.parquet(seen_path).where(F.col("version") < version)
             cond = [first["cust_uid"].eqNullSafe(seen["cust_uid"]), first["order_id"] == seen["order_id"]]
             first = first.join(seen, cond, "left_anti")
         first.write.mode("overwrite").parquet(f"{seen_path}/version={version}")
 
-        new_orders = (
-            spark.read.parquet(f"{seen_path}/version={version}")
-            .groupBy("cust_uid")
-            .agg(F.count(F.lit(1)).alias("_new"))
-        )
-        batch_agg = rows.groupBy("cust_uid").agg(
-            F.max(F.to_date("order_purchase_timestamp")).alias("_last"),
-            F.coalesce(F.sum("gmv"), F.lit(0)).alias("_gmv"),
+        new_orders = spark.read.schema(first.schema).parquet(f"{seen_path}/version={version}").select(
+            "batch_id", "cust_uid", F.lit(1).alias("frequency"), F.lit(None).cast("date").alias("last_date"), F.lit(0).alias("gmv")
         )
-        delta = batch_agg.join(new_orders, batch_agg["cust_uid"].eqNullSafe(new_orders["cust_uid"]), "left").select(
-            batch_agg["cust_uid"], "_last", "_gmv", F.coalesce("_new", F.lit(0)).alias("_new")
+        values = rows.select(
+            "batch_id", "cust_uid", F.lit(0).alias("frequency"), F.to_date("order_purchase_timestamp").alias("last_date"), "gmv"
         )
-        old = self.customers(previous)
-        if old is None:
-            merged = delta.select(
-                "cust_uid",
-                F.col("_last").alias("last_date"),
-                F.col("_new").cast("long").alias("frequency"),
-                F.col("_gmv").cast(MONEY).alias("monetary"),
-            )
-        else:
-            j = old.join(delta, old["cust_uid"].eqNullSafe(delta["cust_uid"]), "full_outer")
-            merged = j.select(
-                F.coalesce(old["cust_uid"], delta["cust_uid"]).alias("cust_uid"),
-                F.greatest(old["last_date"], delta["_last"]).alias("last_date"),
-                (F.coalesce(old["frequency"], F.lit(0)) + F.coalesce(delta["_new"], F.lit(0)))
-                .cast("long")
-                .alias("frequency"),
-                (F.coalesce(old["monetary"], F.lit(0)) + F.coalesce(delta["_gmv"], F.lit(0)))
-                .cast(MONEY)
-                .alias("monetary"),
-            )
-        merged.write.mode("overwrite").parquet(f"{self.path}/customers/v={version}")
-        spark.createDataFrame([(b, version) for b in pending], "batch_id string, version int").write.mode(
-            "append"
-        ).parquet(self.ledger_path)
-        return pending
+        delta_path = f"{self.path}/deltas/version={version}"
+        values.unionByName(new_orders).groupBy("batch_id", "cust_uid").agg(
+            F.max("last_date").alias("last_date"),
+            F.sum("frequency").alias("frequency"),
+            F.coalesce(F.sum("gmv"), F.lit(0)).cast(MONEY).alias("monetary"),
+        ).write.mode("overwrite").parquet(delta_path)
+
+        merged = spark.read.parquet(delta_path).select("batch_id").distinct().withColumn("version", F.lit(version))
+        ids = sorted(r[0] for r in merged.collect())
+        if ids:
+            merged.write.mode("append").parquet(self.ledger_path)
+            if version - self._compacted_version() >= self.compact_every:
+                self.compact()
+        return ids
 
     def rfm(self, ref_date=None) -> DataFrame:
         """The rfm mart from the stored aggregates: recency against ``ref_date`` (default: latest order)."""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from retentio.functions.columns import finite_or_zero
 from retentio.operators.features import FEATURES
 from retentio.operators.ranking import attach_positions, value_stats
+from retentio.session import cut_lineage
 
 
 def prepare_features(df: DataFrame, label: str, cols=FEATURES, key: str = "cust_uid") -> DataFrame:
@@ -299,13 +300,24 @@ def classification_report(predictions: DataFrame, label: str = "churn_true", pre
 
 @dataclass
 class TrainingResult:
+    """A model and its stored held-out predictions; metrics are computed when asked for."""
+
     model: ChurnModel
     predictions: DataFrame
-    auc: DataFrame
-    report: DataFrame
-    confusion: DataFrame
     table: DataFrame | None = None
 
+    @property
+    def auc(self) -> DataFrame:
+        return roc_auc(self.predictions)
+
+    @property
+    def report(self) -> DataFrame:
+        return classification_report(self.predictions)
+
+    @property
+    def confusion(self) -> DataFrame:
+        return confusion_matrix(self.predictions)
+
 
 def train_churn(
     table: DataFrame,
@@ -322,12 +334,5 @@ def train_churn(
     train = split.filter(F.col("split") == "train").drop("split")
     test = split.filter(F.col("split") == "test").drop("split")
     model = fit_churn_model(train, "label", C=C, max_iter=max_iter)
-    preds = predict_churn(model, test, "label").orderBy(F.col("churn_prob").desc(), "cust_uid")
-    return TrainingResult(
-        model=model,
-        predictions=preds,
-        auc=roc_auc(preds),
-        report=classification_report(preds),
-        confusion=confusion_matrix(preds),
-        table=table,
-    )
+    stored = cut_lineage(predict_churn(model, test, "label"))
+    return TrainingResult(model, stored.orderBy(F.col("churn_prob").desc(), "cust_uid"), table)

@@ -33,6 +33,7 @@ DISCOUNTS = (0.05, 0.07, 0.10)
 MARGIN = 0.25
 BETA = 0.5
 FALLBACK_AOV = 100.0
+ROWS_PER_TASK = 1_000_000  # of the Monte Carlo step
 P_MIN, P_MAX = 1e-6, 1 - 1e-6
 
 
@@ -231,6 +232,9 @@ def offer_profit_interval(
 
 
 def _interval_from_bands(banded, targets, discounts, margin, beta, n_mc, seed) -> DataFrame:
+    # The riskiest customers lie side by side after the ranking: deal them out before they multiply.
+    rows = banded.count() * len(discounts) * n_mc
+    banded = banded.repartition(max(1, -(-rows // ROWS_PER_TASK)), "cust_uid")
     reps = _with_discounts(banded.select("band", "cust_uid", "aov", "p0"), discounts)
     reps = reps.select("*", F.explode(F.sequence(F.lit(1), F.lit(n_mc))).alias("rep"))
     p0, d = F.col("p0"), F.col("discount")

@@ -10,13 +10,12 @@ split, ROC AUC, offer targeting) use a prefix-sum scheme instead:
    balance the work; results are exact whatever they are. Each quantile cut
    value gets a bucket of its own, so a value shared by a third of all rows
    is alone in its bucket.
-2. Sum the rows (and any weights) per bucket: a table of at most a few
-   thousand rows. Turn it into exclusive offsets and broadcast it.
+2. Sum the rows (and any weights) per bucket: a few rows per shuffle
+   partition. Turn the sums into exclusive offsets and broadcast them.
 3. Inside each bucket a RANGE window counts the rows up to the current
    value; plus the bucket offset this is the number of rows at least as
-   good, ties included. Single-value buckets need no window at all: their
-   count is the offset plus the bucket total, and their rows are salted
-   over many tasks.
+   good, ties included. Rows of single-value buckets skip the window and its
+   shuffle: their count is the offset plus the bucket total.
 
 ``attach_ranks`` and ``attach_ranks_many`` apply this to rows;
 ``value_stats`` applies it to one row per distinct value, for consumers that
@@ -37,14 +36,9 @@ from pyspark.sql import functions as F
 from retentio.session import cut_lineage
 
 
-MAX_BUCKETS = 4096
-CASE_TREE_MAX_SPLITS = 256
-
-
 def _default_buckets(df: DataFrame) -> int:
-    """About four buckets per shuffle partition, between 16 and ``MAX_BUCKETS``."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return min(MAX_BUCKETS, max(16, 4 * parts))
+    """About four buckets per shuffle partition, 16 at least."""
+    return max(16, 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def quantile_splits(df: DataFrame, values: dict[str, Column], buckets: int) -> dict[str, list[float]]:
@@ -61,45 +55,32 @@ def quantile_splits(df: DataFrame, values: dict[str, Column], buckets: int) -> d
     cuts = probe.approxQuantile([f"__q{i}" for i in range(len(names))], probs, 1.0 / (4 * buckets))
     out = {}
     for k, cs in zip(names, cuts):
-        inner = sorted({c for c in (cs or []) if c == c and abs(c) != float("inf")})
+        # Adding 0.0 turns -0.0 into 0.0, its equal.
+        inner = sorted({c + 0.0 for c in (cs or []) if c == c and abs(c) != float("inf")})
         out[k] = [float("-inf")] + inner + [float("inf")]
     return out
 
 
-def _bucket_expr(value: Column, splits: list[float]) -> Column:
-    """Bucket index of ``value`` under strictly increasing ``splits`` (binary search).
+def _bucketize(df: DataFrame, values: Sequence[str], out: Sequence[str], splits: Sequence[list[float]]) -> DataFrame:
+    """Adds the bucket of each numeric column of ``values`` under its splits.
 
-    A balanced CASE tree: depth log2(buckets), evaluated JVM-side with
-    codegen. NULL goes to the last bucket.
+    NaN has a bucket of its own after all numbers, and NULL one after that. The
+    search is binary, so the expression stays small however many buckets there are.
     """
-    inner = splits[1:-1]
-    x = value.cast("double")
-
-    def tree(lo: int, hi: int) -> Column:
-        # Buckets lo..hi; bucket i covers [inner[i-1], inner[i]).
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(x < F.lit(inner[mid - 1]), tree(lo, mid - 1)).otherwise(tree(mid, hi))
-
-    return F.when(value.isNull(), F.lit(len(inner) + 1)).otherwise(tree(0, len(inner)))
-
-
-def _bucketize(df: DataFrame, value: str, out: str, splits: list[float]) -> DataFrame:
-    """Adds ``out``: the bucket of numeric column ``value`` under ``splits``; NULL goes last.
-
-    Up to ``CASE_TREE_MAX_SPLITS`` splits a CASE tree keeps the stage in
-    generated code; beyond that MLlib's Bucketizer does a JVM binary search,
-    which keeps the expression small however many buckets there are.
-    """
-    if len(splits) <= CASE_TREE_MAX_SPLITS:
-        return df.select("*", _bucket_expr(F.col(value), splits).alias(out))
-    tmp = df.select("*", F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("__bin"))
-    binned = Bucketizer(splits=splits, inputCol="__bin", outputCol="__bout", handleInvalid="keep").transform(tmp)
-    last = len(splits) - 1
+    # Adding 0.0 turns -0.0 into 0.0, its equal.
+    numbers = [(F.coalesce(F.col(v).cast("double"), F.lit(0.0)) + F.lit(0.0)).alias(f"__in{i}") for i, v in enumerate(values)]
+    binned = Bucketizer(
+        splitsArray=[sp if len(sp) > 2 else [sp[0], 0.0, sp[-1]] for sp in splits],
+        inputCols=[f"__in{i}" for i in range(len(values))],
+        outputCols=[f"__bin{i}" for i in range(len(values))],
+        handleInvalid="keep",
+    ).transform(df.select("*", *numbers))
     return binned.select(
         *[F.col(c) for c in df.columns],
-        F.when(F.col(value).isNull(), F.lit(last)).otherwise(F.col("__bout").cast("int")).alias(out),
+        *[
+            F.when(F.col(v).isNull(), F.lit(len(sp) + 1)).otherwise(F.col(f"__bin{i}").cast("int")).alias(o)
+            for i, (v, o, sp) in enumerate(zip(values, out, splits))
+        ],
     )
 
 
@@ -132,13 +113,14 @@ def value_stats(
     aggs = [F.count(F.lit(1)).alias("_c")] + [
         F.sum(f"_w_{k}").alias(f"_w_{k}") for k in weights
     ]
-    vc = base.groupBy(*pb, "_s").agg(*aggs)
+    # Read for the boundaries, the bucket totals and the result.
+    vc = cut_lineage(base.groupBy(*pb, "_s").agg(*aggs))
     if splits is None:
         nb = buckets if buckets is not None else _default_buckets(df)
         splits = quantile_splits(vc, {"_s": F.col("_s")}, nb)["_s"]
-    vc = _bucketize(vc, "_s", "_b", splits)
+    vc = _bucketize(vc, ["_s"], ["_b"], [splits])
 
-    # Per-bucket totals: at most `buckets` rows per partition group.
+    # Per-bucket totals: a few rows per shuffle partition in each group.
     tot_aggs = [F.sum("_c").alias("_bc")] + [F.sum(f"_w_{k}").alias(f"_bw_{k}") for k in weights]
     bt = vc.groupBy(*pb, "_b").agg(*tot_aggs)
     ordered = Window.partitionBy(*pb).orderBy("_b")
@@ -155,7 +137,8 @@ def value_stats(
         *[F.sum(f"_bw_{k}").over(whole).alias(f"_wn_{k}") for k in weights],
     )
     within = Window.partitionBy(*pb, "_b").orderBy(F.col("_s").asc_nulls_last())
-    joined = vc.join(F.broadcast(offs), on=[*pb, "_b"], how="inner")
+    # The number of groups has no bound, so only ungrouped offsets are always broadcast.
+    joined = vc.join(offs if pb else F.broadcast(offs), on=[*pb, "_b"], how="inner")
     out = joined.select(
         *pb,
         "_s",
@@ -190,7 +173,6 @@ def attach_ranks(
     buckets: int | None = None,
     splits: list[float] | None = None,
     prefix: str = "",
-    salt_tasks: int = 64,
 ) -> DataFrame:
     """Adds ``{prefix}le``, ``{prefix}lt`` and ``{prefix}n`` to every row.
 
@@ -202,9 +184,8 @@ def attach_ranks(
     Rows are bucketed by value; bucket totals (one small table) become
     broadcast offsets, and a RANGE window inside each bucket counts the rows
     up to the current value. Every quantile cut value is a bucket of its own,
-    so a huge tie group (one-time buyers) is never sorted: its count is the
-    bucket offset plus the bucket total, and its rows are spread over
-    ``salt_tasks`` window tasks.
+    so a huge tie group (one-time buyers) is neither shuffled nor sorted: its
+    count is the bucket offset plus the bucket total.
     """
     weights = weights or {}
     pb = list(partition_by)
@@ -216,9 +197,9 @@ def attach_ranks(
     splits = _isolating_splits(splits)
     rows = _bucketize(
         df.select("*", s.alias("__s"), *[w.alias(f"__w_{k}") for k, w in weights.items()]),
-        "__s",
-        "__b",
-        splits,
+        ["__s"],
+        ["__b"],
+        [splits],
     )
     totals = rows.groupBy(*pb, "__b").agg(
         F.count(F.lit(1)).alias("__bc"),
@@ -227,7 +208,6 @@ def attach_ranks(
     )
     ordered = Window.partitionBy(*pb).orderBy("__b")
     whole = Window.partitionBy(*pb)
-    # At most (groups x 2 x buckets) rows: the broadcast is bounded by the settings.
     offs = totals.select(
         *[F.col(c).alias(f"__pb_{c}") for c in pb],
         F.col("__b").alias("__ob"),
@@ -240,28 +220,38 @@ def attach_ranks(
         *[F.sum(f"__bw_{k}").over(whole).alias(f"__wn_{k}") for k in weights],
     )
     cond = [F.col(c).eqNullSafe(F.col(f"__pb_{c}")) for c in pb] + [F.col("__b") == F.col("__ob")]
-    placed = rows.join(F.broadcast(offs), on=cond, how="inner")
-    one = F.col("__one")
-    salt = F.when(one, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_tasks))).otherwise(F.lit(0))
-    placed = placed.select("*", salt.alias("__salt"))
+    # The number of groups has no bound, so only ungrouped offsets are always broadcast.
+    placed = rows.join(offs if pb else F.broadcast(offs), on=cond, how="inner")
     within = (
-        Window.partitionBy(*pb, "__b", "__salt")
+        Window.partitionBy(*pb, "__b")
         .orderBy(F.col("__s").asc_nulls_last())
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    peers = Window.partitionBy(*pb, "__b", "__salt", "__s")
-    le = F.when(one, F.col("__off") + F.col("__bc")).otherwise(F.col("__off") + F.count(F.lit(1)).over(within))
-    ties = F.when(one, F.col("__bc")).otherwise(F.count(F.lit(1)).over(peers))
-    extra = [le.alias(f"{prefix}le"), (le - ties).alias(f"{prefix}lt"), F.col("__n").alias(f"{prefix}n")]
-    for k in weights:
-        wle = F.when(one, F.col(f"__woff_{k}") + F.col(f"__bw_{k}")).otherwise(
-            F.col(f"__woff_{k}") + F.sum(f"__w_{k}").over(within)
-        )
-        extra += [wle.alias(f"{prefix}wle_{k}"), F.col(f"__wn_{k}").alias(f"{prefix}wn_{k}")]
-    return placed.select(*[F.col(c) for c in df.columns], *extra)
+
+    def ranked(part: DataFrame, upto: Column, ties: Column, weight_upto) -> DataFrame:
+        extra = [
+            (F.col("__off") + upto).alias(f"{prefix}le"),
+            (F.col("__off") + upto - ties).alias(f"{prefix}lt"),
+            F.col("__n").alias(f"{prefix}n"),
+        ]
+        for k in weights:
+            extra += [
+                (F.col(f"__woff_{k}") + weight_upto(k)).alias(f"{prefix}wle_{k}"),
+                F.col(f"__wn_{k}").alias(f"{prefix}wn_{k}"),
+            ]
+        return part.select(*[F.col(c) for c in df.columns], *extra)
+
+    alike = ranked(placed.where("__one"), F.col("__bc"), F.col("__bc"), lambda k: F.col(f"__bw_{k}"))
+    mixed = ranked(
+        placed.where("NOT __one"),
+        F.count(F.lit(1)).over(within),
+        F.count(F.lit(1)).over(Window.partitionBy(*pb, "__b", "__s")),
+        lambda k: F.sum(f"__w_{k}").over(within),
+    )
+    return alike.unionAll(mixed)
 
 
-def _common_type(types) -> str:
+def common_type(types) -> str:
     """A type that holds every measure without merging distinct values."""
     from pyspark.sql import types as T
 
@@ -280,7 +270,6 @@ def attach_ranks_many(
     *,
     key: str | None = None,
     buckets: int | None = None,
-    salt_tasks: int = 64,
 ) -> DataFrame:
     """``attach_ranks`` for several measures at once: ``(prefix, value, descending)``.
 
@@ -304,37 +293,20 @@ def attach_ranks_many(
         return out
 
     prefixes = [p for p, _, _ in specs]
-    common = _common_type([f.dataType for f in df.select(*[exprs[p] for p in prefixes]).schema.fields])
+    common = common_type([f.dataType for f in df.select(*[exprs[p] for p in prefixes]).schema.fields])
     all_splits = [_isolating_splits(cuts[p]) for p in prefixes]
     values = df.select(
         F.col(key).alias("__k"), *[exprs[p].cast(common).alias(f"__s{i}") for i, p in enumerate(prefixes)]
     )
-    if max(len(sp) for sp in all_splits) <= CASE_TREE_MAX_SPLITS:
-        buckets_of = [_bucket_expr(F.col(f"__s{i}"), sp) for i, sp in enumerate(all_splits)]
-    else:
-        # Many buckets: one multi-column Bucketizer (JVM binary search) for all measures.
-        filled = values.select(
-            "*", *[F.coalesce(F.col(f"__s{i}").cast("double"), F.lit(0.0)).alias(f"__d{i}") for i in range(len(prefixes))]
-        )
-        values = Bucketizer(
-            splitsArray=all_splits,
-            inputCols=[f"__d{i}" for i in range(len(prefixes))],
-            outputCols=[f"__o{i}" for i in range(len(prefixes))],
-            handleInvalid="keep",
-        ).transform(filled)
-        buckets_of = [
-            F.when(F.col(f"__s{i}").isNull(), F.lit(len(sp) - 1)).otherwise(F.col(f"__o{i}").cast("int"))
-            for i, sp in enumerate(all_splits)
-        ]
-    cells = [
-        F.struct(F.lit(i).alias("m"), F.col(f"__s{i}").alias("s"), b.alias("b")) for i, b in enumerate(buckets_of)
-    ]
+    m = range(len(prefixes))
+    values = _bucketize(values, [f"__s{i}" for i in m], [f"__b{i}" for i in m], all_splits)
+    cells = [F.struct(F.lit(i).alias("m"), F.col(f"__s{i}").alias("s"), F.col(f"__b{i}").alias("b")) for i in m]
     long = values.select("__k", F.explode(F.array(*cells)).alias("__c")).select("__k", "__c.m", "__c.s", "__c.b")
     totals = long.groupBy("m", "b").agg(
         F.count(F.lit(1)).alias("bc"), F.min("s").eqNullSafe(F.max("s")).alias("one")
     )
     ordered = Window.partitionBy("m").orderBy("b")
-    # At most measures x 2 x buckets rows.
+    # A few rows per measure and shuffle partition.
     offs = totals.select(
         F.col("m").alias("om"),
         F.col("b").alias("ob"),
@@ -344,19 +316,21 @@ def attach_ranks_many(
         F.sum("bc").over(Window.partitionBy("m")).alias("n"),
     )
     placed = long.join(F.broadcast(offs), (F.col("m") == F.col("om")) & (F.col("b") == F.col("ob")))
-    one = F.col("one")
-    placed = placed.select(
-        "*", F.when(one, F.pmod(F.xxhash64("__k"), F.lit(salt_tasks))).otherwise(F.lit(0)).alias("salt")
-    )
     within = (
-        Window.partitionBy("m", "b", "salt")
+        Window.partitionBy("m", "b")
         .orderBy(F.col("s").asc_nulls_last())
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    peers = Window.partitionBy("m", "b", "salt", "s")
-    le = F.when(one, F.col("off") + F.col("bc")).otherwise(F.col("off") + F.count(F.lit(1)).over(within))
-    ties = F.when(one, F.col("bc")).otherwise(F.count(F.lit(1)).over(peers))
-    ranked = placed.select("__k", "m", le.alias("le"), (le - ties).alias("lt"), "n")
+    upto, ties = F.count(F.lit(1)).over(within), F.count(F.lit(1)).over(Window.partitionBy("m", "b", "s"))
+    ranked = (
+        placed.where("one")
+        .select("__k", "m", (F.col("off") + F.col("bc")).alias("le"), F.col("off").alias("lt"), "n")
+        .unionAll(
+            placed.where("NOT one").select(
+                "__k", "m", (F.col("off") + upto).alias("le"), (F.col("off") + upto - ties).alias("lt"), "n"
+            )
+        )
+    )
     wide = ranked.groupBy("__k").agg(
         *[
             F.max(F.when(F.col("m") == i, F.col(c))).alias(f"{p}{c}")

@@ -19,7 +19,7 @@ from retentio.functions.columns import (
     ntile_of_position,
     width_bucket_score,
 )
-from retentio.operators.ranking import attach_positions, attach_ranks_many
+from retentio.operators.ranking import attach_positions, attach_ranks_many, common_type
 from retentio.session import cut_lineage
 
 RFM_COLUMNS = ["cust_uid", "recency_days", "frequency", "monetary"]
@@ -102,14 +102,26 @@ def _score_by_distribution(rfm_df: DataFrame, formula, measures=_MEASURES, bucke
     return out
 
 
-def _score_by_ntile(rfm_df: DataFrame, measures=_MEASURES) -> DataFrame:
-    out = rfm_df
-    for score, measure, descending in measures:
-        key = F.col(measure).desc_nulls_first() if descending else F.col(measure).asc_nulls_last()
-        out = attach_positions(out, [key, F.col("cust_uid").asc()], prefix=f"__{score}_")
-        out = out.withColumn(score, ntile_of_position(F.col(f"__{score}_pos"), F.col(f"__{score}_n")))
-        out = out.drop(f"__{score}_pos", f"__{score}_n")
-    return out
+def _score_by_ntile(table: DataFrame, measures=_MEASURES) -> DataFrame:
+    """One global sort of (measure, value, customer) rows for all measures, then one join."""
+
+    common = common_type([table.schema[measure].dataType for _, measure, _ in measures])
+
+    def cell(i: int, measure: str, descending: bool) -> Column:
+        # An ascending value whose NULLs are best if larger is better, else worst.
+        value = F.col(measure).cast(common)
+        place = F.col(measure).isNotNull() if descending else F.col(measure).isNull()
+        return F.struct(F.lit(i).alias("i"), place.alias("place"), (-value if descending else value).alias("value"))
+
+    cells = F.array(*[cell(i, measure, descending) for i, (_, measure, descending) in enumerate(measures)])
+    long = table.select("cust_uid", F.explode(cells).alias("c")).select("cust_uid", "c.*")
+    order = [F.col("place").asc(), F.col("value").asc(), F.col("cust_uid").asc()]
+    placed = attach_positions(long, order, partition_by=["i"], prefix="_")
+    tile = ntile_of_position(F.col("_pos"), F.col("_n"))
+    tiles = placed.groupBy(F.col("cust_uid").alias("_of")).agg(
+        *[F.max(F.when(F.col("i") == i, tile)).alias(score) for i, (score, _, _) in enumerate(measures)]
+    )
+    return table.join(tiles, F.col("cust_uid").eqNullSafe(F.col("_of"))).drop("_of")
 
 
 def add_scores(table: DataFrame, method: str = "clamped", buckets: int | None = None) -> DataFrame:

@@ -127,15 +127,17 @@ FROM scored GROUP BY r, f, m"""
 
 
 def refresh_rfm_marts(
-    spark: SparkSession, tables_dir: str, method: str = "clamped", warehouse: str | None = None
+    spark: SparkSession, tables_dir: str, method: str = "clamped", warehouse: str | None = None, ref_date=None
 ) -> DataFrame:
     """Nightly job: rebuild the rfm and rfm_scored marts, replacing them.
 
+    ``ref_date`` counts recency from that date instead of the latest purchase.
+
     Both marts are key-checked before they are written. Returns the stored
     rfm_scored mart.
     """
     home = warehouse or warehouse_dir(spark, tables_dir)
-    base = refresh_mart(customer_rfm(spark, tables_dir), f"{home}/rfm", ["cust_uid"], "rfm")
+    base = refresh_mart(customer_rfm(spark, tables_dir, ref_date), f"{home}/rfm", ["cust_uid"], "rfm")
     scored = rfm_ops.score_rfm(base, method)
     return refresh_mart(scored, f"{home}/rfm_scored", ["cust_uid"], "rfm_scored")
 
@@ -146,9 +148,9 @@ REFRESH_RFM_MARTS_SQL = RFM_SCORES_CLAMPED_SQL
 # ------------------------------------------------------- behaviour features
 
 
-def trailing_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trailing_order_counts(spark: SparkSession, tables_dir: str, ref_date=None) -> DataFrame:
     """Orders per customer in the last 30, 60 and 90 days before the reference date."""
-    return feat.trailing_order_counts(staged_orders(spark, tables_dir))
+    return feat.trailing_order_counts(staged_orders(spark, tables_dir), ref_date)
 
 
 _REF = "(SELECT max(CAST(order_purchase_timestamp AS DATE)) FROM features_orders)"
@@ -257,11 +259,14 @@ def _features_sql(src: str, ref: str, hist: str = "TRUE") -> str:
 
 
 def churn_features(
-    spark: SparkSession, tables_dir: str, method: str = "clamped", warehouse: str | None = None
+    spark: SparkSession, tables_dir: str, method: str = "clamped", warehouse: str | None = None, ref_date=None
 ) -> DataFrame:
-    """Nightly churn_features mart, key-checked and replaced; returns the stored rows."""
+    """Nightly churn_features mart, key-checked and replaced; returns the stored rows.
+
+    ``ref_date`` stands in for the latest purchase date.
+    """
     home = warehouse or warehouse_dir(spark, tables_dir)
-    mart = feat.churn_features(staged_orders(spark, tables_dir), method=method)
+    mart = feat.churn_features(staged_orders(spark, tables_dir), ref_date, method)
     return refresh_mart(mart, f"{home}/churn_features", ["cust_uid"], "churn_features")
 
 

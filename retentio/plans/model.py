@@ -75,16 +75,20 @@ def score_current_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.predict_churn(model, matrix, label=None)
 
 
-def train_recency_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Model on all-history features with the recency-threshold label; held-out predictions.
+def train_recency_churn(spark: SparkSession, tables_dir: str) -> M.TrainingResult:
+    """Model on all-history features with the recency-threshold label.
 
     The label is a threshold on an input feature, so its metrics look near
     perfect and mean little.
     """
     features = cut_lineage(feat.churn_features(staged_orders(spark, tables_dir)))
     labelled = features.withColumn("churn", (F.col("recency_days") >= 90).cast("int"))
-    result = M.train_churn(labelled, "churn")
-    return result.predictions
+    return M.train_churn(labelled, "churn")
+
+
+def train_recency_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out predictions of the recency model, riskiest first."""
+    return train_recency_churn(spark, tables_dir).predictions
 
 
 def train_snapshot_churn(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> M.TrainingResult:
@@ -97,9 +101,6 @@ def train_snapshot_churn(spark: SparkSession, tables_dir: str, warehouse: str |
         F.col("churn_prob").desc(), "cust_uid"
     )
     result.predictions = stored
-    result.auc = M.roc_auc(stored)
-    result.report = M.classification_report(stored)
-    result.confusion = M.confusion_matrix(stored)
     return result
 
 

@@ -30,19 +30,23 @@ def save_policy_table(policies: DataFrame, dest: str, show: int = 5) -> DataFram
 
 
 def rank_and_save_policies(
-    predictions: DataFrame, snapshot: DataFrame | None, dest: str, show: int = 5
+    predictions: DataFrame, snapshot: DataFrame | None, dest: str, show: int = 5, **settings
 ) -> DataFrame:
-    """Dedupe predictions, attach order values, rank the twelve policies and save them."""
+    """Dedupe predictions, attach order values, rank the policies and save them.
+
+    ``settings`` go to ``rank_offer_policies``: targets, discounts, margin, beta, n_mc and seed.
+    """
     customers = P.attach_order_value(P.dedupe_predictions(predictions), snapshot)
-    return save_policy_table(P.rank_offer_policies(customers), dest, show)
+    return save_policy_table(P.rank_offer_policies(customers, **settings), dest, show)
 
 
-def retention_offer_plan(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+def retention_offer_plan(spark: SparkSession, tables_dir: str, warehouse: str | None = None, **settings) -> DataFrame:
     """End to end: snapshot, churn model, held-out predictions and ranked offer policies.
 
     Stores the predictions table and the policy CSV; returns the policy table.
+    ``settings`` go to ``rank_offer_policies``.
     """
     home = warehouse or warehouse_dir(spark, tables_dir)
     result = train_snapshot_churn(spark, tables_dir, warehouse=home)
     # The trainer's materialised snapshot carries the order values.
-    return rank_and_save_policies(result.predictions, result.table, f"{home}/offer_policies", show=5)
+    return rank_and_save_policies(result.predictions, result.table, f"{home}/offer_policies", show=5, **settings)

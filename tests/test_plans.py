@@ -69,7 +69,7 @@ def test_hot_customer_is_spread(spark):
     df = spark.range(30000).select(
         F.col("id").cast("string").alias("k"), F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("v")
     )
-    ranked = attach_ranks(df, "v", buckets=16, salt_tasks=8).withColumn("p", F.spark_partition_id())
+    ranked = attach_ranks(df, "v", buckets=16).withColumn("p", F.spark_partition_id())
     per_task = [r["count"] for r in ranked.filter(F.col("v") == 7).groupBy("p").count().collect()]
     assert len(per_task) > 1
     assert max(per_task) < 10000

@@ -29,7 +29,7 @@ def _window_counts(df, descending):
 @pytest.mark.parametrize("parts", [1, 7])
 def test_attach_ranks_matches_window(table, buckets, descending, parts):
     df = table.repartition(parts)
-    got = attach_ranks(df, "v", descending=descending, weights={"w": F.col("w")}, buckets=buckets, salt_tasks=5)
+    got = attach_ranks(df, "v", descending=descending, weights={"w": F.col("w")}, buckets=buckets)
     ref = _window_counts(table.filter(F.col("v").isNotNull()), descending)
     rows = {r["key"]: r for r in got.collect()}
     n = table.count()
@@ -95,6 +95,31 @@ def test_many_measures_with_many_buckets(table):
     assert many == few
 
 
+@pytest.mark.parametrize("buckets", [1, 8, 400])
+def test_nan_comes_before_null(spark, buckets):
+    # Made-up values, with both zeros and both infinities.
+    values = [float(i % 300) for i in range(298)] + [-0.0, 0.0, float("inf"), float("-inf"), float("nan"), float("nan"), None, None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "key int, v double")
+    frame = Window.orderBy(F.col("v").asc_nulls_last()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    want = {r["key"]: r["le"] for r in df.select("key", F.count(F.lit(1)).over(frame).alias("le")).collect()}
+    assert {r["key"]: r["le"] for r in attach_ranks(df, "v", buckets=buckets).collect()} == want
+    many = attach_ranks_many(df, [("m_", "v", False)], key="key", buckets=buckets)
+    assert {r["key"]: r["m_le"] for r in many.collect()} == want
+
+
+def test_equal_values_skip_the_window(spark):
+    # Made-up table: 97 of 100 rows hold the same value.
+    df = spark.range(20000).select("id", F.when(F.col("id") % 100 < 97, 1).otherwise(F.col("id")).alias("v"))
+    ranked = attach_ranks(df, "v", buckets=16)
+    frame = Window.orderBy("v").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    want = {r["id"]: r["le"] for r in df.select("id", F.count(F.lit(1)).over(frame).alias("le")).collect()}
+    assert {r["id"]: r["le"] for r in ranked.collect()} == want
+    # Rows that no shuffle has moved stay in the input's order and partitions.
+    by_input = {r["id"]: r["p"] for r in df.select("id", F.spark_partition_id().alias("p")).collect()}
+    alike = ranked.where("v = 1").select("id", F.spark_partition_id().alias("p")).collect()
+    assert sum(by_input[r["id"]] == r["p"] for r in alike) >= 19400
+
+
 @pytest.mark.parametrize("n", [7, 203, 1000])
 def test_ntile_scores_match_window_ntile(spark, n):
     from decimal import Decimal
