@@ -10,7 +10,7 @@ from retentio.operators import features as feat
 from retentio.operators import rfm as rfm_ops
 from retentio.plans.customers import churn_snapshot_frame, staged_orders
 from retentio.session import warehouse_dir
-from retentio.sources.marts import write_sorted_csv
+from retentio.sources.marts import read_mart, write_sorted_csv
 from retentio.sources.tables import read_order_items, read_orders
 
 
@@ -57,10 +57,21 @@ def bi_tables(spark: SparkSession, tables_dir: str, predictions: DataFrame | Non
 
 
 def export_bi_tables(
-    spark: SparkSession, tables_dir: str, predictions: DataFrame | None = None, dest: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    predictions: DataFrame | None = None,
+    dest: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """Export daily KPIs, seller Pareto, geography, review distribution and customer profile."""
-    target = dest or f"{warehouse_dir(spark, tables_dir)}/exports/bi"
+    """Export daily KPIs, seller Pareto, geography, review distribution and customer profile.
+
+    Churn probabilities in the profile come from ``predictions``, or else from
+    those that the snapshot trainer stored last; without either they are NULL.
+    """
+    home = warehouse or warehouse_dir(spark, tables_dir)
+    target = dest or f"{home}/exports/bi"
+    if predictions is None:
+        predictions = read_mart(spark, f"{home}/churn_predictions")
     return export_tables(spark, bi_tables(spark, tables_dir, predictions), target)
 
 

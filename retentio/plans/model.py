@@ -9,6 +9,7 @@ from retentio.operators import features as feat
 from retentio.operators import model as M
 from retentio.plans.customers import CHURN_SNAPSHOT_SQL, churn_snapshot_frame, staged_orders
 from retentio.session import cut_lineage, warehouse_dir
+from retentio.sources.marts import refresh_mart
 
 
 def snapshot_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,11 +97,8 @@ def train_snapshot_churn(spark: SparkSession, tables_dir: str, warehouse: str |
     home = warehouse or warehouse_dir(spark, tables_dir)
     snap = cut_lineage(churn_snapshot_frame(spark, tables_dir))
     result = M.train_churn(snap, "churn_90d")
-    result.predictions.write.mode("overwrite").parquet(f"{home}/churn_predictions")
-    stored = spark.read.parquet(f"{home}/churn_predictions").orderBy(
-        F.col("churn_prob").desc(), "cust_uid"
-    )
-    result.predictions = stored
+    stored = refresh_mart(result.predictions, f"{home}/churn_predictions", ["cust_uid"], "churn_predictions")
+    result.predictions = stored.orderBy(F.col("churn_prob").desc(), "cust_uid")
     return result
 
 

@@ -1,11 +1,16 @@
-"""Mart storage: full refresh with a key check, and sorted CSV exports."""
+"""Mart storage: full refresh with a key check, and sorted CSV exports.
+
+A mart's folder holds two slots. A refresh fills the one that readers don't use,
+and its finished write makes it the current one, so a refresh that fails midway
+leaves the last complete mart in place.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -37,6 +42,23 @@ def check_key(df: DataFrame, key: Sequence[str], name: str = "mart", allow_null:
         raise MartKeyError(f"{name}: repeated key {key}")
 
 
+def _slots(spark: SparkSession, dest: str) -> list[tuple[int, str]]:
+    """Both slots, the current one last, with the time when their last write finished (0: never)."""
+    found = []
+    for path in (f"{dest}/a", f"{dest}/b"):
+        # Spark removes this marker before it overwrites a folder and writes it last.
+        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+        files = marker.getFileSystem(spark._jsc.hadoopConfiguration())
+        found.append((files.getFileStatus(marker).getModificationTime() if files.exists(marker) else 0, path))
+    return sorted(found)
+
+
+def read_mart(spark: SparkSession, dest: str) -> DataFrame | None:
+    """The rows of the last complete refresh of the mart at ``dest``; None before the first."""
+    finished, path = _slots(spark, dest)[-1]
+    return spark.read.parquet(path) if finished else None
+
+
 def refresh_mart(
     df: DataFrame,
     dest: str,
@@ -47,18 +69,20 @@ def refresh_mart(
     """Replace the mart at ``dest`` with ``df`` and return a reader of the stored rows.
 
     The key is checked before anything is written, so a bad refresh leaves the
-    previous contents in place. ``df`` is persisted for the check and the
-    write so that it is computed once.
+    previous contents in place, as does a write that fails. ``df`` is persisted
+    for the check and the write so that it is computed once. Read the mart with
+    ``read_mart``.
     """
     spark = df.sparkSession
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if key:
             check_key(stored, key, name, allow_null_key)
-        stored.write.mode("overwrite").parquet(dest)
+        _, path = _slots(spark, dest)[0]
+        stored.write.mode("overwrite").parquet(path)
     finally:
         stored.unpersist()
-    return spark.read.parquet(dest)
+    return spark.read.parquet(path)
 
 
 def write_sorted_csv(df: DataFrame, dest: str, order: Sequence) -> int:

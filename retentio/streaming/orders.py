@@ -150,61 +150,42 @@ def run_order_ingest_dedup(
     return spark.read.parquet(dest).select(*ORDER_COLUMNS) if available_now else query
 
 
+def read_rolling_clv(spark: SparkSession, dest: str, days: int = 90) -> DataFrame:
+    """The rolling customer value over all that ``run_rolling_clv`` has stored in ``dest``."""
+    latest = (
+        spark.read.parquet(dest)
+        .groupBy("cust_uid", "as_of_date")
+        .agg(F.max_by("day_value", "batch").alias("day_value"))
+    )
+    return rolling_value(latest, days)
+
+
 def run_rolling_clv(
     spark: SparkSession,
     source_dir: str,
     checkpoint: str,
     dest: str,
     days: int = 90,
-    buckets: int = 16,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     timeout_s: int | None = None,
 ) -> DataFrame | StreamingQuery:
-    """Keep the rolling customer value proxy current as files arrive.
-
-    The stream maintains per-(customer, day) GMV sums and emits the changed
-    ones. Each batch upserts them into a customer-day table and recomputes
-    the rolling value of the customer buckets it touched, replacing only
-    those bucket partitions (dynamic partition overwrite). A late row thus
-    updates every later day it falls within. Returns a reader of the stored
-    rolling values.
+    """Keep the customer-day sums behind the rolling value proxy current as files arrive.
+
+    The stream maintains GMV sums per (customer, day). Each micro-batch stores
+    only the sums that it changed, in a folder of its own, so a replayed batch
+    replaces its first attempt. ``read_rolling_clv`` takes the latest sum of each
+    customer-day, and a late row thus counts on every later day it falls within.
+    Returns such a reader.
     """
     orders = order_stream(spark, source_dir, max_files_per_trigger)
     day_values = orders.groupBy("cust_uid", F.to_date("order_purchase_timestamp").alias("as_of_date")).agg(
         F.coalesce(F.sum("gmv"), F.lit(0)).alias("day_value")
     )
-    days_path, clv_path = f"{dest}/customer_days", f"{dest}/clv_proxy"
-
-    def bucket_of(c):
-        return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upd = batch.withColumn("bucket", bucket_of(F.col("cust_uid")))
-        touched = [r[0] for r in upd.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        if _exists(spark, days_path):
-            old = spark.read.parquet(days_path).filter(F.col("bucket").isin(touched))
-            keys = [old["cust_uid"].eqNullSafe(upd["cust_uid"]), old["as_of_date"] == upd["as_of_date"]]
-            merged = old.join(upd, keys, "left_anti").unionByName(upd.select(*old.columns))
-        else:
-            merged = upd
-        merged = cut_lineage(merged)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(days_path)
-        )
-        clv = rolling_value(merged, days).withColumn("bucket", bucket_of(F.col("cust_uid")))
-        (
-            clv.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(clv_path)
-        )
+        batch.write.mode("overwrite").parquet(f"{dest}/batch={batch_id}")
 
     writer = day_values.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     query = _run(writer, available_now, timeout_s)
-    return spark.read.parquet(clv_path).select("cust_uid", "as_of_date", "clv_90d") if available_now else query
+    return read_rolling_clv(spark, dest, days) if available_now else query

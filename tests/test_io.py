@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retentio.sources.csv import normalise_name, read_csv
 from retentio.sources.inference import apply_types, column_types
 from retentio.sources.ingest import IngestError, ingest_directory
-from retentio.sources.marts import MartKeyError, refresh_mart, write_sorted_csv
+from retentio.sources.marts import MartKeyError, read_mart, refresh_mart, write_sorted_csv
 
 
 def test_type_rules(spark):
@@ -102,13 +102,27 @@ def test_ingest_directory(spark, scratch):
 
 def test_refresh_mart_rejects_bad_keys(spark, scratch):
     dest = os.path.join(scratch, "mart")
+    assert read_mart(spark, dest) is None
     good = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
     assert refresh_mart(good, dest, ["k"]).count() == 2
     with pytest.raises(MartKeyError):
         refresh_mart(spark.createDataFrame([("a", 1), ("a", 2)], "k string, v int"), dest, ["k"])
     with pytest.raises(MartKeyError):
         refresh_mart(spark.createDataFrame([(None, 1)], "k string, v int"), dest, ["k"])
-    assert sorted(r["k"] for r in spark.read.parquet(dest).collect()) == ["a", "b"]
+    assert sorted(r["k"] for r in read_mart(spark, dest).collect()) == ["a", "b"]
+
+
+def test_failed_refresh_keeps_the_last_mart(spark, scratch):
+    dest = os.path.join(scratch, "mart")
+    for last in (1, 2, 3):
+        # Each refresh may read the mart that it replaces.
+        before = read_mart(spark, dest)
+        new = spark.createDataFrame([(last,)], "v int")
+        refresh_mart(new if before is None else new.unionByName(before), dest)
+        broken = spark.range(4).select(F.when(F.col("id") < 3, 0).otherwise(F.raise_error(F.lit("broken"))).cast("int").alias("v"))
+        with pytest.raises(Exception, match="broken"):
+            refresh_mart(broken, dest)
+        assert sorted(r["v"] for r in read_mart(spark, dest).collect()) == list(range(1, last + 1))
 
 
 def test_sorted_csv_reads_back_in_order(spark, scratch):

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from retentio.operators.offers import offer_profit_interval
-from retentio.plans import customers, model, offers
+from retentio.plans import customers, exports, model, offers
+from retentio.sources.marts import read_mart
 
 
 def test_pinned_date_moves_the_marts(spark, sf001, scratch):
@@ -42,11 +43,31 @@ def test_offer_settings_reach_the_plan(spark, sf001, scratch):
     plan = offers.retention_offer_plan(
         spark, sf001, warehouse=scratch, targets=(0.5, 1.0), discounts=(0.2,), margin=0.4, n_mc=20
     ).collect()
-    held_out = spark.read.parquet(f"{scratch}/churn_predictions").count()
+    held_out = read_mart(spark, f"{scratch}/churn_predictions").count()
     assert {(r["target_pct"], r["discount"]) for r in plan} == {(0.5, 0.2), (1.0, 0.2)}
     assert max(r["n_target"] for r in plan) == held_out
 
 
+def test_plan_holds_every_policy_with_its_cohort(spark, sf01, scratch):
+    plan = offers.retention_offer_plan(spark, sf01, warehouse=scratch, n_mc=20).collect()
+    held_out = read_mart(spark, f"{scratch}/churn_predictions").count()
+    assert len(plan) == len({(r["target_pct"], r["discount"]) for r in plan}) == 12
+    assert all(abs(r["n_target"] - r["target_pct"] * held_out) <= 1 for r in plan)
+    profits = [r["delta_profit_expectation"] for r in plan]
+    assert profits == sorted(profits, reverse=True)
+
+
+def test_profile_export_uses_stored_predictions(spark, sf001, scratch):
+    def exported():
+        exports.export_bi_tables(spark, sf001, warehouse=scratch)
+        table = spark.read.option("header", True).csv(f"{scratch}/exports/bi/customer_profile")
+        return {r["cust_uid"]: float(r["churn_prob"]) for r in table.where("churn_prob IS NOT NULL").collect()}
+
+    assert exported() == {}
+    stored = {r["cust_uid"]: r["churn_prob"] for r in model.train_snapshot_churn(spark, sf001, scratch).predictions.collect()}
+    assert stored and exported() == pytest.approx(stored)
+
+
 def test_replicates_run_in_many_tasks(spark):
     # Made-up customers, all in one partition.
     rows = spark.range(0, 4000, 1, 1).select(

@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from retentio.operators import features
 from retentio.operators import model as M
 from retentio.operators import quality as Q
 from retentio.operators.features import FEATURES
 from retentio.plans import exports
 from retentio.plans import model as PM
+from retentio.plans.customers import staged_orders
 from retentio.sources.tables import read_orders
 
 
@@ -24,10 +26,19 @@ def _csv_rows_in_file_order(spark, folder, schema):
     return rows
 
 
-def test_export_model_tables_round_trip(spark, sf001, scratch):
-    report = {r["table_name"]: r["rows"] for r in exports.export_model_tables(spark, sf001, dest=scratch).collect()}
-    assert set(report) == {"rfm_scored", "churn_features", "churn_snapshot", "clv_proxy"}
-    frames = exports.model_tables(spark, sf001)
+@pytest.mark.parametrize("kind", ["model", "bi"])
+def test_exports_round_trip(spark, sf001, scratch, kind):
+    if kind == "model":
+        done, frames = exports.export_model_tables(spark, sf001, dest=scratch), exports.model_tables(spark, sf001)
+        assert set(frames) == {"rfm_scored", "churn_features", "churn_snapshot", "clv_proxy"}
+    else:
+        customers = read_orders(spark, sf001).select("cust_uid").distinct()
+        predictions = customers.select("cust_uid", (F.crc32("cust_uid") % 1000 / 1000).alias("churn_prob"))
+        done = exports.export_bi_tables(spark, sf001, predictions, dest=scratch)
+        frames = exports.bi_tables(spark, sf001, predictions)
+        assert set(frames) == {"bi_orders_daily", "seller_pareto", "geo_state", "law3_scores", "customer_profile"}
+    report = {r["table_name"]: r["rows"] for r in done.collect()}
+    assert set(report) == set(frames)
     for name, (df, order) in frames.items():
         back = _csv_rows_in_file_order(spark, os.path.join(scratch, name), df.schema)
         want = [tuple(r) for r in df.orderBy(*order).collect()]
@@ -68,7 +79,15 @@ def test_scores_follow_the_coefficients(spark, sf01):
 def test_current_customers_use_snapshot_scaling(spark, sf01):
     current = PM.score_current_customers(spark, sf01)
     assert current.count() == spark.read.parquet(f"{sf01}/features_orders.parquet").select("cust_uid").distinct().count()
-    assert current.filter(F.isnan("churn_prob") | (F.col("churn_prob") < 0) | (F.col("churn_prob") > 1)).count() == 0
+    model, matrix = PM.snapshot_model(spark, sf01)
+    past = matrix.select(*FEATURES).toPandas().to_numpy(float)
+    now = features.churn_features(staged_orders(spark, sf01)).select("cust_uid", *FEATURES).toPandas().set_index("cust_uid")
+    spread = past.std(axis=0)
+    z = (np.nan_to_num(now[FEATURES].to_numpy(float)) - past.mean(axis=0)) / np.where(spread > 0, spread, 1)
+    coef = {r["term"]: r["coef"] for r in model.coefficients(spark).collect()}
+    logits = z @ np.array([coef[c] for c in FEATURES]) + coef["intercept"]
+    want = dict(zip(now.index, 1 / (1 + np.exp(-logits))))
+    assert {r["cust_uid"]: r["churn_prob"] for r in current.collect()} == pytest.approx(want, abs=1e-9)
 
 
 def test_split_sizes_match_hold_out(spark, sf01):

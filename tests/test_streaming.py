@@ -67,6 +67,18 @@ def test_stream_equals_batch(spark, scratch, feed, job, batch):
     assert _rows(again, want.columns) == _rows(want, want.columns)
 
 
+def test_rolling_value_stores_only_changed_days(spark, scratch, feed):
+    src, parts, release, _ = feed
+    ck, out = os.path.join(scratch, "ck"), os.path.join(scratch, "out")
+    for df, name in parts:
+        seen = spark.read.parquet(out).agg(F.max("batch")).first()[0] if os.path.exists(out) else -1
+        release(df, name)
+        S.run_rolling_clv(spark, src, ck, out)
+        stored = spark.read.parquet(out).where(F.col("batch") > seen).select("cust_uid", "as_of_date")
+        changed = df.select("cust_uid", F.to_date("order_purchase_timestamp").alias("as_of_date")).distinct()
+        assert _rows(stored, stored.columns) == _rows(changed, stored.columns)
+
+
 def test_rows_that_differ_in_microseconds_are_both_kept(spark, sf001, scratch):
     one = spark.read.parquet(f"{sf001}/features_orders.parquet").where("order_purchase_timestamp IS NOT NULL").limit(1)
     at = one.first()["order_purchase_timestamp"].replace(microsecond=0)
