@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retentio.operators import quality as q
 from retentio.session import warehouse_dir
+from retentio.sources.marts import refresh_mart
 from retentio.sources.tables import read_order_items, read_orders, read_table
 
 
@@ -17,9 +18,8 @@ def dedupe_order_extract(spark: SparkSession, tables_dir: str, warehouse: str |
     """
     home = warehouse or warehouse_dir(spark, tables_dir)
     merged, superseded = q.dedupe_orders(read_orders(spark, tables_dir))
-    merged.write.mode("overwrite").parquet(f"{home}/orders_merged")
-    superseded.write.mode("overwrite").parquet(f"{home}/orders_quarantine")
-    return spark.read.parquet(f"{home}/orders_merged")
+    refresh_mart(superseded, f"{home}/orders_quarantine")
+    return refresh_mart(merged, f"{home}/orders_merged")
 
 
 _COLS = (

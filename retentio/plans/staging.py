@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from retentio.operators import staging as st
 from retentio.sources import inference
 from retentio.session import warehouse_dir
+from retentio.sources.marts import refresh_mart
 from retentio.sources.tables import read_table
 
 
@@ -101,9 +102,8 @@ def build_staging_layer(spark: SparkSession, tables_dir: str, warehouse: str | N
     home = warehouse or warehouse_dir(spark, tables_dir)
     rows = []
     for name, (raw, op) in STAGED_TABLES.items():
-        dest = f"{home}/staging/{name}"
-        op(read_table(spark, tables_dir, raw)).write.mode("overwrite").parquet(dest)
-        rows.append((name, spark.read.parquet(dest).count()))
+        stored = refresh_mart(op(read_table(spark, tables_dir, raw)), f"{home}/staging/{name}")
+        rows.append((name, stored.count()))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

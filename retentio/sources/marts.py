@@ -69,19 +69,20 @@ def refresh_mart(
     """Replace the mart at ``dest`` with ``df`` and return a reader of the stored rows.
 
     The key is checked before anything is written, so a bad refresh leaves the
-    previous contents in place, as does a write that fails. ``df`` is persisted
-    for the check and the write so that it is computed once. Read the mart with
-    ``read_mart``.
+    previous contents in place, as does a write that fails. With a key,
+    ``df`` is persisted so that the check and the write compute it once. Read the
+    mart with ``read_mart``.
     """
     spark = df.sparkSession
-    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = df.persist(StorageLevel.MEMORY_AND_DISK) if key else df
     try:
         if key:
             check_key(stored, key, name, allow_null_key)
         _, path = _slots(spark, dest)[0]
         stored.write.mode("overwrite").parquet(path)
     finally:
-        stored.unpersist()
+        if key:
+            stored.unpersist()
     return spark.read.parquet(path)
 
 
