@@ -260,7 +260,8 @@ def near_duplicates(
         usable.select("doc_id", "n_shingles", "set_hash").join(equal, ["n_shingles", "set_hash"]).select("doc_id", "first").distinct()
     )
     firsts = usable.join(members.where("doc_id = first").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "set_hash"])
-    signatures = firsts.select("doc_id", "signature")
+    # Several joins below read the signatures, so their own joins run once.
+    signatures = cut_lineage(firsts.select("doc_id", "signature"))
 
     width = 4 * band
     buckets = signatures.select(
