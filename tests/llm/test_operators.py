@@ -191,3 +191,11 @@ def test_weak_credentials_need_a_partner(spark):
     found = credentials.find_credentials(spark.createDataFrame(rows, "doc_id long, text string"))
     got = {r["doc_id"]: [(credentials.KINDS[s["kind"]], s["start"]) for s in r["spans"]] for r in found.collect()}
     assert got == {1: [("access", 2), ("key", 27)], 2: [], 3: [("access", 0)], 4: [], 5: [("assign", 16)]}
+
+
+def test_key_right_after_an_equals_sign_is_linked():
+    # Made-up credentials, written as in an env file.
+    key, access = "abcdEFGH0123" * 3 + "wXy9", "AKIA" + "Q7" * 8
+    text = f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={key}\n"
+    assert [(credentials.KINDS[s["kind"]], text[s["start"] : s["end"]]) for s in credentials.scan(text)] == [("access", access), ("key", key)]
+    assert [s["kind"] for s in credentials.scan(f"{access} {key}=")] == [1]
