@@ -39,11 +39,12 @@ _HEX_BYTE[list(b"0123456789abcdef")] = True
 
 
 def _long_hex(texts: pa.Array) -> np.ndarray:
-    """Which texts hold 24 hexadecimal digits side by side."""
+    """Which texts may hold 24 hexadecimal digits side by side; none that does is missed."""
     data, offsets = text_bytes(texts)
     other = np.flatnonzero(~_HEX_BYTE[data])
     edges = np.unique(np.concatenate([[-1], other, offsets[1:-1] - 0.5, [len(data)]]))
-    long = edges[:-1][np.diff(edges) > 24]
+    # Two borders of texts are as far apart as the digits between them; some runs of 23 pass too.
+    long = edges[:-1][np.diff(edges) >= 24]
     found = np.zeros(len(texts), bool)
     found[np.searchsorted(offsets, np.floor(long + 1), side="right")[long + 1 < len(data)] - 1] = True
     return found

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from retentio.llm import archives, chat_trees, credentials, decontaminate, mixing, near_duplicates
@@ -199,3 +200,11 @@ def test_key_right_after_an_equals_sign_is_linked():
     text = f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={key}\n"
     assert [(credentials.KINDS[s["kind"]], text[s["start"] : s["end"]]) for s in credentials.scan(text)] == [("access", access), ("key", key)]
     assert [s["kind"] for s in credentials.scan(f"{access} {key}=")] == [1]
+
+
+def test_text_of_24_hex_digits_is_found_between_others():
+    # Made-up token.
+    token = "0123456789abcdef01234567"
+    for texts in (["a b", token, "c d"], [token, token, token], ["", token, None, token[1:], "x"]):
+        got = credentials.find_parts(pa.array(texts)).to_pylist()
+        assert got == [[{"start": 0, "kind": 2, "end": 24}] if t == token else [] for t in texts]
