@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.llm.columns import set_aside
-from retentio.llm.decontaminate import find_passages
+from retentio.llm.decontaminate import find_passages, words_of
 from retentio.llm.mixing import draw_mix, mix_sources
 from retentio.llm.near_duplicates import near_duplicates
 from retentio.llm.quality_list import learn_rules, text_counts, too_short_or_repetitive, verdict
 from retentio.llm.ring_shards import ring_shards
 from retentio.session import scratch_dir
 
+#: So many words in a row tell a benchmark item; clean texts share shorter runs by chance.
+PASSAGE_WORDS = 10
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fixed limits or the learned rules reject."""
@@ -35,9 +38,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold ten words in a row of a benchmark item."""
+    """Drop documents that hold ``PASSAGE_WORDS`` words in a row of a benchmark item.
+
+    Shorter items, such as a single word, drop nothing.
+    """
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    found = find_passages(docs, benchmark).where(F.size("passages") > 0)
+    long = benchmark.where(F.size(words_of(F.col("text"))) >= PASSAGE_WORDS)
+    found = find_passages(docs, long, PASSAGE_WORDS).where(F.size("passages") > 0)
     gone = found.select(F.col("doc_id").alias("gone_id"), F.xxhash64("text").alias("gone_hash")).distinct()
     aside, back = set_aside(docs)
     same = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("hash") == F.col("gone_hash"))

@@ -90,6 +90,14 @@ def test_pipeline_of_odd_rows(spark, tables):
     assert kept == set()
 
 
+def test_short_benchmark_items_drop_no_documents(spark, scratch):
+    items = [(1, "word3"), (2, "word1 word2"), (3, " ".join(f"word{i}" for i in range(9))), (4, " ".join(f"leak{i}" for i in range(10)))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean, leaked = " ".join(f"word{i}" for i in range(60)), "so " + " ".join(f"leak{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, clean), (2, leaked), (3, "word3")], "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.drop_contaminated(spark, docs, scratch).collect()} == {1, 3}
+
+
 def test_odd_conversations(spark):
     # Made-up turns: equal and null turn numbers, null roles, texts and conversation.
     rows = [(1, 0, "user", None), (1, 0, "user", None), (1, None, None, "x"), (None, 1, "assistant", "y"), (2, 5, "assistant", "")]
