@@ -16,7 +16,7 @@ from retentio.llm.mixing import draw_mix, mix_sources
 from retentio.llm.near_duplicates import near_duplicates
 from retentio.llm.quality_list import learn_rules, text_counts, too_short_or_repetitive, verdict
 from retentio.llm.ring_shards import ring_shards
-from retentio.session import scratch_dir
+from retentio.session import cut_lineage, scratch_dir
 
 #: So many words in a row tell a benchmark item; clean texts share shorter runs by chance.
 PASSAGE_WORDS = 10
@@ -31,10 +31,34 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return judged.where(~too_short_or_repetitive(counts) & verdict(rules, counts)).select(*back)
 
 
+def number_documents(docs: DataFrame) -> DataFrame:
+    """One row of each doc_id and text: the columns of ``docs``, set aside, and a
+    unique number in the order of doc_id, null last."""
+    aside, _ = set_aside(docs)
+    doc_id = F.col("doc_id").cast("long")
+    if docs.groupBy(doc_id.alias("id")).count().where("count > 1 OR id IS NULL").isEmpty():
+        return docs.select(*aside, doc_id.alias("number"))  # the ids will do
+    key = F.struct(doc_id.isNull().alias("none"), F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64("text").alias("hash"))
+    numbers = cut_lineage(
+        docs.select(key.alias("of")).distinct().orderBy("of").withColumn("number", F.monotonically_increasing_id())
+    )
+    rows = docs.select(*aside, key.alias("key")).dropDuplicates(["key"])
+    folder = f"{scratch_dir(docs.sparkSession, 'numbered')}/rows"
+    rows.join(numbers, F.col("key") == F.col("of")).drop("key", "of").write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each group of near duplicates."""
-    gone = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """Keep the row of smallest id of each group of near duplicates.
+
+    Of rows alike in doc_id and text one stays. Different texts are told apart
+    even if they share an id or have none.
+    """
+    _, back = set_aside(docs)
+    rows = number_documents(docs)
+    found = near_duplicates(rows.select(F.col("number").alias("doc_id"), F.col("own text").alias("text")))
+    gone = found.where(~F.col("kept")).select(F.col("doc_id").alias("gone"))
+    return rows.join(gone, F.col("number") == F.col("gone"), "left_anti").select(*back)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

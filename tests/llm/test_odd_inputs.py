@@ -90,6 +90,18 @@ def test_pipeline_of_odd_rows(spark, tables):
     assert kept == set()
 
 
+def test_near_duplicates_go_by_row(spark):
+    # Made-up texts: repeated rows, copies without an id, and an id that two texts share.
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    rows = [(1, one), (1, one), (2, two), (2, one + " end"), (None, three), (None, three), (None, two), (5, two + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("number", F.lit("own"))
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(map(str, got.collect())) == sorted(
+        map(str, spark.createDataFrame([(1, one, "own"), (2, two, "own"), (None, three, "own")], docs.schema).collect())
+    )
+
+
 def test_short_benchmark_items_drop_no_documents(spark, scratch):
     items = [(1, "word3"), (2, "word1 word2"), (3, " ".join(f"word{i}" for i in range(9))), (4, " ".join(f"leak{i}" for i in range(10)))]
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
