@@ -36,6 +36,10 @@ FIELDS = {
     ],
 }
 
+#: An extra field of revisits: the bytes of the payload that they leave out. HTTP headers
+#: needn't state them, and are wrong about captures that were cut short.
+PAYLOAD_LENGTH = "X-Payload-Length"
+
 
 class Capture(NamedTuple):
     """``head``: the HTTP header block with its blank line, empty for other protocols."""
@@ -158,6 +162,7 @@ def warc_record(path: str, capture: Capture, first: dict | None) -> bytes:
             ("WARC-Refers-To", first["id"]),
             ("WARC-Refers-To-Target-URI", first["url"]),
             ("WARC-Refers-To-Date", first["date"]),
+            (PAYLOAD_LENGTH, str(len(capture.payload))),
         ]
     if not capture.whole:
         fields.append(("WARC-Truncated", "unspecified"))
@@ -237,7 +242,7 @@ def _parse(payloads: bool):
                         head, payload = block[: end.end()], block[end.end() :]
                     headers = dict(_headers(head))
                     revisit = fields["warc-type"] == "revisit"
-                    size = headers.get("content-length", "") if revisit else str(len(payload))
+                    size = fields.get(PAYLOAD_LENGTH.lower(), "") if revisit else str(len(payload))
                     row = {
                         "record_id": fields["warc-record-id"],
                         "record_type": fields["warc-type"],
@@ -256,8 +261,8 @@ def _parse(payloads: bool):
 
 def read_archives(spark: SparkSession, warc_dir: str, payloads: bool = True) -> DataFrame:
     """The records of a folder of WARC files: record_id, record_type, date, url,
-    refers_to, payload_digest and payload_bytes (of the full payload; for a revisit
-    as its headers state them), http_headers (lower-case names) and payload
+    refers_to, payload_digest and payload_bytes (of the full payload; null for
+    revisits that ``convert_archives`` didn't write), http_headers (lower-case names) and payload
     (null for revisits, and without ``payloads``)."""
     schema = (
         "record_id string, record_type string, date string, url string, refers_to string, payload_digest string, "

@@ -46,6 +46,18 @@ def test_archives_round_trip(spark, scratch):
     assert got["2"]["url"] == "http://y/a b" and got["2"]["date"] == "2002-01-01T00:00:00Z"
 
 
+def test_revisits_state_the_measured_payload_length(spark, scratch):
+    # Made up for the test: equal payloads without a length, with a wrong one, and without HTTP.
+    one = b"filedesc://a.arc 0.0.0.0 20010203 text/plain 7\n1 0 me\n\n"
+    heads = (b"HTTP/1.1 200 OK\r\n\r\n", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n", b"HTTP/1.1 200 OK\r\nContent-Length: 99\r\n\r\n", b"")
+    for i, head in enumerate(heads):
+        one += b"http://x/%d 1.2.3.4 2001020304050%d text/html %d\n" % (i, i, len(head) + 4) + head + b"same\n"
+    spark.createDataFrame([(one[:-1].decode(),)], "value string").coalesce(1).write.text(f"{scratch}/arc")
+    archives.convert_archives(spark, f"{scratch}/arc", f"{scratch}/warc")
+    got = archives.read_archives(spark, f"{scratch}/warc").orderBy("url").collect()
+    assert [(r["record_type"], r["payload_bytes"]) for r in got] == [("response", 4)] + [("revisit", 4)] * 3
+
+
 def test_near_duplicates_match_brute_force(corpus):
     rows = corpus.collect()
     sets = {}
