@@ -14,12 +14,15 @@ from .archives import convert_archives, read_archives
 from .chat_trees import format_trees, read_loss_texts, read_turns
 from .credentials import KINDS, find_credentials
 from .decontaminate import find_passages
+from .filter_audit import filter_orders, judge
 from .mixing import mix_sources
 from .near_duplicates import near_duplicates
+from .ngram_join import join_similar
 from .quality_list import learn_rules, text_counts, too_short_or_repetitive, verdict
 from .repeated_passages import remove_repeats
 from .ring_shards import ring_shards
 from .toxicity import toxicity, train
+from .whitening import fit_whitening, whiten
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -152,6 +155,44 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(_read(spark, tables_dir, "documents"), size=2)
 
 
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language, in all 120 orders of applying them."""
+    judged = judge(_read(spark, tables_dir, "documents"))
+    labels = (
+        _read(spark, tables_dir, "labels")
+        .where("doc_id IS NOT NULL")
+        .groupBy(F.col("doc_id").alias("of_doc"))
+        .agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    )
+    marked = judged.join(labels, F.col("doc_id") == F.col("of_doc"), "left")
+    counts = filter_orders(marked, "ABCDE", {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+    return counts.select("part", F.array_join("order", "").alias("filter_order"), "step", *counts.columns[3:])
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding on the eight leading components of all, scaled to variance 1."""
+    vectors = _read(spark, tables_dir, "embeddings")
+    model = fit_whitening(vectors)
+    shares = F.array(*[F.lit(float(share)) for share in model.explained]).cast("array<double>")
+    found = vectors.select("vec_id", whiten(model, F.col("embedding")).alias("w")).where("w IS NOT NULL")
+    return found.select(
+        "vec_id", F.col("w.deviation").try_cast("long").alias("deviation"), F.posexplode("w.whitened").alias("at", "whitened")
+    ).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        shares[F.col("at")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of documents that share 80 percent of their five-word n-grams with one another."""
+    return join_similar(_read(spark, tables_dir, "documents"))
+
+
 def convert_page_archives(spark: SparkSession, arc_dir: str) -> DataFrame:
     """Convert ARC files of pages to WARC and read them back: what became of each page.
 
