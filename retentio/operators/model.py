@@ -14,12 +14,12 @@ from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentio.functions.columns import finite_or_zero
 from retentio.operators.features import FEATURES
-from retentio.operators.ranking import attach_positions, value_stats
+from retentio.operators.ranking import value_stats
 from retentio.session import cut_lineage
 
 
@@ -47,6 +47,32 @@ def class_quotas(counts: dict[int, int], test_size: float) -> dict[int, int]:
     return quota
 
 
+#: Leading bits of a hash that name its range. The range that holds a class's boundary
+#: has about one row in 65,536 of the class.
+RANGE_BITS = 16
+
+
+def _test_boundaries(hashed: DataFrame, quota: dict[int, int]) -> dict[int, tuple[int, object]]:
+    """The hash and key of the last test row of each class that has test rows.
+
+    ``hashed`` has label, hash and key. Rows are counted by range of hashes; only
+    those of the range in which a class reaches its quota are put in order."""
+    place = F.shiftright("hash", 64 - RANGE_BITS)
+    counts = hashed.groupBy("label", place.alias("place")).count()
+    upto = F.sum("count").over(Window.partitionBy("label").orderBy("place"))
+    wanted = F.lit(None)
+    for c, k in quota.items():
+        wanted = F.when(F.col("label") == c, F.lit(k)).otherwise(wanted)
+    # At most 65,536 rows a class are summed up, and one of each is collected.
+    reached = counts.select("label", "place", (upto - F.col("count")).alias("before"), upto.alias("upto"))
+    found = {}
+    for row in reached.where((F.col("before") < wanted) & (F.col("upto") >= wanted)).collect():
+        within = hashed.where((F.col("label") == row["label"]) & (place == row["place"]))
+        last = within.orderBy("hash", "key").offset(quota[row["label"]] - row["before"] - 1).first()
+        found[row["label"]] = (last["hash"], last["key"])
+    return found
+
+
 def stratified_split(
     df: DataFrame, label: str, test_size: float = 0.3, seed: int = 42, key: str = "cust_uid"
 ) -> DataFrame:
@@ -55,21 +81,18 @@ def stratified_split(
     Rows of each class are ordered by a seeded 64-bit hash of the key (then
     the key), and the first quota rows of each class form the test set. The
     order depends only on seed and key, so the split is the same however the
-    data is partitioned.
+    data is partitioned. ``key`` must be unique and ``df`` stored: it is read
+    for the counts and for the boundary of each class, but its rows never move.
     """
     counts = {int(r[0]): int(r[1]) for r in df.groupBy(label).count().collect()}
-    quota = class_quotas(counts, test_size)
-    ranked = attach_positions(
-        df.withColumn("__h", F.xxhash64(F.lit(seed), F.col(key))),
-        [F.col("__h").asc(), F.col(key).asc()],
-        partition_by=[label],
-        prefix="__sp_",
-    )
-    q = F.lit(None).cast("long")
-    for c, k in quota.items():
-        q = F.when(F.col(label) == c, F.lit(k)).otherwise(q)
-    split = F.when(F.col("__sp_pos") < q, F.lit("test")).otherwise(F.lit("train"))
-    return ranked.withColumn("split", split).drop("__h", "__sp_pos", "__sp_n")
+    quota = {c: k for c, k in class_quotas(counts, test_size).items() if k}
+    mark = F.xxhash64(F.lit(seed), F.col(key))
+    hashed = df.select(F.col(label).alias("label"), mark.alias("hash"), F.col(key).alias("key"))
+    test = F.lit(False)
+    for c, (last, last_key) in _test_boundaries(hashed, quota).items():
+        first = (mark < last) | ((mark == last) & (F.col(key) <= F.lit(last_key)))
+        test = F.when(F.col(label) == c, first).otherwise(test)
+    return df.withColumn("split", F.when(test, "test").otherwise("train"))
 
 
 @dataclass
@@ -329,7 +352,7 @@ def train_churn(
     max_iter: int = 1000,
 ) -> TrainingResult:
     """Clean, split, scale, fit on the training part and score the held-out part only."""
-    prepared = prepare_features(table, label)
+    prepared = cut_lineage(prepare_features(table, label))
     split = stratified_split(prepared, "label", test_size, seed)
     train = split.filter(F.col("split") == "train").drop("split")
     test = split.filter(F.col("split") == "test").drop("split")

@@ -94,3 +94,14 @@ def test_monte_carlo_within_bounds(spark, sf01):
         assert abs(m["delta_profit_ci_lo"] - (E - 1.96 * s)) <= 0.5 * s
         assert abs(m["delta_profit_ci_hi"] - (E + 1.96 * s)) <= 0.5 * s
         assert again[(t, d)]["delta_profit_mc_mean"] == pytest.approx(m["delta_profit_mc_mean"], rel=1e-12)
+
+
+def test_split_takes_the_first_hashes_of_each_class(spark):
+    rows = spark.range(5000).select(F.col("id").cast("string").alias("cust_uid"), (F.col("id") % 7 == 0).cast("int").alias("y"))
+    hashed = [tuple(r) for r in rows.select("y", F.xxhash64(F.lit(42), "cust_uid"), "cust_uid").collect()]
+    quota = M.class_quotas({c: sum(h[0] == c for h in hashed) for c in (0, 1)}, 0.3)
+    want = {h[2] for c in (0, 1) for h in sorted(h for h in hashed if h[0] == c)[: quota[c]]}
+    split = M.stratified_split(rows, "y")
+    assert {r["cust_uid"] for r in split.where("split = 'test'").collect()} == want
+    assert "Exchange" not in split._jdf.queryExecution().toString()
+    assert M.stratified_split(rows.limit(0), "y").count() == 0
