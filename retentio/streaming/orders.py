@@ -137,11 +137,11 @@ def run_order_ingest_dedup(
         )
         if _exists(spark, dest):
             stored = spark.read.parquet(dest)
-            days = fresh.select("order_date").distinct()
-            seen = stored.join(F.broadcast(days), "order_date", "left_semi").select(
-                "order_date", _row_key(stored).alias("_key")
-            )
-            fresh = fresh.join(seen, ["order_date", "_key"], "left_anti")
+            # Orders without a purchase time have a NULL date, which must match too.
+            days = fresh.select(F.col("order_date").alias("_day")).distinct()
+            same_day = F.col("order_date").eqNullSafe(F.col("_day"))
+            seen = stored.join(F.broadcast(days), same_day, "left_semi").select(_row_key(stored).alias("_key"))
+            fresh = fresh.join(seen, "_key", "left_anti")
         fresh = cut_lineage(fresh.drop("_key"))
         fresh.write.mode("append").partitionBy("order_date").parquet(dest)
 

@@ -87,3 +87,12 @@ def test_rows_that_differ_in_microseconds_are_both_kept(spark, sf001, scratch):
         one.withColumn("order_purchase_timestamp", stamp).write.mode("append").parquet(f"{scratch}/in")
         got = S.run_order_ingest_dedup(spark, f"{scratch}/in", f"{scratch}/ck", f"{scratch}/out")
     assert got.count() == 2
+
+
+def test_orders_without_a_purchase_time_are_stored_once(spark, sf001, scratch):
+    orders = spark.read.parquet(f"{sf001}/features_orders.parquet").orderBy("order_id").limit(2)
+    timeless = orders.withColumn("order_purchase_timestamp", F.lit(None).cast("timestamp_ntz"))
+    for _ in range(2):
+        timeless.union(orders).write.mode("append").parquet(f"{scratch}/in")
+        got = S.run_order_ingest_dedup(spark, f"{scratch}/in", f"{scratch}/ck", f"{scratch}/out")
+    assert got.count() == 4
