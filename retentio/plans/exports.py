@@ -10,18 +10,20 @@ from retentio.operators import features as feat
 from retentio.operators import rfm as rfm_ops
 from retentio.plans.customers import churn_snapshot_frame, staged_orders
 from retentio.session import warehouse_dir
-from retentio.sources.marts import read_mart, write_sorted_csv
+from retentio.sources.marts import publish_version, read_mart, spare_version, write_sorted_csv
 from retentio.sources.tables import read_order_items, read_orders
 
 
 def export_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, list]], dest: str) -> DataFrame:
-    """Write each ``name -> (df, sort columns)`` as a sorted CSV folder under ``dest``.
+    """Write each ``name -> (df, sort columns)`` as a sorted CSV folder of one export.
 
-    Returns one row per export with the rows written.
+    The export is published once all its tables are written: until then, and if
+    it fails, the last one stays readable. ``current_version`` names its folder.
+    Returns one row per table with the rows written.
     """
-    rows = []
-    for name, (df, order) in tables.items():
-        rows.append((name, int(write_sorted_csv(df, f"{dest}/{name}", order))))
+    path = spare_version(spark, dest)
+    rows = [(name, int(write_sorted_csv(df, f"{path}/{name}", order))) for name, (df, order) in tables.items()]
+    publish_version(spark, dest, path)
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 

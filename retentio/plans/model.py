@@ -76,19 +76,27 @@ def score_current_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.predict_churn(model, matrix, label=None)
 
 
-def train_recency_churn(spark: SparkSession, tables_dir: str) -> M.TrainingResult:
-    """Model on all-history features with the recency-threshold label.
+def train_recency_churn(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> M.TrainingResult:
+    """Model on all-history features with the recency-threshold label; stores the held-out predictions.
 
     The label is a threshold on an input feature, so its metrics look near
-    perfect and mean little.
+    perfect and mean little. Its predictions have a table of their own: offers
+    and profiles go by those of the snapshot model.
     """
+    home = warehouse or warehouse_dir(spark, tables_dir)
     features = cut_lineage(feat.churn_features(staged_orders(spark, tables_dir)))
     labelled = features.withColumn("churn", (F.col("recency_days") >= 90).cast("int"))
-    return M.train_churn(labelled, "churn")
+    return _stored_predictions(M.train_churn(labelled, "churn"), home, "churn_predictions_recency")
+
+
+def _stored_predictions(result: M.TrainingResult, home: str, name: str) -> M.TrainingResult:
+    stored = refresh_mart(result.predictions, f"{home}/{name}", ["cust_uid"], name)
+    result.predictions = stored.orderBy(F.col("churn_prob").desc(), "cust_uid")
+    return result
 
 
 def train_recency_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out predictions of the recency model, riskiest first."""
+    """Held-out predictions of the recency model, riskiest first (stored as a table)."""
     return train_recency_churn(spark, tables_dir).predictions
 
 
@@ -96,10 +104,7 @@ def train_snapshot_churn(spark: SparkSession, tables_dir: str, warehouse: str |
     """Leak-free model on the snapshot; stores the held-out predictions table."""
     home = warehouse or warehouse_dir(spark, tables_dir)
     snap = cut_lineage(churn_snapshot_frame(spark, tables_dir))
-    result = M.train_churn(snap, "churn_90d")
-    stored = refresh_mart(result.predictions, f"{home}/churn_predictions", ["cust_uid"], "churn_predictions")
-    result.predictions = stored.orderBy(F.col("churn_prob").desc(), "cust_uid")
-    return result
+    return _stored_predictions(M.train_churn(snap, "churn_90d"), home, "churn_predictions")
 
 
 def train_snapshot_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,22 +8,25 @@ from pyspark.sql import functions as F
 from retentio.operators import offers as P
 from retentio.plans.model import train_snapshot_churn
 from retentio.session import warehouse_dir
-from retentio.sources.marts import write_sorted_csv
+from retentio.sources.marts import publish_version, spare_version, write_sorted_csv
 
 
 def save_policy_table(policies: DataFrame, dest: str, show: int = 5) -> DataFrame:
-    """Write the ranked policy table as headed CSV, print the best ``show`` policies.
+    """Publish the ranked policy table as headed CSV, print the best ``show`` policies.
 
-    Returns a reader of the written table, in rank order.
+    Returns a reader of the written table, in rank order. A write that fails
+    leaves the last table in place; ``current_version`` names its folder.
     """
     order = [
         F.col("delta_profit_expectation").desc(),
         F.col("target_pct").asc(),
         F.col("discount").asc(),
     ]
-    write_sorted_csv(policies, dest, order)
     spark = policies.sparkSession
-    stored = spark.read.schema(policies.schema).option("header", True).csv(dest).orderBy(*order)
+    path = spare_version(spark, dest)
+    write_sorted_csv(policies, path, order)
+    publish_version(spark, dest, path)
+    stored = spark.read.schema(policies.schema).option("header", True).csv(path).orderBy(*order)
     if show:
         stored.show(show, truncate=False)
     return stored

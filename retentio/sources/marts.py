@@ -1,8 +1,9 @@
 """Mart storage: full refresh with a key check, and sorted CSV exports.
 
-A mart's folder holds two slots. A refresh fills the one that readers don't use,
-and its finished write makes it the current one, so a refresh that fails midway
-leaves the last complete mart in place.
+The folder of a mart or an export holds two slots. A refresh fills the one that
+readers don't use and then records it as the current one, so a refresh that fails
+midway leaves the last complete version in place. The record is the name of an
+empty file: it is made in one step, and a copied or restored folder reads the same.
 """
 
 from __future__ import annotations
@@ -42,21 +43,38 @@ def check_key(df: DataFrame, key: Sequence[str], name: str = "mart", allow_null:
         raise MartKeyError(f"{name}: repeated key {key}")
 
 
-def _slots(spark: SparkSession, dest: str) -> list[tuple[int, str]]:
-    """Both slots, the current one last, with the time when their last write finished (0: never)."""
-    found = []
-    for path in (f"{dest}/a", f"{dest}/b"):
-        # Spark removes this marker before it overwrites a folder and writes it last.
-        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-        files = marker.getFileSystem(spark._jsc.hadoopConfiguration())
-        found.append((files.getFileStatus(marker).getModificationTime() if files.exists(marker) else 0, path))
-    return sorted(found)
+def _records(spark: SparkSession, dest: str):
+    """The file system and folder of the records of ``dest``, and their names, oldest first."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{dest}/_versions")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
+    return files, folder, sorted(n for n in names if n[-2:] in ("-a", "-b"))
+
+
+def current_version(spark: SparkSession, dest: str) -> str | None:
+    """The folder of the last published version of ``dest``; None before the first."""
+    names = _records(spark, dest)[2]
+    return f"{dest}/{names[-1][-1]}" if names else None
+
+
+def spare_version(spark: SparkSession, dest: str) -> str:
+    """The folder that the next version of ``dest`` goes to; no reader uses it."""
+    return f"{dest}/b" if current_version(spark, dest) == f"{dest}/a" else f"{dest}/a"
+
+
+def publish_version(spark: SparkSession, dest: str, path: str) -> None:
+    """Make the finished folder ``path``, got from ``spare_version``, the current version."""
+    files, folder, names = _records(spark, dest)
+    number = int(names[-1].split("-")[0]) + 1 if names else 1
+    record = spark._jvm.org.apache.hadoop.fs.Path(folder, f"{number:012d}-{path[-1]}")
+    if not files.createNewFile(record):
+        raise FileExistsError(f"{dest} was refreshed by another run at the same time")
 
 
 def read_mart(spark: SparkSession, dest: str) -> DataFrame | None:
     """The rows of the last complete refresh of the mart at ``dest``; None before the first."""
-    finished, path = _slots(spark, dest)[-1]
-    return spark.read.parquet(path) if finished else None
+    path = current_version(spark, dest)
+    return spark.read.parquet(path) if path else None
 
 
 def refresh_mart(
@@ -78,8 +96,9 @@ def refresh_mart(
     try:
         if key:
             check_key(stored, key, name, allow_null_key)
-        _, path = _slots(spark, dest)[0]
+        path = spare_version(spark, dest)
         stored.write.mode("overwrite").parquet(path)
+        publish_version(spark, dest, path)
     finally:
         if key:
             stored.unpersist()

@@ -1,6 +1,7 @@
 """Type profiling, typed CSV scans, folder ingest, mart refresh and exports."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,6 +126,20 @@ def test_failed_refresh_keeps_the_last_mart(spark, scratch):
         assert sorted(r["v"] for r in read_mart(spark, dest).collect()) == list(range(1, last + 1))
 
 
+def test_copied_mart_reads_the_same(spark, scratch):
+    dest, copy = os.path.join(scratch, "mart"), os.path.join(scratch, "copy")
+    for v in (1, 2):
+        refresh_mart(spark.createDataFrame([(v,)], "v int"), dest)
+    shutil.copytree(dest, copy)
+    # The older version looks the newest, as after a restore in another order.
+    for folder, _, files in os.walk(os.path.join(copy, "a")):
+        for name in files:
+            os.utime(os.path.join(folder, name), (4e9, 4e9))
+    assert read_mart(spark, copy).first()["v"] == 2
+    refresh_mart(spark.createDataFrame([(3,)], "v int"), copy)
+    assert read_mart(spark, copy).first()["v"] == 3 and read_mart(spark, dest).first()["v"] == 2
+
+
 def test_sorted_csv_reads_back_in_order(spark, scratch):
     dest = os.path.join(scratch, "sorted")
     df = spark.range(0, 500).select(((F.col("id") * 7919) % 500).alias("x"), F.lit(None).cast("string").alias("s"))

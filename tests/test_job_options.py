@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retentio.operators.offers import offer_profit_interval
 from retentio.plans import customers, exports, model, offers
-from retentio.sources.marts import read_mart
+from retentio.sources.marts import current_version, read_mart
 
 
 def test_pinned_date_moves_the_marts(spark, sf001, scratch):
@@ -60,7 +60,7 @@ def test_plan_holds_every_policy_with_its_cohort(spark, sf01, scratch):
 def test_profile_export_uses_stored_predictions(spark, sf001, scratch):
     def exported():
         exports.export_bi_tables(spark, sf001, warehouse=scratch)
-        table = spark.read.option("header", True).csv(f"{scratch}/exports/bi/customer_profile")
+        table = spark.read.option("header", True).csv(f"{current_version(spark, f'{scratch}/exports/bi')}/customer_profile")
         return {r["cust_uid"]: float(r["churn_prob"]) for r in table.where("churn_prob IS NOT NULL").collect()}
 
     assert exported() == {}
@@ -68,6 +68,13 @@ def test_profile_export_uses_stored_predictions(spark, sf001, scratch):
     assert stored and exported() == pytest.approx(stored)
 
 
+def test_recency_predictions_are_stored_apart(spark, sf001, scratch):
+    snapshot = {tuple(r) for r in model.train_snapshot_churn(spark, sf001, scratch).predictions.collect()}
+    recency = {tuple(r) for r in model.train_recency_churn(spark, sf001, scratch).predictions.collect()}
+    assert {tuple(r) for r in read_mart(spark, f"{scratch}/churn_predictions_recency").collect()} == recency
+    assert {tuple(r) for r in read_mart(spark, f"{scratch}/churn_predictions").collect()} == snapshot != recency
+
+
 def test_replicates_run_in_many_tasks(spark):
     # Made-up customers, all in one partition.
     rows = spark.range(0, 4000, 1, 1).select(

@@ -14,6 +14,7 @@ from retentio.operators.features import FEATURES
 from retentio.plans import exports
 from retentio.plans import model as PM
 from retentio.plans.customers import staged_orders
+from retentio.sources.marts import current_version
 from retentio.sources.tables import read_orders
 
 
@@ -40,12 +41,22 @@ def test_exports_round_trip(spark, sf001, scratch, kind):
     report = {r["table_name"]: r["rows"] for r in done.collect()}
     assert set(report) == set(frames)
     for name, (df, order) in frames.items():
-        back = _csv_rows_in_file_order(spark, os.path.join(scratch, name), df.schema)
+        back = _csv_rows_in_file_order(spark, os.path.join(current_version(spark, scratch), name), df.schema)
         want = [tuple(r) for r in df.orderBy(*order).collect()]
         assert report[name] == len(want)
         assert back == want, name
 
 
+def test_failed_export_keeps_the_last_one(spark, scratch):
+    fine, broken = spark.range(3), spark.range(3).select(F.raise_error(F.lit("broken")).cast("long").alias("id"))
+    exports.export_tables(spark, {"a": (fine, ["id"]), "b": (fine, ["id"])}, scratch)
+    for _ in range(2):
+        with pytest.raises(Exception, match="broken"):
+            exports.export_tables(spark, {"a": (fine.limit(1), ["id"]), "b": (broken, ["id"])}, scratch)
+        last = current_version(spark, scratch)
+        assert [spark.read.option("header", True).csv(f"{last}/{name}").count() for name in "ab"] == [3, 3]
+
+
 def test_dedupe_quarantine_accounts_for_every_version(spark, odd):
     orders = read_orders(spark, odd)
     merged, superseded = Q.dedupe_orders(orders)
