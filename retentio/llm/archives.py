@@ -8,6 +8,8 @@ holds, so a second run gives the same records. Of captures with equal payloads,
 one is stored in full and the others become revisits of it.
 
 Files are read and written by Spark itself, so any store that it knows will do.
+Records travel one by one: only the table of revisits is joined with them, by file
+and place, so tasks after the first are as even as the records are.
 """
 
 from __future__ import annotations
@@ -41,6 +43,26 @@ FIELDS = {
 PAYLOAD_LENGTH = "X-Payload-Length"
 
 
+#: Bytes of records that tasks hand on at once; a longer record goes alone.
+BATCH_BYTES = 4 << 20
+
+#: Options of Spark's text writer. Level 4 saves half the time of the usual 6 for a few percent more bytes.
+GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+
+
+def in_batches(rows: Iterator[tuple[int, dict]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Record batches of about BATCH_BYTES from (bytes, row) pairs."""
+    held, size = [], 0
+    for more, row in rows:
+        held.append(row)
+        size += more + 256
+        if size >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+
 class Capture(NamedTuple):
     """``head``: the HTTP header block with its blank line, empty for other protocols."""
 
@@ -58,33 +80,41 @@ def _opened(content: bytes) -> BinaryIO:
     return io.BufferedReader(gzip.open(io.BytesIO(content))) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
 
 
+def _declared(line: bytes) -> int | None:
+    """The length that ends a header line, or None if there is none."""
+    last = line.split()[-1]
+    return int(last) if last.isdigit() and len(last) < 19 else None
+
+
 def read_captures(content: bytes) -> Iterator[Capture]:
     """The records of an ARC file, plain or gzipped, without its version block.
 
-    A record that the file cuts short has ``whole`` false.
+    A record that the file cuts short has ``whole`` false. A header line that lacks
+    fields or a length is damaged; what follows is skipped up to the next header line.
     """
     stream, names, number = _opened(content), FIELDS["1"], 0
     while line := stream.readline():
         if not line.strip():
             continue
-        # Only the URL may hold spaces.
-        values = line.decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", len(names) - 1)
+        size = _declared(line)
         if line.startswith(b"filedesc:"):
-            block = stream.read(int(line.split()[-1])).decode("utf-8", "replace").splitlines()
+            block = stream.read(size or 0).decode("utf-8", "replace").splitlines()
             version = block[0].split()[0] if block and block[0].split() else "1"
             names = block[1].split() if len(block) > 1 and block[1].strip() else FIELDS.get(version, FIELDS["1"])
             continue
+        # Only the URL may hold spaces.
+        values = line.decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", len(names) - 1)
         fields = dict(zip((n.lower() for n in names), values))
-        size = int(fields["archive-length"])
+        if size is None or len(values) < len(names) or not re.search(":", fields.get("url", "")):
+            continue
         body = stream.read(size)
         head = b""
         if body.startswith(b"HTTP/") and (end := re.search(rb"\r?\n\r?\n", body)):
             head, payload = body[: end.end()], body[end.end() :]
         else:
             payload = body
-        yield Capture(
-            number, fields["url"], fields["ip-address"], fields["archive-date"], fields["content-type"], head, payload, len(body) == size
-        )
+        about = (fields.get(name, "") for name in ("ip-address", "archive-date", "content-type"))
+        yield Capture(number, fields["url"], *about, head, payload, len(body) == size)
         number += 1
 
 
@@ -110,28 +140,23 @@ def _record_id(path: str, capture: Capture) -> str:
 
 
 def _list_captures(first_by: str | None):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict]]:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                rows = []
                 for c in read_captures(content.as_py()):
                     rank = dict(_headers(c.head)).get(first_by or "", "")
-                    rows.append(
-                        {
-                            "path": path,
-                            "number": c.number,
-                            "rank": int(rank) if re.fullmatch(r"-?[0-9]{1,18}", rank) else None,
-                            "date": iso_date(c.date),
-                            "url": c.url,
-                            "id": _record_id(path, c),
-                            "digest": digest(c.payload),
-                            "size": len(c.payload),
-                        }
-                    )
-                if rows:
-                    yield pa.RecordBatch.from_pylist(rows, _LISTED)
-
-    return run
+                    yield len(c.url), {
+                        "path": path,
+                        "number": c.number,
+                        "rank": int(rank) if re.fullmatch(r"-?[0-9]{1,18}", rank) else None,
+                        "date": iso_date(c.date),
+                        "url": c.url,
+                        "id": _record_id(path, c),
+                        "digest": digest(c.payload),
+                        "size": len(c.payload),
+                    }
+
+    return lambda batches: in_batches(listed(batches), _LISTED)
 
 
 _LISTED = pa.schema(
@@ -141,10 +166,10 @@ _LISTED = pa.schema(
 )
 
 
-def warc_record(path: str, capture: Capture, first: dict | None) -> bytes:
-    """The WARC record of a capture; ``first`` (id, url, date) is the one that it revisits."""
-    block = capture.head + (b"" if first else capture.payload)
-    kind = "revisit" if first else "response" if capture.head else "resource"
+def warc_record(path: str, capture: Capture, revisits: bool = False) -> tuple[bytes, bytes]:
+    """The WARC record of a capture, cut where a revisit names the one that it refers to."""
+    block = capture.head + (b"" if revisits else capture.payload)
+    kind = "revisit" if revisits else "response" if capture.head else "resource"
     fields = [
         ("WARC-Type", kind),
         ("WARC-Record-ID", _record_id(path, capture)),
@@ -156,26 +181,32 @@ def warc_record(path: str, capture: Capture, first: dict | None) -> bytes:
         ("Content-Type", "application/http; msgtype=response" if capture.head else capture.kind),
         ("Content-Length", str(len(block))),
     ]
-    if first:
+    if revisits:
         fields += [
             ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
-            ("WARC-Refers-To", first["id"]),
-            ("WARC-Refers-To-Target-URI", first["url"]),
-            ("WARC-Refers-To-Date", first["date"]),
             (PAYLOAD_LENGTH, str(len(capture.payload))),
         ]
     if not capture.whole:
         fields.append(("WARC-Truncated", "unspecified"))
-    return "".join(["WARC/1.1\r\n", *(f"{k}: {v}\r\n" for k, v in fields), "\r\n"]).encode() + block + b"\r\n\r\n"
+    # Spark's text writer ends each row with the record's last newline.
+    return "".join(["WARC/1.1\r\n", *(f"{k}: {v}\r\n" for k, v in fields)]).encode(), b"\r\n" + block + b"\r\n\r"
+
+
+_CONVERTED = pa.schema([("path", pa.string()), ("number", pa.int32())] + [(n, pa.binary()) for n in ("full", "top", "rest")])
 
 
 def _convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content, revisits in zip(batch["path"].to_pylist(), batch["content"], batch["revisits"].to_pylist()):
-            firsts = {r["number"]: r for r in revisits or []}
-            for c in read_captures(content.as_py()):
-                # Spark's text writer ends each row with the record's last newline.
-                yield pa.RecordBatch.from_pydict({"value": [warc_record(path, c, firsts.get(c.number))[:-1]]})
+    """Each capture's record in full and, in two parts, as a revisit."""
+
+    def converted() -> Iterator[tuple[int, dict]]:
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                for c in read_captures(content.as_py()):
+                    full = b"".join(warc_record(path, c))
+                    top, rest = warc_record(path, c, revisits=True)
+                    yield len(full), {"path": path, "number": c.number, "full": full, "top": top, "rest": rest}
+
+    return in_batches(converted(), _CONVERTED)
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,7 +216,7 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 def convert_archives(
     spark: SparkSession, arc_dir: str, warc_dir: str, first_by: str | None = None, min_revisit_bytes: int = 0
 ) -> None:
-    """Convert a folder of ARC files to a new folder of gzipped WARC files, one for each.
+    """Convert a folder of ARC files to a new folder of gzipped WARC files.
 
     Of captures with equal payloads of at least ``min_revisit_bytes``, the first
     is stored in full: the one with the smallest number in the HTTP header
@@ -205,15 +236,16 @@ def convert_archives(
         listed.where(F.col("size") >= min_revisit_bytes)
         .join(firsts, F.col("digest") == F.col("same"))
         .where(F.col("id") != F.col("first.id"))
-        .groupBy(F.col("path").alias("in_path"))
-        .agg(F.collect_list(F.struct("number", "first.id", "first.url", "first.date")).alias("revisits"))
+        .select("path", "number", "first")
     )
+    refers = [("WARC-Refers-To", "id"), ("WARC-Refers-To-Target-URI", "url"), ("WARC-Refers-To-Date", "date")]
+    named = F.concat(*[F.concat(F.lit(f"{field}: "), F.col(f"first.{of}"), F.lit("\r\n")) for field, of in refers])
+    revisit = F.concat("top", F.encode(named, "UTF-8"), "rest")
     (
-        files.join(revisits, F.col("path") == F.col("in_path"), "left")
-        .select("path", "content", "revisits")
-        .mapInArrow(_convert, "value binary")
-        .select(F.col("value").cast("string"))
-        .write.option("compression", "gzip")
+        files.mapInArrow(_convert, "path string, number int, full binary, top binary, rest binary")
+        .join(revisits, ["path", "number"], "left")
+        .select(F.when(F.col("first").isNull(), F.col("full")).otherwise(revisit).cast("string").alias("value"))
+        .write.options(**GZIP)
         .text(warc_dir)
     )
 
@@ -225,25 +257,24 @@ _RECORD = pa.schema(
 
 
 def _parse(payloads: bool):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict]]:
         for batch in batches:
             for content in batch["content"]:
                 stream = _opened(content.as_py())
                 while line := stream.readline():
                     if not line.startswith(b"WARC/"):
                         continue
-                    top = line
+                    top = [line]
                     while (line := stream.readline()).strip():
-                        top += line
-                    fields = dict(_headers(top))
+                        top.append(line)
+                    fields = dict(_headers(b"".join(top)))
                     block = stream.read(int(fields["content-length"]))
                     head, payload = b"", block
                     if block.startswith(b"HTTP/") and (end := re.search(rb"\r?\n\r?\n", block)):
                         head, payload = block[: end.end()], block[end.end() :]
-                    headers = dict(_headers(head))
                     revisit = fields["warc-type"] == "revisit"
                     size = fields.get(PAYLOAD_LENGTH.lower(), "") if revisit else str(len(payload))
-                    row = {
+                    yield len(payload) if payloads else 0, {
                         "record_id": fields["warc-record-id"],
                         "record_type": fields["warc-type"],
                         "date": fields["warc-date"],
@@ -251,12 +282,11 @@ def _parse(payloads: bool):
                         "refers_to": fields.get("warc-refers-to"),
                         "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") if revisit else digest(payload),
                         "payload_bytes": int(size) if size.isdigit() else None,
-                        "http_headers": list(headers.items()),
+                        "http_headers": list(dict(_headers(head)).items()),
                         "payload": payload if payloads and not revisit else None,
                     }
-                    yield pa.RecordBatch.from_pylist([row], _RECORD)
 
-    return run
+    return lambda batches: in_batches(parsed(batches), _RECORD)
 
 
 def read_archives(spark: SparkSession, warc_dir: str, payloads: bool = True) -> DataFrame:
