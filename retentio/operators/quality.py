@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retentio.functions.columns import MONEY, heavy_bulky_rule
+from retentio.session import cut_lineage
 
 
 def _current_version_key(columns: list[str]):
@@ -110,3 +115,40 @@ def heavy_bulky_flag_audit(products: DataFrame) -> DataFrame:
         derived.alias("derived"),
         (supplied == derived).alias("agrees"),
     )
+
+
+def _impossible(table: DataFrame) -> Column:
+    """A negative amount, a review score outside 1 to 5, or a delivery before the purchase; NULL passes."""
+    bad = [F.col(f.name) < 0 for f in table.schema if isinstance(f.dataType, T.DecimalType)]
+    if "review_score" in table.columns:
+        bad.append(~F.col("review_score").between(1, 5))
+    if "order_delivered_customer_date" in table.columns:
+        bad.append(F.col("order_delivered_customer_date") < F.col("order_purchase_timestamp"))
+    return reduce(or_, [F.coalesce(b, F.lit(False)) for b in bad])
+
+
+def failing_rows(table: DataFrame, key: list[str], parents: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+    """The rows that fail a check: check_name, ``rows`` (how many it stands for) and ``row`` as JSON.
+
+    repeated_row: copies of a row beyond its first. repeated_key: different rows of one
+    key, each once. bad_value: see ``_impossible``. ``parents`` maps further checks to a
+    column and the table of values that it must be in. Equal rows travel as one with
+    their number, so a row repeated millions of times loads no task.
+    """
+    columns = table.columns
+    rows = cut_lineage(table.groupBy(*columns).agg(F.count("*").alias("_copies")))
+    shared = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    same = [rows[c].eqNullSafe(shared[c]) for c in key]
+    found = {
+        "repeated_row": (rows.where("_copies > 1"), F.col("_copies") - 1),
+        "repeated_key": (rows.join(shared, same, "left_semi"), F.lit(1).cast("long")),
+        "bad_value": (rows.where(_impossible(table)), F.col("_copies")),
+    }
+    for name, (column, values) in parents.items():
+        known = values.select(F.col(column).alias("_known"))
+        found[name] = (rows.join(known, F.col(column) == F.col("_known"), "left_anti"), F.col("_copies"))
+    parts = [
+        part.select(F.lit(name).alias("check_name"), weight.alias("rows"), F.to_json(F.struct(*columns)).alias("row"))
+        for name, (part, weight) in found.items()
+    ]
+    return reduce(DataFrame.union, parts)

@@ -9,7 +9,8 @@ from retentio.operators import bi
 from retentio.operators import features as feat
 from retentio.operators import rfm as rfm_ops
 from retentio.plans.customers import churn_snapshot_frame, staged_orders
-from retentio.session import warehouse_dir
+from retentio.plans.model import train_snapshot_churn
+from retentio.session import cut_lineage, warehouse_dir
 from retentio.sources.marts import publish_version, read_mart, spare_version, write_sorted_csv
 from retentio.sources.tables import read_order_items, read_orders
 
@@ -77,6 +78,19 @@ def export_bi_tables(
     return export_tables(spark, bi_tables(spark, tables_dir, predictions), target)
 
 
+def export_scored_profiles(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Train the snapshot model, store its predictions and export the customer profile with them.
+
+    Returns the exported rows.
+    """
+    home = warehouse or warehouse_dir(spark, tables_dir)
+    snapshot = train_snapshot_churn(spark, tables_dir, home).table
+    scored = rfm_ops.score_rfm(rfm_ops.rfm(staged_orders(spark, tables_dir)))
+    profile = cut_lineage(bi.customer_profile(scored, snapshot, read_mart(spark, f"{home}/churn_predictions")))
+    export_tables(spark, {"bi_rfm_customers": (profile, ["cust_uid"])}, f"{home}/exports/profiles")
+    return profile
+
+
 def _count_sql(parts: dict[str, str]) -> str:
     return "\nUNION ALL\n".join(
         f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS rows" for name, sql in parts.items()

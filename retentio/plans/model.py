@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,3 +129,70 @@ def snapshot_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame
         F.lit(auc["n_pos"]).cast("bigint").alias("n_pos"),
         F.lit(auc["n_neg"]).cast("bigint").alias("n_neg"),
     )
+
+
+def compare_churn_models(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Train the recency and the snapshot model and compare their held-out quality side by side.
+
+    Stores each model's full classification report as ``model_reports``.
+    """
+    home = warehouse or warehouse_dir(spark, tables_dir)
+    trained = {"recency": train_recency_churn(spark, tables_dir, home), "snapshot": train_snapshot_churn(spark, tables_dir, home)}
+    reports = [result.report.withColumn("model", F.lit(name)) for name, result in trained.items()]
+    refresh_mart(reports[0].unionByName(reports[1]), f"{home}/model_reports")
+    rows = [_quality(result.predictions, result.auc).select(F.lit(name).alias("model"), "*") for name, result in trained.items()]
+    return rows[0].unionByName(rows[1])
+
+
+def _quality(predictions: DataFrame, auc: DataFrame) -> DataFrame:
+    """One row: held-out customers by label and prediction, with the ratios of the churned class."""
+    churned, flagged = F.col("churn_true") == 1, F.col("churn_pred_0_1") == 1
+    counts = predictions.agg(
+        F.count("*").alias("n_test"),
+        F.count_if(~churned & ~flagged).alias("tn"),
+        F.count_if(~churned & flagged).alias("fp"),
+        F.count_if(churned & ~flagged).alias("fn"),
+        F.count_if(churned & flagged).alias("tp"),
+    )
+
+    def ratio(part, whole):
+        return F.coalesce(F.try_divide(part.cast("double"), whole.cast("double")), F.lit(0.0))
+
+    tp = F.col("tp")
+    return counts.join(F.broadcast(auc.select("auc"))).select(
+        "n_test",
+        "auc",
+        ratio(tp, tp + F.col("fp")).alias("precision"),
+        ratio(tp, tp + F.col("fn")).alias("recall"),
+        ratio(2 * tp, 2 * tp + F.col("fp") + F.col("fn")).alias("f1"),
+        ratio(tp + F.col("tn"), F.col("n_test")).alias("accuracy"),
+        "tn",
+        "fp",
+        "fn",
+        "tp",
+    )
+
+
+def backtest(spark: SparkSession, tables_dir: str, horizon_days: int = 90) -> M.TrainingResult:
+    """Out-of-time test: fit on the snapshot one horizon earlier, score the latest one.
+
+    Metrics come from the result, whose labels say what really happened.
+    """
+    orders = staged_orders(spark, tables_dir)
+    t0 = spark.range(1).select(feat.snapshot_cutoff(orders, horizon_days).alias("t0")).first()["t0"]
+    then = feat.churn_snapshot(orders, horizon_days, snapshot_date=t0 - dt.timedelta(days=horizon_days))
+    fitted = M.fit_churn_model(cut_lineage(M.prepare_features(then, "churn_90d")), "label")
+    scored = M.predict_churn(fitted, snapshot_matrix(spark, tables_dir), "label")
+    return M.TrainingResult(fitted, cut_lineage(scored))
+
+
+def backtest_churn_model(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Latest snapshot customers scored by a model that knew only the quarter before.
+
+    Stores the classification report and the counts with AUC beside the predictions.
+    """
+    home = warehouse or warehouse_dir(spark, tables_dir)
+    result = backtest(spark, tables_dir)
+    refresh_mart(result.report, f"{home}/backtest_report")
+    refresh_mart(_quality(result.predictions, result.auc), f"{home}/backtest_quality")
+    return refresh_mart(result.predictions, f"{home}/backtest_predictions", ["cust_uid"], "backtest_predictions")
