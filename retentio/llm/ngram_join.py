@@ -24,11 +24,14 @@ from pyspark.sql import types as T
 
 from ..session import cut_lineage, scratch_dir
 from .near_duplicates import components, shingles
-from .words import BASE, in_slices, mix
+from .words import BASE, in_slices, mix, small_batches
 
 #: A table of at most so many rows of one or two numbers goes to all tasks (16 MB).
 SMALL_ROWS = 1_000_000
 
+#: Hashing takes many times the memory of the text, so texts go in small slices.
+SLICE_BYTES = 1 << 20
+
 
 def least_common(n, percent: int):
     """The fewest n-grams that a set of n shares with a set that it links with."""
@@ -63,7 +66,15 @@ def _described(size: int, percent: int, whole: bool):
         )
 
     fields = [T.StructField("n", T.LongType()), T.StructField("set", T.LongType()), T.StructField("grams", T.ArrayType(T.LongType()))]
-    return F.arrow_udf(in_slices(run), T.StructType(fields))
+    return F.arrow_udf(in_slices(run, SLICE_BYTES), T.StructType(fields))
+
+
+def _pieces(batch: pa.RecordBatch, limit: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into pieces of about ``limit`` n-grams, or one larger set."""
+    totals = np.cumsum(batch["grams"].value_lengths().to_numpy(zero_copy_only=False)) // limit
+    edges = np.flatnonzero(np.diff(totals)) + 1
+    for low, high in zip([0, *edges], [*edges, batch.num_rows]):
+        yield batch.slice(low, high - low)
 
 
 def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +83,7 @@ def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ``found`` is null for an n-gram that one set of the batch holds, and -1 for two
     holders of an n-gram that is common within the batch, so that a passage in a
     third of all texts floods no task. Each set has a row that counts its common ones."""
-    for batch in batches:
+    for batch in (part for whole in batches for part in _pieces(whole)):
         sets, first = np.unique(batch["set"].to_numpy(zero_copy_only=False), return_index=True)
         lists, need = batch["grams"].take(pa.array(first)), batch["need"].to_numpy(zero_copy_only=False)[first]
         grams = lists.flatten().to_numpy(zero_copy_only=False)
@@ -138,6 +149,11 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     doc_id are one document; those without an id have no component. N-grams and sets
     are told apart by 64-bit hashes.
     """
+    with small_batches(docs.sparkSession):
+        return _join(docs, size, percent)
+
+
+def _join(docs: DataFrame, size: int, percent: int) -> DataFrame:
     spark = docs.sparkSession
     folder = scratch_dir(spark, "ngrams")
 
@@ -201,8 +217,8 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     meetings = places.groupBy("gram").agg(F.count("*").alias("met")).where("met > 1")
     places = cut_lineage(places.join(meetings, "gram"))
 
-    typical = places.groupBy("set").agg(F.sum("met").alias("met"))
-    ranked = cut_lineage(places.select("gram", "set").join(typical, "set").select("gram", "set", F.struct("met", "set").alias("rank")))
+    typical = places.groupBy("set").agg(F.sum("met").alias("met"), F.collect_list("gram").alias("grams"))
+    ranked = cut_lineage(typical.select(F.explode("grams").alias("gram"), "set", F.struct("met", "set").alias("rank")))
     tops = ranked.groupBy("gram").agg(F.max("rank").alias("top"))
     stars = ranked.join(tops, "gram").where("top > rank").groupBy("set").agg(F.max("top")["set"].alias("b"))
     first_links = links(stars.select(F.col("set").alias("a"), "b"))

@@ -213,6 +213,8 @@ def convert_page_archives(spark: SparkSession, arc_dir: str) -> DataFrame:
     firsts = pages.where("record_type = 'response'").select(
         F.col("record_id").alias("id"), F.col("page_id").alias("refers_to")
     )
-    return pages.join(firsts, F.col("first_id") == F.col("id"), "left").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id"
-    )
+    # Only revisits refer to a page; all others would meet at one empty key.
+    revisits = pages.where("first_id IS NOT NULL").join(firsts, F.col("first_id") == F.col("id"), "left")
+    others = pages.where("first_id IS NULL").withColumn("refers_to", F.lit(None).cast("long"))
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id"]
+    return others.select(*columns).union(revisits.select(*columns))

@@ -13,24 +13,45 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import cut_lineage, scratch_dir
-from .words import slices, tokenize
+from ..session import scratch_dir
+from .words import slices, small_batches, tokenize
+
+#: A word's place: 20 bits for the task that made its shard, 16 for the shard, 27 for the word.
+SHARD_BITS, WORD_BITS = 16, 27
 
 
 class TermMatrix(NamedTuple):
     """``dictionary``: word and term, a number for each word of the corpus.
 
-    ``shards``: ``docs`` (a struct for each document), ``starts`` (where each row
-    begins in the next two, and where the last ends), ``terms`` and ``counts``."""
+    ``shards``: packed rows; see ``read_shards``."""
 
     dictionary: DataFrame
     shards: DataFrame
 
 
+class Shard(NamedTuple):
+    """Compressed sparse rows: row i has the cells from ``starts[i]`` to ``starts[i + 1]``,
+    each the ``counts`` of a word numbered in ``terms``; ``docs`` describes the rows."""
+
+    docs: pa.StructArray
+    starts: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Small or slowly growing numbers in little space."""
+    return pa.compress(np.diff(values, prepend=0).astype(np.int32).tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    return np.cumsum(np.frombuffer(pa.decompress(data, 4 * size, codec="zstd", asbytes=True), np.int32), dtype=np.int64)
+
+
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         found = tokenize(batch["text"])
@@ -40,15 +61,15 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = max(1, len(coded.dictionary))
         cells, counts = np.unique(found.rows() * width + coded.indices.to_numpy(), return_counts=True)
         starts = np.searchsorted(cells, np.arange(batch.num_rows + 1) * width)
-        one = {
-            "docs": batch["doc"],
-            "starts": pa.array(starts.astype(np.int32)),
-            "columns": pa.array((cells % width).astype(np.int32)),
-            "counts": pa.array(counts.astype(np.int32)),
-            "words": coded.dictionary.cast(pa.string()),
-        }
         yield pa.RecordBatch.from_arrays(
-            [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in one.values()], list(one)
+            [
+                pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch["doc"]),
+                pa.array([starts.astype(np.int32)], pa.list_(pa.int32())),
+                pa.array([_packed(cells % width)]),
+                pa.array([_packed(counts)]),
+                pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary.cast(pa.string())),
+            ],
+            ["docs", "starts", "columns", "counts", "words"],
         )
 
 
@@ -61,44 +82,54 @@ def term_matrix(docs: DataFrame, carried: Sequence[str] = ("doc_id",)) -> TermMa
     """
     spark = docs.sparkSession
     doc = T.StructType([docs.schema[c] for c in carried])
-    lists = ", ".join(f"{c} array<{kind}>" for c, kind in (("starts", "int"), ("columns", "int"), ("counts", "int"), ("words", "string")))
-    schema = T.StructType([T.StructField("docs", T.ArrayType(doc)), *T._parse_datatype_string(lists).fields])
+    rest = T._parse_datatype_string("starts array<int>, columns binary, counts binary, words array<string>")
     folder = f"{scratch_dir(spark, 'terms')}/shards"
-    (
+    made = F.monotonically_increasing_id()
+    made_shards = (
         docs.select(F.struct(*carried).alias("doc"), "text")
-        .mapInArrow(_shards, schema)
-        .withColumn("shard", F.monotonically_increasing_id())
-        .write.parquet(folder)
+        .mapInArrow(_shards, T.StructType([T.StructField("docs", T.ArrayType(doc)), *rest.fields]))
+        .withColumn("shard", F.shiftleft(F.shiftright(made, 33), SHARD_BITS) + made % (1 << 33))
     )
+    with small_batches(spark, 2000):
+        made_shards.write.parquet(folder)
     shards = spark.read.parquet(folder)
-    dictionary = cut_lineage(
-        shards.select(F.explode("words").alias("word")).distinct().withColumn("term", F.monotonically_increasing_id())
+    # A word's number is the first of its places in the shards' dictionaries. Most words
+    # have one place, so a shard is only told the numbers that stand elsewhere.
+    places = shards.select("shard", F.posexplode("words").alias("at", "word")).select(
+        "word", (F.shiftleft("shard", WORD_BITS) + F.col("at")).alias("place")
     )
-    numbers = (
-        shards.select("shard", F.posexplode("words").alias("at", "word"))
-        .join(dictionary, "word")
-        .groupBy("shard")
-        .agg(F.array_sort(F.collect_list(F.struct("at", "term")))["term"].alias("numbers"))
+    numbered = places.withColumn("term", F.min("place").over(Window.partitionBy("word")))
+    numbers = numbered.where("place <> term").groupBy(F.shiftright("place", WORD_BITS).alias("shard")).agg(
+        F.collect_list(F.struct("place", "term")).alias("numbers")
     )
-    numbered = (
-        shards.drop("words")
-        .join(numbers, "shard", "left")
-        .select("docs", "starts", F.transform("columns", lambda c: F.col("numbers")[c]).alias("terms"), "counts")
+    return TermMatrix(
+        numbered.where("place = term").select("word", "term"),
+        shards.withColumn("width", F.size("words")).drop("words").join(numbers, "shard", "left"),
     )
-    return TermMatrix(dictionary, numbered)
+
+
+def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+    """The shards of a matrix, for use within ``mapInArrow``."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            docs, starts, numbers = (batch[c].slice(row, 1).flatten() for c in ("docs", "starts", "numbers"))
+            starts = starts.to_numpy()
+            columns, counts = (_unpacked(batch[c][row].as_py(), int(starts[-1])) for c in ("columns", "counts"))
+            places, terms = (numbers.field(c).to_numpy(zero_copy_only=False) for c in ("place", "term"))
+            by_column = (batch["shard"][row].as_py() << WORD_BITS) + np.arange(batch["width"][row].as_py())
+            by_column[places & ((1 << WORD_BITS) - 1)] = terms
+            yield Shard(docs, starts, by_column[columns], counts)
 
 
 def row_totals(matrix: TermMatrix) -> DataFrame:
-    """For each document, its columns, n_words (the sum of its row) and n_distinct_words (its filled cells)."""
+    """For each document, its columns, n_words (the sum of its row) and n_distinct_words (its nonzero cells)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                docs, starts, terms, counts = (batch[c][row].values for c in ("docs", "starts", "terms", "counts"))
-                bounds = starts.to_numpy()
-                filled = np.diff(np.concatenate([[0], np.cumsum(terms.is_valid().to_numpy(zero_copy_only=False))])[bounds])
-                total = np.diff(np.concatenate([[0], np.cumsum(counts.to_numpy(), dtype=np.int64)])[bounds])
-                yield pa.RecordBatch.from_arrays([docs, pa.array(total), pa.array(filled)], ["doc", "n_words", "n_distinct_words"])
+        for shard in read_shards(batches):
+            totals, filled = (np.concatenate([[0], np.cumsum(x)])[shard.starts] for x in (shard.counts, shard.counts > 0))
+            yield pa.RecordBatch.from_arrays(
+                [shard.docs, pa.array(np.diff(totals)), pa.array(np.diff(filled))], ["doc", "n_words", "n_distinct_words"]
+            )
 
     doc = matrix.shards.schema["docs"].dataType.elementType
     fields = [T.StructField("doc", doc), T.StructField("n_words", T.LongType()), T.StructField("n_distinct_words", T.LongType())]

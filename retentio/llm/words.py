@@ -9,11 +9,13 @@ Python object per word.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -159,16 +161,31 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch.slice(low, high - low)
 
 
-def in_slices(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
-    """Apply a function of text columns to one slice of bounded text after another."""
+def in_slices(function: Callable[..., pa.Array], limit: int = SLICE_BYTES) -> Callable[..., pa.Array]:
+    """Apply a function of text columns to one slice of at most ``limit`` bytes after another."""
 
     def run(*texts: pa.Array) -> pa.Array:
-        parts = [function(*[t.slice(low, high - low) for t in texts]) for low, high in cuts(*texts)]
+        parts = [function(*[t.slice(low, high - low) for t in texts]) for low, high in cuts(*texts, limit=limit)]
         return pa.concat_arrays(parts) if parts else function(*texts)
 
     return run
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Hand Python at most so many rows at a time in jobs that run meanwhile.
+
+    Work on words takes many times the memory of a text, in the executor and in
+    each of its Python workers."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(rows, int(before)) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _count(texts: pa.Array) -> pa.Array:
     return pa.array(tokenize(texts).counts().astype(np.int64))
 
