@@ -88,8 +88,8 @@ def _anchors(length: int, inner: int):
             start = starts[at] - words.first[row]
             key = np.where(stays, key, _spread(doc, tag, start))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (key, doc, start << 32 | tag, sizes.astype(np.int32), known)],
-                ["key", "doc", "place", "size", "known"],
+                [pa.array(x) for x in (key, doc, tag, start.astype(np.int32), sizes.astype(np.int32), known)],
+                ["key", "doc", "tag", "start", "size", "known"],
             )
 
     return run
@@ -134,8 +134,8 @@ def _repeats(length: int, inner: int):
             )
             route = np.where(known[at], _spread(doc, tag, start), anchor[at])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(route), pa.array(doc), pa.array(start << 32 | tag), runs, pa.array(known[at])],
-                ["key", "doc", "place", "windows", "known"],
+                [pa.array(route), pa.array(doc), pa.array(tag), pa.array(start.astype(np.int32)), runs, pa.array(known[at])],
+                ["key", "doc", "tag", "start", "windows", "known"],
             )
 
     return run
@@ -191,36 +191,35 @@ def remove_repeats(docs: DataFrame, length: int = 20, inner: int = 8) -> DataFra
     of maximal intervals, end exclusive) and kept_text (other words joined by one space).
 
     ``docs`` has an integer doc_id and text. Null texts have no words. Rows with a
-    null id come last and count as one document. Windows of rows alike in doc_id
+    null id come last and count as one document, whose texts are told apart by 64-bit hashes. Windows of rows alike in doc_id
     and text are the same windows, so neither row repeats the other. ``inner`` is
     the length of the runs that anchor a window.
     """
     keyed = docs.select(
         F.col("doc_id").cast("long"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("tag"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("tag"),
         "text",
     )
-    tag, start = F.col("place").bitwiseAND(0xFFFFFFFF), F.shiftright("place", 32)
     stretches = (
         keyed.select("doc", "tag", "text")
-        .mapInArrow(_anchors(length, inner), "key long, doc long, place long, size int, known boolean")
+        .mapInArrow(_anchors(length, inner), "key long, doc long, tag long, start int, size int, known boolean")
         .withColumn("met", F.count("*").over(Window.partitionBy("key")))
         .where("known OR met > 1")
-        .groupBy("doc", tag.alias("tag"))
-        .agg(F.collect_list(F.struct(start.cast("int").alias("start"), "size")).alias("stretches"))
+        .groupBy("doc", "tag")
+        .agg(F.collect_list(F.struct("start", "size")).alias("stretches"))
     )
     first = Window.partitionBy("key", "window").orderBy("doc", "start")
     marks = (
         keyed.join(stretches, ["doc", "tag"])
         .select("doc_id", "doc", "tag", "text", "stretches")
-        .mapInArrow(_repeats(length, inner), "key long, doc long, place long, windows array<long>, known boolean")
+        .mapInArrow(_repeats(length, inner), "key long, doc long, tag long, start int, windows array<long>, known boolean")
         .repartition("key")
-        .select("key", "doc", "place", "known", F.posexplode("windows").alias("next", "window"))
-        .withColumn("start", start.cast("int") + F.col("next"))
+        .select("key", "doc", "tag", "start", "known", F.posexplode("windows").alias("next", "window"))
+        .withColumn("start", F.col("start") + F.col("next"))
         .withColumn("turn", F.rank().over(first))
         .where("known OR turn > 1")
-        .groupBy("doc", tag.alias("tag"))
+        .groupBy("doc", "tag")
         .agg(F.collect_set("start").alias("starts"))
     )
     return (
