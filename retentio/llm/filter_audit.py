@@ -10,13 +10,12 @@ import math
 from collections.abc import Sequence
 from itertools import permutations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-import numpy as np
-
 from ..session import cut_lineage
 from .term_matrix import row_totals, term_matrix
 from .words import in_slices, sums, text_bytes
@@ -38,7 +37,9 @@ def _characters(texts: pa.Array) -> pa.Array:
 
 
 #: Code points, letters A-Z and SYMBOLS of each whole text.
-characters = F.arrow_udf(in_slices(_characters), T._parse_datatype_string("length long, capitals long, symbols long"))
+characters = F.arrow_udf(
+    in_slices(_characters), T.StructType([T.StructField(c, T.LongType()) for c in ("length", "capitals", "symbols")])
+)
 
 
 def judge(docs: DataFrame, part: str = "lang") -> DataFrame:

@@ -78,32 +78,39 @@ def term_matrix(docs: DataFrame, carried: Sequence[str] = ("doc_id",)) -> TermMa
 
     Words are told apart by case. Texts that are null or without words have empty
     rows. Documents are rows, so repeated ids stay apart. A shard holds a few
-    megabytes of text, or one longer text.
+    megabytes of text, or one longer text. Shards hold their words in full; only to
+    find those of other shards are words told apart by 64-bit hashes.
     """
     spark = docs.sparkSession
     doc = T.StructType([docs.schema[c] for c in carried])
-    rest = T._parse_datatype_string("starts array<int>, columns binary, counts binary, words array<string>")
+    rest = {"starts": T.ArrayType(T.IntegerType()), "columns": T.BinaryType(), "counts": T.BinaryType(), "words": T.ArrayType(T.StringType())}
     folder = f"{scratch_dir(spark, 'terms')}/shards"
     made = F.monotonically_increasing_id()
     made_shards = (
         docs.select(F.struct(*carried).alias("doc"), "text")
-        .mapInArrow(_shards, T.StructType([T.StructField("docs", T.ArrayType(doc)), *rest.fields]))
+        .mapInArrow(_shards, T.StructType([T.StructField(c, kind) for c, kind in {"docs": T.ArrayType(doc), **rest}.items()]))
         .withColumn("shard", F.shiftleft(F.shiftright(made, 33), SHARD_BITS) + made % (1 << 33))
     )
     with small_batches(spark, 2000):
-        made_shards.write.parquet(folder)
+        made_shards.write.option("compression", "zstd").parquet(folder)
     shards = spark.read.parquet(folder)
     # A word's number is the first of its places in the shards' dictionaries. Most words
     # have one place, so a shard is only told the numbers that stand elsewhere.
     places = shards.select("shard", F.posexplode("words").alias("at", "word")).select(
         "word", (F.shiftleft("shard", WORD_BITS) + F.col("at")).alias("place")
     )
-    numbered = places.withColumn("term", F.min("place").over(Window.partitionBy("word")))
-    numbers = numbered.where("place <> term").groupBy(F.shiftright("place", WORD_BITS).alias("shard")).agg(
+    holders = Window.partitionBy("hash")
+    elsewhere = (
+        places.select(F.xxhash64("word").alias("hash"), "place")
+        .withColumn("term", F.min("place").over(holders))
+        .where("place <> term")
+        .select("place", "term")
+    )
+    numbers = elsewhere.groupBy(F.shiftright("place", WORD_BITS).alias("shard")).agg(
         F.collect_list(F.struct("place", "term")).alias("numbers")
     )
     return TermMatrix(
-        numbered.where("place = term").select("word", "term"),
+        places.join(elsewhere, "place", "left_anti").select("word", F.col("place").alias("term")),
         shards.withColumn("width", F.size("words")).drop("words").join(numbers, "shard", "left"),
     )
 
