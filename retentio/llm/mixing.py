@@ -90,6 +90,7 @@ def mix_sources(
     weights: Sequence[float] = (5, 2, 1),
     max_repeats: float = 3,
     block_words: int = 1 << 17,
+    shard_words: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """One row per document: doc_id, doc_hash, size (words), source_size,
@@ -97,7 +98,9 @@ def mix_sources(
     each time that the mix takes the document; empty if it doesn't).
 
     Null and blank texts have size 0; null is a source of its own. Rows alike
-    in doc_id and text are treated alike. Equal seeds give equal mixes.
+    in doc_id and text are treated alike. Equal seeds give equal mixes. With
+    ``shard_words`` there are more than ``shards`` shards where these would hold
+    more words each.
     """
     sized = cut_lineage(
         docs.select(
@@ -110,6 +113,8 @@ def mix_sources(
     spark = docs.sparkSession
     sizes = {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = target_words(sizes, weights, max_repeats)
+    if shard_words:
+        shards = max(shards, math.ceil(sum(targets.values()) / shard_words))
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     blocks = [max(1, -(-sizes[s] // block_words)) for s in names]
     whole = [int(targets[s] // sizes[s]) if sizes[s] else 0 for s in names]

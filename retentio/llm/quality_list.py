@@ -158,33 +158,48 @@ def _grow(table: dict[str, np.ndarray], wanted: np.ndarray, max_tests: int) -> l
 def learn_list(
     table: dict[str, np.ndarray], labels: np.ndarray, min_precision: float = 0.9, max_rules: int = 16, max_tests: int = 4
 ) -> list[Rule]:
-    """Learn rules that mark rows of label 0; what no rule covers is 1.
-
-    Two thirds of the rows grow a rule and the rest prune it: tests go from the
-    end as long as (right - wrong) / covered doesn't fall. A rule stays if its
-    precision, less one standard error, reaches ``min_precision`` on all rows left.
+    """Learn rules for both labels; the first that holds decides, and what none covers is 1.
+
+    Each turn grows a rule for either label on two thirds of the rows left and
+    prunes it on the rest: tests go from the end as long as (right - wrong) /
+    covered doesn't fall. Of the rules that are precise enough, the one that tells
+    most about its rows joins the list, and these rows leave. Precise means
+    that, within a standard error, the other label has at most 1 - ``min_precision``
+    of a rule's rows; for rules of label 1, of its share of all rows, so that
+    exceptions let few bad rows through even where these are rare. Once a rule says
+    what is good, a last one without tests may call all the rest bad.
     """
     n = len(labels)
     grow = np.random.Generator(np.random.PCG64(0)).permutation(n) % 3 > 0
     left, rules = np.ones(n, bool), []
-    while len(rules) < max_rules:
-        part = left & grow
-        tests = _grow({k: v[part] for k, v in table.items()}, labels[part] == 0, max_tests)
-        if not tests:
-            break
+    wrong_at_most = {0: 1 - min_precision, 1: (1 - min_precision) * (labels == 0).mean() if n else 0.0}
+
+    def learn(label: int) -> tuple[float, Rule | None, np.ndarray]:
+        """The rule's information gain over the rows left, the rule, and the rows it covers."""
+        right, part, rest = labels == label, left & grow, left & ~grow
+        tests = _grow({k: v[part] for k, v in table.items()}, right[part], max_tests)
 
-        def value(tests, rest=left & ~grow):
+        def value(tests):
             hit = _covers(tests, table, n) & rest
-            return (2 * (labels[hit] == 0).sum() - hit.sum()) / max(1, hit.sum())
+            return (2 * right[hit].sum() - hit.sum()) / max(1, hit.sum())
 
-        while len(tests) > 1 and value(tests[:-1]) >= value(tests):
+        fewest = 0 if label == 0 and any(rule.label == 1 for rule in rules) else 1
+        while len(tests) > fewest and value(tests[:-1]) >= value(tests):
             tests = tests[:-1]
         hit = _covers(tests, table, n) & left
-        precision = ((labels[hit] == 0).sum() + 1) / (hit.sum() + 2)
-        if hit.sum() < 5 or precision - (precision * (1 - precision) / hit.sum()) ** 0.5 < min_precision:
+        wrong = ((~right[hit]).sum() + 1) / (hit.sum() + 2)
+        if len(tests) < fewest or hit.sum() < 5 or wrong + (wrong * (1 - wrong) / hit.sum()) ** 0.5 > wrong_at_most[label]:
+            return 0.0, None, hit
+        return right[hit].sum() * np.log2((1 - wrong) / right[left].mean()), Rule(tuple(tests), label), hit
+
+    while len(rules) < max_rules and left.any():
+        _, rule, hit = max((learn(0), learn(1)), key=lambda found: (found[1] is not None, found[0]))
+        if rule is None:
             break
-        rules.append(Rule(tuple(tests), 0))
+        rules.append(rule)
         left &= ~hit
+    while rules and rules[-1].label == 1:  # says no more than the default
+        rules.pop()
     return rules
 
 
@@ -213,7 +228,7 @@ def learn_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", samp
 
 
 def verdict(rules: list[Rule], counts: Column) -> Column:
-    """True unless the first rule that holds says bad."""
+    """What the first rule that holds says: True for good; True as well if none holds."""
     by = features(counts)
     chain = None
     for rule in rules:
@@ -227,7 +242,7 @@ def verdict(rules: list[Rule], counts: Column) -> Column:
 def describe(rules: list[Rule]) -> list[str]:
     """The rules as text, in order."""
     return [
-        "if " + " and ".join(f"{n} {'>' if a else '<='} {c:.4g}" for n, a, c in r.tests) + f" then {r.label}"
+        "if " + (" and ".join(f"{n} {'>' if a else '<='} {c:.4g}" for n, a, c in r.tests) or "none holds") + f" then {r.label}"
         for r in rules
     ]
 

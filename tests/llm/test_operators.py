@@ -76,6 +76,26 @@ def test_near_duplicates_match_brute_force(corpus):
     assert near_duplicates.near_duplicates(corpus.limit(0)).count() == 0
 
 
+def test_components_of_stars_chains_and_rings(spark):
+    rng = np.random.Generator(np.random.PCG64(0))
+    ring = [(i, i + 1) for i in range(2000, 2040)] + [(2000, 2040)]
+    links = [(5, i) for i in range(6, 1500)] + ring + [(i, 3000 + i % 7) for i in range(3007, 3050)] + [(8, 8), (4000, 4001), (4001, 4000)]
+    links = [links[i] for i in rng.permutation(len(links))]
+    got = near_duplicates.components(spark.createDataFrame(links, "a long, b long")).collect()
+    want = {i: 5 for i in range(6, 1500)} | {i: 2000 for i in range(2001, 2041)} | {4001: 4000}
+    want |= {i: 3000 + i % 7 for i in range(3007, 3050)}
+    ends = {3000 + i: min(j for j in range(3000, 3050) if want.get(j, j) == 3000 + i) for i in range(7)}
+    assert {r["node"]: r["component"] for r in got} == {k: ends.get(v, v) for k, v in want.items()}
+
+
+def test_spread_join_equals_a_plain_join(spark):
+    rows = spark.range(5000).selectExpr("id", "IF(id % 3 = 0, 0, id % 50) AS key")
+    values = spark.range(40).selectExpr("id AS key", "id * 2 AS value")
+    got, want = near_duplicates.spread_join(rows, values, "key"), rows.join(values, "key")
+    assert got.columns == want.columns and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert near_duplicates.spread_join(rows.limit(0), values, "key").isEmpty()
+
+
 def test_posterior_bound_keeps_pairs_at_the_threshold():
     least = near_duplicates.least_matches(128, 0.8, 1e-6)
     draws = np.random.Generator(np.random.PCG64(1)).binomial(128, 0.8, 100_000)
@@ -122,6 +142,28 @@ def test_rules_separate_held_out_rows():
     assert rules and (bad == (labels == 0))[3000:].mean() > 0.98
 
 
+def test_a_good_rule_shields_exceptions_from_a_bad_one():
+    # Bad above 0.3 of a, unless b to e are all above 0.2: three rules in order, or four of label 0 alone.
+    rng = np.random.Generator(np.random.PCG64(0))
+    table = {name: rng.random(6000) for name in "abcde"}
+    shielded = np.all([table[name] > 0.2 for name in "bcde"], axis=0)
+    labels = (shielded | (table["a"] <= 0.3)).astype(int)
+    rules = quality_list.learn_list({k: v[:4000] for k, v in table.items()}, labels[:4000], max_rules=3)
+    said, open_ = np.ones(6000, int), np.ones(6000, bool)
+    for rule in rules:
+        hit = quality_list._covers(rule.tests, table, 6000) & open_
+        said[hit], open_ = rule.label, open_ & ~hit
+    assert [r.label for r in rules].index(1) < len(rules) - 1
+    assert (said == labels)[4000:].mean() > 0.97
+
+
+def test_the_first_rule_that_holds_decides(spark):
+    rules = [quality_list.Rule((("n_words", True, 5.0),), 1), quality_list.Rule((("n_words", True, 2.0),), 0)]
+    docs = spark.createDataFrame([("a",), ("a b c",), ("a b c d e f",), (None,)], "text string")
+    got = docs.select("text", quality_list.verdict(rules, quality_list.text_counts("text")).alias("good")).collect()
+    assert {r["text"]: r["good"] for r in got} == {"a": True, "a b c": False, "a b c d e f": True, None: True}
+
+
 def test_rules_without_labels_keep_everything(spark, corpus):
     none = spark.createDataFrame([(1, None)], "doc_id long, quality int")
     rules = quality_list.learn_rules(corpus, none)
