@@ -21,6 +21,9 @@ from retentio.session import cut_lineage, scratch_dir
 #: So many words in a row tell a benchmark item; clean texts share shorter runs by chance.
 PASSAGE_WORDS = 10
 
+#: A shard of the mix is shuffled in one task: about 100 MB of text at most.
+SHARD_WORDS = 1 << 24
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fixed limits or the learned rules reject."""
@@ -77,7 +80,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take each source as often as its weight asks for."""
-    return draw_mix(docs, mix_sources(docs, shards=64)).select(docs.columns)
+    return draw_mix(docs, mix_sources(docs, shards=64, shard_words=SHARD_WORDS)).select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
