@@ -302,9 +302,12 @@ def near_duplicates(
     likely = cut_lineage(
         spread_join(nearest, right, "b").join(left, "a").where(_may_reach(percent / 100, hashes, batch, miss)("sa", "sb")).select("a", "b").distinct()
     )
+    # Only texts in a likely pair travel on; one shuffle by doc_id serves both sides.
+    involved = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    paired = texts.join(involved, "doc_id", "left_semi")
     confirmed = (
-        spread_join(likely, texts.select(F.col("doc_id").alias("b"), F.col("text").alias("tb")), "b")
-        .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("ta")), "a")
+        spread_join(likely, paired.select(F.col("doc_id").alias("b"), F.col("text").alias("tb")), "b")
+        .join(paired.select(F.col("doc_id").alias("a"), F.col("text").alias("ta")), "a")
         .where(_reaches(size, percent)("ta", "tb"))
         .select("a", "b")
     )
