@@ -52,6 +52,51 @@ def _predict(rows: np.ndarray, terms: np.ndarray, n: int, model: Machine) -> tup
     return model.bias + linear + ((total**2).sum(1) - squares) / 2, total
 
 
+def _lean(hits: np.ndarray, texts: np.ndarray, share: float) -> np.ndarray:
+    """How many deviations the toxic texts of each term are off a share of all its texts."""
+    share = np.clip(share, 1e-3, 1 - 1e-3)
+    return np.abs(hits - texts * share) / np.sqrt(texts * share * (1 - share) + 1e-9)
+
+
+def _lean_beside(rows: np.ndarray, terms: np.ndarray, toxic: np.ndarray, others: np.ndarray, n: int, min_texts: int) -> np.ndarray:
+    """How clearly each of n terms leans among the texts of one of the ``others``, at most."""
+    most = np.zeros(n)
+    for other in others:
+        has = np.zeros(len(toxic), bool)
+        has[rows[terms == other]] = True
+        beside = np.flatnonzero(has[rows])
+        texts = np.bincount(terms[beside], minlength=n)
+        hits = np.bincount(terms[beside], toxic[rows[beside]], n)
+        lean = _lean(hits, texts, toxic[has].mean())
+        lean[texts < min_texts] = 0
+        most = np.maximum(most, lean)
+    return most
+
+
+def choose_terms(
+    rows: np.ndarray, terms: np.ndarray, toxic: np.ndarray, slots: int, min_texts: int, max_terms: int, partners: int
+) -> np.ndarray:
+    """The slots of the terms that take part, in order.
+
+    These lean towards one label, on their own (by 3 deviations) or in the texts
+    of one of the ``partners`` terms that lean most (by 6, as so many pairs are
+    tried). So a group's name that is neutral alone enters if it changes what an
+    insult means. Terms in fewer than ``min_texts`` texts only add noise.
+    """
+    texts = np.bincount(terms, minlength=slots)
+    common = np.flatnonzero(texts >= min_texts)
+    place = np.full(slots, -1, np.int32)
+    place[common] = np.arange(len(common))
+    kept = place[terms] >= 0
+    rows, terms = rows[kept], place[terms[kept]]
+    alone = _lean(np.bincount(terms, toxic[rows], len(common)), texts[common], toxic.mean() if len(toxic) else 0.0)
+    strongest = np.argsort(-alone, kind="stable")[:partners]
+    beside = _lean_beside(rows, terms, toxic, strongest[alone[strongest] > 3], len(common), min_texts)
+    clear = np.maximum(alone / 3, beside / 6)
+    chosen = np.argsort(-clear, kind="stable")[:max_terms]
+    return common[np.sort(chosen[clear[chosen] > 1])]
+
+
 def fit(
     rows: np.ndarray,
     terms: np.ndarray,
@@ -59,49 +104,57 @@ def fit(
     slots: int,
     min_texts: int = 5,
     max_terms: int = 4096,
+    partners: int = 64,
     factors: int = 8,
     steps: int = 300,
+    batch: int = 2048,
     rate: float = 0.05,
     decay: float = 1e-4,
     seed: int = 0,
 ) -> Machine:
-    """Fit by full-batch Adam on the logistic loss.
+    """Fit by Adam on the logistic loss of ``batch`` texts at a time.
 
-    Only terms in at least ``min_texts`` texts that lean most clearly towards one
-    label take part (``max_terms`` at most): rare or neutral terms add noise.
+    ``rows`` must be in order. :func:`choose_terms` says which terms take part.
     """
     n, toxic = len(labels), labels == 1
     rate_of_toxic = np.clip(toxic.mean() if n else 0.0, 1e-3, 1 - 1e-3)
-    texts = np.bincount(terms, minlength=slots)
-    hits = np.bincount(terms, toxic[rows], minlength=slots)
-    lean = np.abs(hits - texts * rate_of_toxic) / np.sqrt(texts * rate_of_toxic * (1 - rate_of_toxic) + 1e-9)
-    lean[texts < min_texts] = 0
-    chosen = np.argsort(-lean, kind="stable")[:max_terms]
-    chosen = np.sort(chosen[lean[chosen] > 3])
+    chosen = choose_terms(rows, terms, toxic, slots, min_texts, max_terms, partners)
     place = np.full(slots, -1, np.int32)
     place[chosen] = np.arange(len(chosen))
     kept = place[terms] >= 0
     rows, terms = rows[kept], place[terms[kept]]
+    first = np.searchsorted(rows, np.arange(n + 1))
 
-    start = np.random.Generator(np.random.PCG64(seed)).normal(0, 0.05, (len(chosen), factors))
+    draws = np.random.Generator(np.random.PCG64(seed))
+    start = draws.normal(0, 0.05, (len(chosen), factors))
     values = [np.array([np.log(rate_of_toxic / (1 - rate_of_toxic))]), np.zeros(len(chosen)), start]
     means, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
+    waiting = np.zeros(0, np.int64)
     for step in range(1, steps + 1 if n else 1):
-        model = Machine(place, values[0][0], values[1], values[2])
-        raw, total = _predict(rows, terms, n, model)
-        error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels) / n
-        by_row = error[rows]
-        own = np.bincount(terms, by_row, len(chosen))
-        pull = np.stack([np.bincount(terms, by_row * total[rows, f], len(chosen)) for f in range(factors)], axis=1)
+        if len(waiting) < min(batch, n):
+            waiting = np.concatenate([waiting, draws.permutation(n)])
+        texts, waiting = waiting[:batch], waiting[batch:]
+        many = first[texts + 1] - first[texts]
+        at = np.repeat(first[texts] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        holds = np.zeros((len(texts), len(chosen)), np.float32)
+        holds[np.repeat(np.arange(len(texts)), many), terms[at]] = 1
+
+        bias, weights, vectors = values
+        sums = holds @ np.column_stack([weights, (vectors**2).sum(1), vectors]).astype(np.float32)
+        total = sums[:, 2:]
+        raw = bias[0] + sums[:, 0] + ((total**2).sum(1) - sums[:, 1]) / 2
+        error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels[texts]) / len(texts)
+        pull = holds.T @ np.column_stack([error, error[:, None] * total]).astype(np.float32)
         slopes = [
             np.array([error.sum()]),
-            own + decay * values[1],
-            pull - own[:, None] * values[2] + decay * values[2],
+            pull[:, 0] + decay * weights,
+            pull[:, 1:] - pull[:, :1] * vectors + decay * vectors,
         ]
+        pace = rate * min(1.0, 2 * (1 - (step - 1) / steps))  # slower in the second half, to settle
         for i, slope in enumerate(slopes):
             means[i] = 0.9 * means[i] + 0.1 * slope
             squares[i] = 0.99 * squares[i] + 0.01 * slope**2
-            values[i] = values[i] - rate * (means[i] / (1 - 0.9**step)) / (np.sqrt(squares[i] / (1 - 0.99**step)) + 1e-8)
+            values[i] = values[i] - pace * (means[i] / (1 - 0.9**step)) / (np.sqrt(squares[i] / (1 - 0.99**step)) + 1e-8)
     return Machine(place, float(values[0][0]), values[1], values[2])
 
 

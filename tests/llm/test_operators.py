@@ -113,6 +113,23 @@ def test_toxicity_learns_an_interaction():
     assert ((raw > 0) == labels)[2000:].mean() > 0.98
 
 
+def test_toxicity_learns_a_pair_whose_one_term_is_neutral_alone():
+    # Term 3 turns the meaning of terms 1 and 2 around; just as many texts with it are toxic as without.
+    rng = np.random.Generator(np.random.PCG64(0))
+    half = rng.random((2000, 12)) < 0.3
+    half[:, 3] = True
+    other = half.copy()
+    other[:, [1, 2, 3]] = np.column_stack([half[:, 2], half[:, 1], np.zeros(2000, bool)])
+    has = np.stack([half, other], axis=1).reshape(4000, 12)
+    labels = np.where(has[:, 3], has[:, 1], has[:, 2]).astype(int)
+    assert labels[has[:, 3]].sum() == labels[~has[:, 3]].sum()
+    rows, terms = np.nonzero(has)
+    model = toxicity.fit(rows[rows < 3000], terms[rows < 3000], labels[:3000], 16)
+    places = model.slots[terms]
+    raw, _ = toxicity._predict(rows[places >= 0], places[places >= 0], 4000, model)
+    assert model.slots[3] >= 0 and ((raw > 0) == labels)[3000:].mean() > 0.98
+
+
 def test_repeats_match_brute_force(corpus):
     rows = sorted(corpus.collect(), key=lambda r: (r["doc_id"] is None, r["doc_id"] or 0))
     first, want = {}, Counter()
