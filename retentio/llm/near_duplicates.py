@@ -209,23 +209,6 @@ def _links(size: int, percent: int):
     return run
 
 
-def spread_join(rows: DataFrame, values: DataFrame, key: str, counts: DataFrame | None = None) -> DataFrame:
-    """Join on ``key``, the rows of a frequent key split over several tasks.
-
-    Keys with more than a thousandth of ``rows`` are fewer than a thousand, so
-    their names can be broadcast. Their rows go to parts by hash, and each part
-    gets its own copy of the key's values. ``counts`` (key, n) saves counting.
-    """
-    share = rows.count() // 1000 + 1
-    counts = rows.groupBy(key).agg(F.count("*").alias("n")) if counts is None else counts.select(key, "n")
-    parts = F.ceil(F.col("n") / share).cast("int")
-    hot = F.broadcast(counts.where(F.col("n") > share).select(key, parts.alias("parts")).distinct())
-    part = F.pmod(F.xxhash64(*rows.columns), F.coalesce("parts", F.lit(1))).cast("int")
-    copies = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
-    split = rows.join(hot, key, "left").withColumn("part", part).drop("parts")
-    return split.join(values.join(hot, key, "left").withColumn("part", copies).drop("parts"), [key, "part"]).drop("part")
-
-
 def components(edges: DataFrame) -> DataFrame:
     """The smallest id that each node of ``edges`` (a, b) reaches: node, component.
 
@@ -233,21 +216,21 @@ def components(edges: DataFrame) -> DataFrame:
     smallest one, until each node links to its component's smallest.
     """
     edges = cut_lineage(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
+    state = None
     while True:
-        # Done when all nodes are either smallest ones or link to just one of those.
-        ends = edges.selectExpr("a AS node", "1 AS up", "0 AS down").union(edges.selectExpr("b", "0", "1"))
-        nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
-        if not nodes.where("up > 0 AND up + down > 1").count():
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        larger = spread_join(both, least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        least = both.groupBy(F.col("a").alias("u")).agg(F.least(F.min("b"), F.col("u")).alias("m"))
+        larger = both.join(least, F.col("a") == F.col("u")).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = larger.where("a > b").distinct()
         least = edges.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m"))
         smaller = edges.join(least, F.col("a") == F.col("u")).select(
             F.explode(F.array(F.struct(F.col("b").alias("a"), F.col("m").alias("b")), F.struct("a", F.col("m").alias("b")))).alias("e")
         )
         edges = cut_lineage(smaller.select("e.a", "e.b").where("a > b").distinct())
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        state = now
 
 
 def near_duplicates(
@@ -272,9 +255,10 @@ def near_duplicates(
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketched = cut_lineage(texts.select("doc_id", _sketch(size, hashes)("text").alias("s")).select("doc_id", "s.*"))
     usable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = usable.select("doc_id", F.struct("n_shingles", "set_hash").alias("set"))
-    equal = sets.groupBy("set").agg(F.min("doc_id").alias("first"))
-    members = cut_lineage(spread_join(sets, equal, "set").select("doc_id", "first").distinct())
+    equal = usable.groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("first"))
+    members = cut_lineage(
+        usable.select("doc_id", "n_shingles", "set_hash").join(equal, ["n_shingles", "set_hash"]).select("doc_id", "first").distinct()
+    )
     firsts = usable.join(members.where("doc_id = first").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "set_hash"])
     # Several joins below read the signatures, so their own joins run once.
     signatures = cut_lineage(firsts.select("doc_id", "signature"))
@@ -284,34 +268,36 @@ def near_duplicates(
         "doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(hashes // band - 1))).alias("at")
     ).select("doc_id", F.xxhash64("at", F.expr(f"substring(signature, at * {width} + 1, {width})")).alias("key"))
     counts = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = cut_lineage(spread_join(buckets, counts, "key", counts))
+    shared = cut_lineage(buckets.join(counts, "key"))
     # The member that meets most others over all its buckets is the most typical one.
     weights = shared.groupBy("doc_id").agg(F.sum("n").alias("met"))
     weighed = cut_lineage(shared.join(weights, "doc_id").select("key", "doc_id", F.struct("met", -F.col("doc_id")).alias("rank")))
 
-    # Each text (a) against the most typical text that it meets (b), which many may share.
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) that link."""
+        left = signatures.select(F.col("doc_id").alias("a"), F.col("signature").alias("sa"))
+        right = signatures.select(F.col("doc_id").alias("b"), F.col("signature").alias("sb"))
+        likely = cut_lineage(
+            pairs.join(right, "b").join(left, "a").where(_may_reach(percent / 100, hashes, batch, miss)("sa", "sb")).select("a", "b").distinct()
+        )
+        return (
+            likely.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("tb")), "b")
+            .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("ta")), "a")
+            .where(_reaches(size, percent)("ta", "tb"))
+            .select("a", "b")
+        )
+
+    # Each text against the most typical text that it meets.
     pivots = weighed.groupBy("key").agg(F.max("rank").alias("top"))
-    nearest = cut_lineage(
-        spread_join(weighed, pivots, "key", shared)
+    nearest = (
+        weighed.join(pivots, "key")
         .where("top > rank")
-        .groupBy(F.col("doc_id").alias("a"))
-        .agg((-F.max("top")["col2"]).alias("b"))
-    )
-    left = signatures.select(F.col("doc_id").alias("a"), F.col("signature").alias("sa"))
-    right = signatures.select(F.col("doc_id").alias("b"), F.col("signature").alias("sb"))
-    likely = cut_lineage(
-        spread_join(nearest, right, "b").join(left, "a").where(_may_reach(percent / 100, hashes, batch, miss)("sa", "sb")).select("a", "b").distinct()
-    )
-    # Only texts in a likely pair travel on; one shuffle by doc_id serves both sides.
-    involved = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    paired = texts.join(involved, "doc_id", "left_semi")
-    confirmed = (
-        spread_join(likely, paired.select(F.col("doc_id").alias("b"), F.col("text").alias("tb")), "b")
-        .join(paired.select(F.col("doc_id").alias("a"), F.col("text").alias("ta")), "a")
-        .where(_reaches(size, percent)("ta", "tb"))
-        .select("a", "b")
+        .groupBy("doc_id")
+        .agg((-F.max("top")["col2"]).alias("to"))
+        .select(F.least("doc_id", "to").alias("a"), F.greatest("doc_id", "to").alias("b"))
+        .distinct()
     )
-    edges = cut_lineage(members.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).union(confirmed))
+    edges = cut_lineage(members.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).union(confirmed(nearest)))
     groups = components(edges)
 
     # Then what is apart from the largest group of a bucket, against all that it meets.

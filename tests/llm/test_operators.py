@@ -88,14 +88,6 @@ def test_components_of_stars_chains_and_rings(spark):
     assert {r["node"]: r["component"] for r in got} == {k: ends.get(v, v) for k, v in want.items()}
 
 
-def test_spread_join_equals_a_plain_join(spark):
-    rows = spark.range(5000).selectExpr("id", "IF(id % 3 = 0, 0, id % 50) AS key")
-    values = spark.range(40).selectExpr("id AS key", "id * 2 AS value")
-    got, want = near_duplicates.spread_join(rows, values, "key"), rows.join(values, "key")
-    assert got.columns == want.columns and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
-    assert near_duplicates.spread_join(rows.limit(0), values, "key").isEmpty()
-
-
 def test_posterior_bound_keeps_pairs_at_the_threshold():
     least = near_duplicates.least_matches(128, 0.8, 1e-6)
     draws = np.random.Generator(np.random.PCG64(1)).binomial(128, 0.8, 100_000)
