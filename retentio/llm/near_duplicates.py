@@ -20,13 +20,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import cut_lineage
 from .words import BASE, cuts, hash_words, in_slices, mix, rolling_hash, sums, tokenize
 
+#: The rows of one set of shingles meet its smallest id in at most so many tasks.
+SLOTS = 64
+
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text: row numbers in order, and hashes.
@@ -173,22 +176,24 @@ def _likely_queries(threshold: float, hashes: int, batch: int, miss: float):
                     one, two, equal = one[stays], two[stays], equal[stays]
                 likely[one] = True
             if likely.any():
-                yield queries.select(["block", "part", "doc_id"]).filter(pa.array(likely))
+                yield queries.select(["block", "part", "doc_id", "group"]).filter(pa.array(likely))
 
     return run
 
 
 def _links(size: int, percent: int):
+    """The groups that a block's queries link to their own."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for members, queries in _by_block(batches):
             rows, found = shingles(members["text"], size)
             sizes = np.bincount(rows, minlength=members.num_rows)
             order = np.argsort(found)
             rows, found = rows[order], found[order]
-            ids, groups = _ids(members, "doc_id", "group")
+            (groups,) = _ids(members, "group")
             for cut_low, cut_high in cuts(queries["text"]):
                 part = queries.slice(cut_low, cut_high - cut_low)
-                asked, asked_groups = _ids(part, "doc_id", "group")
+                (asked,) = _ids(part, "group")
                 owners, wanted = shingles(part["text"], size)
                 bounds = np.searchsorted(owners, np.arange(len(asked) + 1))
                 left, right = [], []
@@ -196,12 +201,11 @@ def _links(size: int, percent: int):
                     first, last = (np.searchsorted(found, wanted[low:high], side) for side in ("left", "right"))
                     many = last - first
                     at = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
-                    common = np.bincount(rows[at], minlength=len(ids))
+                    common = np.bincount(rows[at], minlength=len(groups))
                     union = sizes + high - low - common
-                    linked = (100 * common >= percent * union) & (common > 0) & (groups != asked_groups[i])
-                    _, one_each = np.unique(groups[linked], return_index=True)
-                    right.append(ids[linked][one_each])
-                    left.append(np.full(len(one_each), asked[i]))
+                    linked = (100 * common >= percent * union) & (common > 0) & (groups != asked[i])
+                    right.append(np.unique(groups[linked]))
+                    left.append(np.full(len(right[-1]), asked[i]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"]
                 )
@@ -233,6 +237,20 @@ def components(edges: DataFrame) -> DataFrame:
         state = now
 
 
+def _equal_sets(usable: DataFrame) -> DataFrame:
+    """Each set with the smallest id that has it, once for each slot of its rows.
+
+    Slots spread the rows of a set that many texts share over as many tasks.
+    """
+    key = ["n_shingles", "set_hash"]
+    parts = usable.groupBy(*key, _slot().alias("slot")).agg(F.min("doc_id").alias("least"))
+    return parts.groupBy(*key).agg(F.min("least").alias("first"), F.collect_list("slot").alias("slots"))
+
+
+def _slot() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+
+
 def near_duplicates(
     docs: DataFrame,
     size: int = 5,
@@ -255,11 +273,11 @@ def near_duplicates(
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketched = cut_lineage(texts.select("doc_id", _sketch(size, hashes)("text").alias("s")).select("doc_id", "s.*"))
     usable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    equal = usable.groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("first"))
-    members = cut_lineage(
-        usable.select("doc_id", "n_shingles", "set_hash").join(equal, ["n_shingles", "set_hash"]).select("doc_id", "first").distinct()
+    equal = cut_lineage(_equal_sets(usable))
+    key = ["n_shingles", "set_hash"]
+    firsts = usable.join(equal.select(*key, F.col("first").alias("doc_id")), [*key, "doc_id"], "left_semi").dropDuplicates(
+        [*key, "doc_id"]
     )
-    firsts = usable.join(members.where("doc_id = first").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "set_hash"])
     # Several joins below read the signatures, so their own joins run once.
     signatures = cut_lineage(firsts.select("doc_id", "signature"))
 
@@ -297,7 +315,19 @@ def near_duplicates(
         .select(F.least("doc_id", "to").alias("a"), F.greatest("doc_id", "to").alias("b"))
         .distinct()
     )
-    edges = cut_lineage(members.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).union(confirmed(nearest)))
+    edges = confirmed(nearest)
+    # A document of several rows with different texts links their sets.
+    several = cut_lineage(
+        sketched.where("doc_id IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(F.min("set_hash").alias("low"), F.max("set_hash").alias("high"))
+        .where("low < high")
+        .select("doc_id")
+    )
+    any_several = not several.isEmpty()
+    if any_several:
+        own = usable.join(several, "doc_id", "left_semi").join(equal, key)
+        edges = edges.union(own.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     groups = components(edges)
 
     # Then what is apart from the largest group of a bucket, against all that it meets.
@@ -333,14 +363,29 @@ def near_duplicates(
 
     likely = cut_lineage(
         in_blocks(asking, signatures).mapInArrow(
-            _likely_queries(percent / 100, hashes, batch, miss), "block long, part int, doc_id long"
+            _likely_queries(percent / 100, hashes, batch, miss), "block long, part int, doc_id long, group long"
         )
-    ).join(homes.select("doc_id", "group"), "doc_id").select("block", "part", "doc_id", "group")
-    links = in_blocks(likely, texts).mapInArrow(_links(size, percent), "a long, b long")
-    groups = components(edges.union(links))
-    return sketched.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+    )
+    links = cut_lineage(in_blocks(likely, texts).mapInArrow(_links(size, percent), "a long, b long"))
+    if not links.isEmpty():
+        joined = components(links).select(F.col("node").alias("was"), F.col("component").alias("now"))
+        # A group goes by its smallest id, which is no node of its own.
+        groups = (
+            groups.join(joined, F.col("component") == F.col("was"), "left")
+            .select("node", F.coalesce("now", "component").alias("component"))
+            .union(joined)
+        )
+    reached = equal.join(groups, F.col("first") == F.col("node"), "left").select(
+        *key, F.coalesce("component", "first").alias("reached"), F.explode("slots").alias("slot")
+    )
+    found = sketched.withColumn("slot", _slot()).join(reached, [*key, "slot"], "left")
+    component = F.coalesce("reached", "doc_id")
+    if any_several:
+        found = found.join(groups, F.col("doc_id") == F.col("node"), "left")
+        component = F.coalesce("component", "reached", "doc_id")
+    return found.select(
         "doc_id",
         "n_shingles",
-        F.coalesce("component", "doc_id").alias("component_id"),
-        F.coalesce(F.coalesce("component", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
+        F.when(F.col("doc_id").isNotNull(), component).alias("component_id"),
+        F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"),
     )
