@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -301,3 +302,53 @@ def rank_offer_policies(
         F.col("delta_profit_expectation").desc(), F.col("target_pct").asc(), F.col("discount").asc()
     )
 
+
+
+def value_scenarios(
+    customers: DataFrame,
+    margins: Sequence[float] = (0.25, 0.6),
+    betas: Sequence[float] = (0.5, 2.0),
+    targets: Sequence[float] = TARGETS,
+    discounts: Sequence[float] = DISCOUNTS,
+    n_mc: int = 300,
+    seed: int = 42,
+) -> DataFrame:
+    """Every policy under every margin and offer effect, with the profit without and with the offer.
+
+    Customers are ranked once for all scenarios. Policies of different scenarios
+    share their random draws, so that they differ by their settings alone.
+    """
+    banded = cut_lineage(assign_bands(customers, targets))
+    per_band = banded.groupBy("band").agg(F.sum(F.col("aov") * F.col("p0")).alias("s_ap"), F.sum("p0").alias("s_p"))
+    flags = _fallback_flags(banded, targets).select("band_max", "fallback")
+    # One row per fraction: what its cohort spends without an offer.
+    spent = _cumulate_bands(per_band, [], ["s_ap", "s_p"], targets).join(F.broadcast(flags), "band_max").select(
+        "target_pct", F.when(F.col("fallback"), FALLBACK_AOV * F.col("s_p")).otherwise(F.col("s_ap")).alias("spent")
+    )
+    spent = cut_lineage(spent)
+    tables = []
+    for margin in margins:
+        for beta in betas:
+            expected = _expected_from_bands(banded, targets, discounts, margin, beta)
+            interval = _interval_from_bands(banded, targets, discounts, margin, beta, n_mc, seed)
+            base = F.col("spent") * margin
+            tables.append(
+                expected.join(interval, ["target_pct", "discount"]).join(F.broadcast(spent), "target_pct").select(
+                    F.lit(float(margin)).alias("margin"),
+                    F.lit(float(beta)).alias("beta"),
+                    "target_pct",
+                    "discount",
+                    "n_target",
+                    "avg_aov",
+                    "avg_p0",
+                    "avg_p1",
+                    base.alias("base_profit"),
+                    (base + F.col("delta_profit_expectation")).alias("offer_profit"),
+                    "delta_profit_expectation",
+                    "delta_profit_mc_mean",
+                    "delta_profit_ci_lo",
+                    "delta_profit_ci_hi",
+                    "treat_roi",
+                )
+            )
+    return reduce(DataFrame.unionAll, tables)

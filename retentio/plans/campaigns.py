@@ -1,4 +1,4 @@
-"""Jobs that use the churn model on today's customers: drift check and campaign list."""
+"""Jobs that use the churn model on today's customers: drift check, campaign list and offer scenarios."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from retentio.operators import features as feat
 from retentio.operators import model as M
 from retentio.operators.campaign import best_offers, select_within_budget
 from retentio.operators.drift import feature_drift
+from retentio.operators.offers import attach_order_value, value_scenarios
 from retentio.plans.customers import churn_snapshot_frame, staged_orders
 from retentio.session import cut_lineage, warehouse_dir
 from retentio.sources.marts import refresh_mart
@@ -48,3 +49,15 @@ def plan_retention_campaign(
     customers = cut_lineage(_scored(model, current).select("cust_uid", "churn_prob", F.col("avg_order_value").alias("aov")))
     listed = select_within_budget(best_offers(customers, **settings), budget_share)
     return refresh_mart(listed, f"{home}/retention_campaign", ["cust_uid"], "retention_campaign")
+
+
+def plan_offer_scenarios(spark: SparkSession, tables_dir: str, warehouse: str | None = None, **settings) -> DataFrame:
+    """What every retention offer is worth for today's customers under several margins and effects.
+
+    Stores the table as ``offer_scenarios``. ``settings`` go to ``value_scenarios``.
+    """
+    home = warehouse or warehouse_dir(spark, tables_dir)
+    model, _, current = _model_and_customers(spark, tables_dir)
+    customers = attach_order_value(_scored(model, current).select("cust_uid", "churn_prob"), current)
+    scenarios = value_scenarios(cut_lineage(customers), **settings)
+    return refresh_mart(scenarios, f"{home}/offer_scenarios", ["margin", "beta", "target_pct", "discount"], "offer_scenarios")

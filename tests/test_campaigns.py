@@ -7,6 +7,7 @@ import pytest
 from retentio.operators.campaign import best_offers, select_within_budget
 from retentio.operators.drift import feature_drift
 from retentio.operators.features import FEATURES
+from retentio.operators.offers import rank_offer_policies
 from retentio.plans import campaigns
 
 
@@ -86,3 +87,23 @@ def test_jobs_cover_all_inputs_and_customers(spark, sf001, scratch):
     customers = [(r["cust_uid"], r["churn_prob"], r["aov"]) for r in listed]
     _, chosen = _campaign(customers, (0.05, 0.07, 0.10), 0.6, 2.0, 0.5)
     assert chosen and len({r["cust_uid"] for r in listed if r["selected"]} ^ chosen) <= 1
+
+
+def test_scenarios_match_single_policies_and_brute_force(spark, sf001, scratch, monkeypatch):
+    seen = []
+    priced = campaigns.value_scenarios
+    monkeypatch.setattr(campaigns, "value_scenarios", lambda customers, **s: seen.append(customers) or priced(customers, **s))
+    rows = campaigns.plan_offer_scenarios(spark, sf001, warehouse=scratch, n_mc=20).collect()
+    assert len({(r["margin"], r["beta"], r["target_pct"], r["discount"]) for r in rows}) == len(rows) == 48
+    ranked = sorted(seen[0].collect(), key=lambda r: (-r["churn_prob"], r["cust_uid"]))
+    for r in rows:
+        cohort = ranked[: r["n_target"]]
+        d, m = r["discount"], r["margin"]
+        treated = [min(c["p0"] + r["beta"] * d * (1 - c["p0"]), 1.0) for c in cohort]
+        assert r["base_profit"] == pytest.approx(sum(c["p0"] * c["aov"] * m for c in cohort))
+        assert r["offer_profit"] == pytest.approx(sum(p * c["aov"] * (m - d) for p, c in zip(treated, cohort)))
+    single = rank_offer_policies(seen[0], margin=0.6, beta=2.0, n_mc=20).collect()
+    same = {(r["target_pct"], r["discount"]): r for r in rows if r["margin"] == 0.6 and r["beta"] == 2.0}
+    for r in single:
+        other = same[r["target_pct"], r["discount"]]
+        assert all(other[c] == pytest.approx(r[c]) for c in ("n_target", "delta_profit_mc_mean", "delta_profit_ci_lo", "treat_roi"))
