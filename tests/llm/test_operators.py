@@ -76,6 +76,16 @@ def test_near_duplicates_match_brute_force(corpus):
     assert near_duplicates.near_duplicates(corpus.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_link_their_copies(spark):
+    one, two = ("a b c d e f g h", "n o p q r s t u")
+    rows = [(5, one), (3, one), (5, two), (7, two), (5, None), (9, "x y z"), (9, "x y z"), (None, one), (4, ""), (6, "")]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=2).collect()
+    assert len(got) == len(rows)
+    assert {(r["doc_id"], r["component_id"], r["kept"]) for r in got} == {
+        (3, 3, True), (5, 3, False), (7, 3, False), (9, 9, True), (None, None, True), (4, 4, True), (6, 6, True)
+    }
+
+
 def test_components_of_stars_chains_and_rings(spark):
     rng = np.random.Generator(np.random.PCG64(0))
     ring = [(i, i + 1) for i in range(2000, 2040)] + [(2000, 2040)]
