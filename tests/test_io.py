@@ -6,6 +6,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from retentio.sources import csv
 from retentio.sources.csv import normalise_name, read_csv
 from retentio.sources.inference import apply_types, column_types
 from retentio.sources.ingest import IngestError, ingest_directory
@@ -168,6 +169,20 @@ def test_line_breaks_inside_quotes(spark, scratch):
     assert sorted(tuple(r) for r in read_csv(spark, flat).collect()) == [("1", 'say "hi"'), ("2", None)]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_files_with_line_breaks_are_read_by_several_tasks(spark, scratch, monkeypatch, end):
+    # Made-up rows: messages over several lines, inch marks, doubled quotes, commas and gaps.
+    texts = ['"one\r\ntwo, ""three""\n\nfour"', '5" pipe', "", '""', '"a ""b"""', '"' + "long\n" * 40 + '"', '"x\n","y\nz"']
+    body = end.join(f"{i},{texts[i % 7]}" + ("" if i % 7 == 6 else ",w") for i in range(200))
+    for name in "pq":
+        _write(f"{scratch}/in/{name}.csv", f"id,msg,more{end}{body}{end}")
+    monkeypatch.setattr(csv, "SPLIT_BYTES", 150)
+    got = read_csv(spark, f"{scratch}/in")
+    whole = csv.csv_reader(spark, got.schema).csv(f"{scratch}/in")
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, whole.collect())) and got.count() == 400
+    assert got.select(F.spark_partition_id()).distinct().count() > 20
+
+
 def test_one_date_layout_per_column_without_time_zone(spark):
     rows = [("13/02/2018", "02/13/2018", "2017-10-15 00:00:00"), ("01/02/2018", "02/01/2018", "2017-10-15T00:00:00.000543")]
     df = spark.createDataFrame(rows, "day string, month string, iso string")
