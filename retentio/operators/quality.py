@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 from retentio.functions.columns import MONEY, heavy_bulky_rule
 from retentio.session import cut_lineage
 
+FEW_KEYS = 300_000  # sent to every task; more are joined by a shuffle
+
 
 def _current_version_key(columns: list[str]):
     """Sort key of an order version: delivered first, later delivery, reviewed, then content.
@@ -127,26 +129,45 @@ def _impossible(table: DataFrame) -> Column:
     return reduce(or_, [F.coalesce(b, F.lit(False)) for b in bad])
 
 
+def _rows_of(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` that have one of ``keys``, NULL equal to NULL.
+
+    Few keys go to the table's tasks, so that its rows stay where they are.
+    """
+    wanted = cut_lineage(keys.toDF(*[f"_{c}" for c in keys.columns]))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys.columns]
+    return table.join(F.broadcast(wanted) if wanted.count() <= FEW_KEYS else wanted, same, "left_semi")
+
+
+def _repeated(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The keys that more than one of ``rows`` has."""
+    return rows.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(*key)
+
+
 def failing_rows(table: DataFrame, key: list[str], parents: dict[str, tuple[str, DataFrame]]) -> DataFrame:
     """The rows that fail a check: check_name, ``rows`` (how many it stands for) and ``row`` as JSON.
 
     repeated_row: copies of a row beyond its first. repeated_key: different rows of one
     key, each once. bad_value: see ``_impossible``. ``parents`` maps further checks to a
-    column and the table of values that it must be in. Equal rows travel as one with
+    column and the table of values that it must be in. Only keys are compared across the
+    table; whole rows move if they fail or share their key. Equal rows travel as one with
     their number, so a row repeated millions of times loads no task.
     """
     columns = table.columns
-    rows = cut_lineage(table.groupBy(*columns).agg(F.count("*").alias("_copies")))
-    shared = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    same = [rows[c].eqNullSafe(shared[c]) for c in key]
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+
+    rows = cut_lineage(counted(_rows_of(table, _repeated(table, key))))
     found = {
         "repeated_row": (rows.where("_copies > 1"), F.col("_copies") - 1),
-        "repeated_key": (rows.join(shared, same, "left_semi"), F.lit(1).cast("long")),
-        "bad_value": (rows.where(_impossible(table)), F.col("_copies")),
+        "repeated_key": (_rows_of(rows, _repeated(rows, key)), F.lit(1).cast("long")),
+        "bad_value": (counted(table.where(_impossible(table))), F.col("_copies")),
     }
     for name, (column, values) in parents.items():
         known = values.select(F.col(column).alias("_known"))
-        found[name] = (rows.join(known, F.col(column) == F.col("_known"), "left_anti"), F.col("_copies"))
+        unknown = table.select(column).distinct().join(known, F.col(column) == F.col("_known"), "left_anti")
+        found[name] = (counted(_rows_of(table, unknown)), F.col("_copies"))
     parts = [
         part.select(F.lit(name).alias("check_name"), weight.alias("rows"), F.to_json(F.struct(*columns)).alias("row"))
         for name, (part, weight) in found.items()

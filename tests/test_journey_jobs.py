@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from retentio.operators import enrichment
+from retentio.operators import enrichment, quality
 from retentio.plans import customers as C
 from retentio.plans import exports as E
 from retentio.plans import journeys as J
@@ -57,6 +57,21 @@ def test_quarantine_holds_what_the_report_counts(spark, odd, scratch):
     assert report.agg(F.sum("failed_rows")).first() == read_mart(spark, f"{scratch}/raw_quarantine").agg(F.sum("rows")).first()
 
 
+def test_raw_checks_agree_however_many_rows_fail(spark, odd, monkeypatch):
+    monkeypatch.setattr(quality, "FEW_KEYS", 0)
+    assert_same_rows(Q.check_raw_tables(spark, odd), duck(odd), Q.CHECK_RAW_TABLES_SQL)
+
+
+def test_raw_checks_store_no_clean_rows(spark, monkeypatch):
+    stored, keep = [], quality.cut_lineage
+    monkeypatch.setattr(quality, "cut_lineage", lambda df: stored.append(keep(df)) or stored[-1])
+    table = spark.range(1000).selectExpr("id % 999 AS k", "id AS v", "id % 10 AS p")
+    found = quality.failing_rows(table.withColumn("d", F.lit(1).cast("decimal(9,2)")), ["k"], {"unknown": ("p", spark.range(9).toDF("p"))})
+    counts = {r["check_name"]: r["n"] for r in found.groupBy("check_name").agg(F.sum("rows").alias("n")).collect()}
+    assert counts == {"repeated_key": 2, "unknown": 100}
+    assert sum(df.count() for df in stored) < 10
+
+
 def test_marts_of_a_pinned_date(spark, sf001, scratch):
     pinned = {r["cust_uid"]: r for r in N.rebuild_marts_as_of(spark, sf001, "2023-10-31", scratch).collect()}
     latest = C.reference_date(spark, sf001).first()[0]
