@@ -233,27 +233,43 @@ def offer_profit_interval(
 
 
 def _interval_from_bands(banded, targets, discounts, margin, beta, n_mc, seed) -> DataFrame:
+    return _interval_from_draws(_draw_outcomes(banded, targets, discounts, [beta], n_mc, seed), margin, 0)
+
+
+def _draw_outcomes(banded, targets, discounts, betas, n_mc, seed) -> DataFrame:
+    """What each cohort spends in each replicate: ``s0`` without an offer, ``s1_<i>`` with one of effect ``betas[i]``.
+
+    Profits follow from these sums for any margin, so all scenarios share one pass over the draws.
+    """
     # The riskiest customers lie side by side after the ranking: deal them out before they multiply.
     rows = banded.count() * len(discounts) * n_mc
     banded = banded.repartition(max(1, -(-rows // ROWS_PER_TASK)), "cust_uid")
     reps = _with_discounts(banded.select("band", "cust_uid", "aov", "p0"), discounts)
     reps = reps.select("*", F.explode(F.sequence(F.lit(1), F.lit(n_mc))).alias("rep"))
-    p0, d = F.col("p0"), F.col("discount")
-    p1 = _treated(p0, d, beta)
     key = [F.lit(seed), F.col("d_idx"), F.col("rep")]
-    b0 = (_uniform(*key, F.lit(0), F.col("cust_uid")) < p0).cast("double")
-    b1 = (_uniform(*key, F.lit(1), F.col("cust_uid")) < p1).cast("double")
-    g = b1 * (F.lit(margin) - d) - b0 * F.lit(margin)
-    per_band = reps.groupBy("band", "d_idx", "discount", "rep").agg(
-        F.sum(F.col("aov") * g).alias("s_ag"), F.sum(g).alias("s_g")
+    reps = reps.select(
+        "*",
+        _uniform(*key, F.lit(0), F.col("cust_uid")).alias("u0"),
+        _uniform(*key, F.lit(1), F.col("cust_uid")).alias("u1"),
     )
-    cohorts = _cumulate_bands(per_band, ["d_idx", "discount", "rep"], ["s_ag", "s_g"], targets)
+    buys = {"0": F.col("u0") < F.col("p0")}
+    buys |= {f"1_{i}": F.col("u1") < _treated(F.col("p0"), F.col("discount"), beta) for i, beta in enumerate(betas)}
+    sums = {f"s{arm}": F.sum(F.when(b, F.col("aov")).otherwise(0.0)) for arm, b in buys.items()}
+    sums |= {f"n{arm}": F.sum(b.cast("double")) for arm, b in buys.items()}
+    per_band = reps.groupBy("band", "d_idx", "discount", "rep").agg(*[total.alias(name) for name, total in sums.items()])
+    cohorts = _cumulate_bands(per_band, ["d_idx", "discount", "rep"], list(sums), targets)
     flags = _fallback_flags(banded, targets).select("band_max", "fallback")
-    c = cohorts.join(F.broadcast(flags), "band_max", "inner").select(
-        "target_pct",
-        "discount",
-        F.when(F.col("fallback"), F.lit(FALLBACK_AOV) * F.col("s_g")).otherwise(F.col("s_ag")).alias("total"),
-    )
+    spent = [
+        F.when(F.col("fallback"), F.lit(FALLBACK_AOV) * F.col(f"n{arm}")).otherwise(F.col(f"s{arm}")).alias(f"s{arm}")
+        for arm in buys
+    ]
+    return cohorts.join(F.broadcast(flags), "band_max", "inner").select("target_pct", "discount", *spent)
+
+
+def _interval_from_draws(draws: DataFrame, margin: float, i: int) -> DataFrame:
+    """Mean and interval of each policy's profit change with ``margin`` and the offer effect number ``i``."""
+    total = F.col(f"s1_{i}") * (F.lit(margin) - F.col("discount")) - F.col("s0") * F.lit(margin)
+    c = draws.select("target_pct", "discount", total.alias("total"))
     pct = F.percentile("total", F.array(F.lit(0.025), F.lit(0.975)))
     out = c.groupBy("target_pct", "discount").agg(F.avg("total").alias("mean"), pct.alias("q"))
     return out.select(
@@ -316,7 +332,7 @@ def value_scenarios(
     """Every policy under every margin and offer effect, with the profit without and with the offer.
 
     Customers are ranked once for all scenarios. Policies of different scenarios
-    share their random draws, so that they differ by their settings alone.
+    share their random draws, made once, so that they differ by their settings alone.
     """
     banded = cut_lineage(assign_bands(customers, targets))
     per_band = banded.groupBy("band").agg(F.sum(F.col("aov") * F.col("p0")).alias("s_ap"), F.sum("p0").alias("s_p"))
@@ -326,11 +342,12 @@ def value_scenarios(
         "target_pct", F.when(F.col("fallback"), FALLBACK_AOV * F.col("s_p")).otherwise(F.col("s_ap")).alias("spent")
     )
     spent = cut_lineage(spent)
+    draws = cut_lineage(_draw_outcomes(banded, targets, discounts, betas, n_mc, seed))
     tables = []
     for margin in margins:
-        for beta in betas:
+        for i, beta in enumerate(betas):
             expected = _expected_from_bands(banded, targets, discounts, margin, beta)
-            interval = _interval_from_bands(banded, targets, discounts, margin, beta, n_mc, seed)
+            interval = _interval_from_draws(draws, margin, i)
             base = F.col("spent") * margin
             tables.append(
                 expected.join(interval, ["target_pct", "discount"]).join(F.broadcast(spent), "target_pct").select(

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from retentio.operators import offers
 from retentio.operators.campaign import best_offers, select_within_budget
 from retentio.operators.drift import feature_drift
 from retentio.operators.features import FEATURES
@@ -107,3 +108,11 @@ def test_scenarios_match_single_policies_and_brute_force(spark, sf001, scratch,
     for r in single:
         other = same[r["target_pct"], r["discount"]]
         assert all(other[c] == pytest.approx(r[c]) for c in ("n_target", "delta_profit_mc_mean", "delta_profit_ci_lo", "treat_roi"))
+
+
+def test_scenarios_draw_once(spark, monkeypatch):
+    drawn, uniform = [], offers._uniform
+    monkeypatch.setattr(offers, "_uniform", lambda *parts: drawn.append(parts) or uniform(*parts))
+    customers = spark.createDataFrame([(f"c{i}", i / 50, 10.0 * i, 1 - i / 50) for i in range(1, 50)], "cust_uid string, churn_prob double, aov double, p0 double")
+    assert offers.value_scenarios(customers, n_mc=5).count() == 48
+    assert len(drawn) == 2  # without and with an offer
